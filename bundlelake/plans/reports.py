@@ -167,8 +167,11 @@ def distinct_patients_by_condition(patients: DataFrame, conditions: DataFrame) -
 
 
 # HyperLogLog++ relative standard deviation.  The estimate must be within 5%
-# with 99% confidence: 2.58 standard deviations of 1% is 2.6%, inside that.
-APPROX_RSD = 0.01
+# with 99% confidence per group, including small groups where one register
+# collision is already a 5% error: 0.5% gives 2^16 registers (48 KiB per
+# group), making a collision among 20 ids a 0.3% event.  Descriptions are a
+# bounded set, so the sketch memory does not grow with the data.
+APPROX_RSD = 0.005
 
 
 def approx_distinct_patients_by_condition(

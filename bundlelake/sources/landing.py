@@ -30,6 +30,7 @@ import zlib
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bundlelake.functions.json import STRICT_JSON_OPTIONS, first_char, json_string
 
@@ -110,7 +111,7 @@ def stage_listing(landed: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def gunzip(data: pd.Series) -> pd.Series:
     """Decompress gzip bytes; NULL when they are not complete gzip data."""
 
