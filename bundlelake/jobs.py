@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from bundlelake.operators import entries as ent
 from bundlelake.operators import masking
 from bundlelake.plans import conditions as cond
+from bundlelake.plans import incremental as inc
 from bundlelake.plans import patients as pat
+from bundlelake.plans import refresh
 from bundlelake.plans import reports as rep
 from bundlelake.sources import endpoints, landing, load
-from bundlelake.sources.tables import read_table
+from bundlelake.sources.tables import publish_view, read_table, run_dir
+from bundlelake.streaming import streams
 
 # Roles the published masked views are made for by default.
 DEFAULT_ROLES = ["SYSADMIN", "PUBLIC", "ACCOUNTADMIN"]
@@ -102,15 +105,11 @@ def json_path_text(
 
 def build_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The patients model, published as view ``stg_patients``."""
-    from bundlelake.sources.tables import publish_view
-
     return publish_view(pat.build_patients(_raw(spark, tables_dir)), "stg_patients")
 
 
 def build_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The conditions model, published as view ``stg_condition``."""
-    from bundlelake.sources.tables import publish_view
-
     return publish_view(cond.build_conditions(_raw(spark, tables_dir)), "stg_condition")
 
 
@@ -262,3 +261,130 @@ def deployment_hosts(
     spark: SparkSession, tables_dir: str, kind: str = "DEPLOYMENT_REGIONLESS", suffix: str = ".warehouse.example.test"
 ) -> DataFrame:
     return endpoints.deployment_hosts(read_table(spark, tables_dir, "endpoint_snapshots"), kind, suffix)
+
+
+# --- jobs that write --------------------------------------------------------
+
+
+def _variant_rows(df: DataFrame) -> DataFrame:
+    return df.select("source_file", F.try_parse_json("json_string").alias("json_string"))
+
+
+def load_landed_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append newly landed valid files to the raw table; returns the rows
+    appended (source_file, json_string as VARIANT)."""
+    work = run_dir(spark, "load")
+    appended = load.load_landed_bundles(
+        _landed(spark, tables_dir), _raw(spark, tables_dir), f"{work}/raw", f"{work}/rejects"
+    )
+    return _variant_rows(appended)
+
+
+def full_reload_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the raw table from every landed file and publish it as
+    ``raw_bundles``; returns its rows."""
+    work = run_dir(spark, "reload")
+    rebuilt = load.full_reload(_landed(spark, tables_dir), f"{work}/raw", f"{work}/rejects")
+    refresh.swap_table(spark, "raw_bundles", f"{work}/raw")
+    return _variant_rows(rebuilt)
+
+
+def compact_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the raw table with parsed documents and switch the catalog
+    table ``raw_bundles_compact`` to it; returns its rows."""
+    work = run_dir(spark, "compact")
+    path = f"{work}/v-1"
+    load.compact_raw(_raw(spark, tables_dir), path)
+    return refresh.swap_table(spark, "raw_bundles_compact", path).select("source_file", "json_string", "loaded_at")
+
+
+def refresh_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled run: load, rebuild both models, publish masked views per
+    role, and return the flagship report."""
+    policies, bindings = _mask_config(spark, tables_dir)
+    return refresh.refresh(
+        spark, _landed(spark, tables_dir), _raw(spark, tables_dir), run_dir(spark, "refresh"),
+        policies, bindings, DEFAULT_ROLES,
+    )
+
+
+def incremental_patients_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the patients touched by a load into the patients table built
+    from the raw table before it; returns the table after the merge."""
+    work = run_dir(spark, "patients-merge")
+    raw = _raw(spark, tables_dir)
+    state, patients = f"{work}/patient_state", f"{work}/patients"
+    inc.initialise_patients(raw, state, patients)
+    new_rows = load.load_landed_bundles(_landed(spark, tables_dir), raw, f"{work}/raw", f"{work}/rejects")
+    inc.merge_patient_state(spark, state, patients, inc.patient_delta_state(new_rows))
+    return inc.read_patients(spark, patients)
+
+
+def incremental_conditions_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the conditions of a load to the conditions table built from
+    the raw table before it; returns the appended rows."""
+    work = run_dir(spark, "conditions-append")
+    raw = _raw(spark, tables_dir)
+    target = f"{work}/conditions"
+    cond.build_conditions(raw).write.parquet(target)
+    new_rows = load.load_landed_bundles(_landed(spark, tables_dir), raw, f"{work}/raw", f"{work}/rejects")
+    return inc.append_conditions(new_rows, target)
+
+
+def _table_glob(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
+def stream_load_landed_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landing area as a file stream into the raw table; returns
+    every row the stream appended."""
+    work = run_dir(spark, "stream-load")
+    landed = streams.table_stream(spark, _table_glob(tables_dir, "landed_files"), max_files=1)
+    streams.stream_load(landed, _raw(spark, tables_dir), f"{work}/raw", f"{work}/rejects", f"{work}/checkpoint")
+    return _variant_rows(inc.read_or_empty(spark, f"{work}/raw", load.RAW_SCHEMA))
+
+
+def stream_build_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain the conditions table from the raw table as a stream."""
+    work = run_dir(spark, "stream-conditions")
+    raw = streams.table_stream(spark, _table_glob(tables_dir, "bronze_bundles"), max_files=1)
+    streams.stream_conditions(raw, f"{work}/conditions", f"{work}/checkpoint")
+    return spark.read.schema(cond.CONDITION_SCHEMA).parquet(f"{work}/conditions")
+
+
+def stream_patients_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain the patients table from the raw table as a stream."""
+    work = run_dir(spark, "stream-patients")
+    raw = streams.table_stream(spark, _table_glob(tables_dir, "bronze_bundles"), max_files=1)
+    streams.stream_patients(raw, f"{work}/patient_state", f"{work}/patients", f"{work}/checkpoint")
+    return inc.read_patients(spark, f"{work}/patients")
+
+
+def stream_conditions_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the flagship report current from the raw table as a stream."""
+    work = run_dir(spark, "stream-report")
+    raw = streams.table_stream(spark, _table_glob(tables_dir, "bronze_bundles"), max_files=1)
+    streams.stream_sex_report(raw, f"{work}/state", f"{work}/checkpoint")
+    report = spark.read.parquet(f"{work}/state/report")
+    return report.orderBy(F.desc("patient_count"), "patient_sex", "condition_desc")
+
+
+def publish_role_views(spark: SparkSession, tables_dir: str, roles: list[str | None] | None = None) -> DataFrame:
+    """Publish one masked patients view per role over a written patients
+    table; returns rows published and cells masked per role."""
+    roles = DEFAULT_ROLES if roles is None else roles
+    policies, bindings = _mask_config(spark, tables_dir)
+    work = run_dir(spark, "role-views")
+    table = refresh.swap_table(
+        spark, "stg_patients", refresh.write_version(pat.build_patients(_raw(spark, tables_dir)), f"{work}/patients")
+    )
+    refresh.publish_role_views(table, policies, bindings, roles)
+    return refresh.role_summary(table, policies, bindings, roles)
+
+
+def tag_columns_with_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the patients table with masking bindings as column metadata;
+    returns it read back (the tags travel with its schema)."""
+    work = run_dir(spark, "tagged")
+    patients = pat.build_patients(_raw(spark, tables_dir))
+    return refresh.tag_patient_table(patients, read_table(spark, tables_dir, "mask_bindings"), f"{work}/patients")

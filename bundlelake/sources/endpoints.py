@@ -34,3 +34,25 @@ def deployment_hosts(snapshots: DataFrame, kind: str = "DEPLOYMENT_REGIONLESS",
         F.col("element_pos").cast("int").alias("element_pos"),
         F.replace(json_string("e", "$.host"), F.lit(suffix)).alias("account"),
     )
+
+
+# DuckDB SQL stating what :func:`deployment_hosts` returns with the default
+# kind and suffix over a table ``endpoint_snapshots``; used to test the job.
+DEPLOYMENT_HOSTS_SQL = """
+WITH arrays AS (
+  SELECT snapshot_id, payload
+  FROM endpoint_snapshots
+  WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'ARRAY'
+), elements AS (
+  SELECT snapshot_id, i AS element_pos, json_extract(payload, '$[' || i || ']') AS e
+  FROM arrays, range(CAST(json_array_length(payload) AS BIGINT)) AS t(i)
+)
+SELECT
+  snapshot_id,
+  CAST(element_pos AS INTEGER) AS element_pos,
+  CASE WHEN json_type(e, '$.host') = 'VARCHAR'
+       THEN replace(json_extract_string(e, '$.host'), '.warehouse.example.test', '') END AS account
+FROM elements
+WHERE json_type(e, '$.type') = 'VARCHAR'
+  AND json_extract_string(e, '$.type') = 'DEPLOYMENT_REGIONLESS'
+"""

@@ -193,3 +193,21 @@ def validate_bundle_files(landed: DataFrame) -> DataFrame:
         kind.alias("doc_kind"),
         F.when(kind == F.lit("bundle"), F.coalesce(F.size(entries), F.lit(0)).cast("int")).alias("entry_count"),
     )
+
+
+# DuckDB SQL stating what :func:`stage_listing` returns over a table
+# ``landed_files``; used to test the job.
+STAGE_LISTING_SQL = """
+SELECT
+  file_path,
+  regexp_extract(file_path, '[^/]*$') AS file_name,
+  CASE WHEN regexp_matches(file_path, '(^|/)feed=[^/]*/')
+       THEN regexp_extract(file_path, '(^|/)feed=([^/]*)/', 2) END AS feed,
+  CASE WHEN regexp_matches(file_path, '(^|/)dt=[^/]*/')
+       THEN TRY_CAST(regexp_extract(file_path, '(^|/)dt=([^/]*)/', 2) AS DATE) END AS landing_date,
+  ends_with(regexp_extract(file_path, '[^/]*$'), '.gz') AS compressed,
+  file_size,
+  modified_at
+FROM landed_files
+WHERE NOT starts_with(regexp_extract(file_path, '[^/]*$'), '_')
+"""
