@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bundlelake.functions.json import as_array, json_string, json_text
+from bundlelake.sources.tables import spread
 
 # Case-insensitive selectors used by the models.
 PATIENT = "PATIENT"
@@ -26,6 +27,8 @@ def parse_raw(raw: DataFrame) -> DataFrame:
     already a VARIANT (as the compacted table stores it)."""
     js = raw.schema["json_string"].dataType.typeName()
     doc = F.col("json_string") if js == "variant" else F.try_parse_json("json_string")
+    if not raw.isStreaming:
+        raw = spread(raw.select("source_file", "json_string"))
     return raw.select("source_file", doc.alias("doc"))
 
 

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bundlelake.functions.json import STRICT_JSON_OPTIONS, first_char, json_string
+from bundlelake.sources.tables import spread
 
 LANDED_COLUMNS = ["file_path", "feed", "file_size", "modified_at", "content"]
 
@@ -139,6 +140,8 @@ def decode(landed: DataFrame) -> DataFrame:
     strict VARIANT parser rejects syntax errors and duplicate keys alike, so
     only for the rejected rows a strict JSON reader that tolerates duplicate
     keys decides which of the two it was."""
+    if not landed.isStreaming:
+        landed = spread(landed)
     name = file_name(F.col("file_path"))
     gz = name.endswith(".gz")
     unzipped = gunzip(F.when(gz, F.col("content")))

@@ -70,6 +70,20 @@ def restrict_to_keys(big: DataFrame, keys: DataFrame, key: str, max_broadcast: i
     return big.join(ks, key, "left_semi")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it has fewer splits.
+
+    A raw table held in one unsplittable file (one Parquet row group) scans
+    as a single task, and parsing it would use one core.  When the scan has
+    fewer partitions than the default parallelism, rows are redistributed
+    round-robin; a large input already has many more splits than cores and
+    is left as it is, so no shuffle is added where the scan is parallel."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` under ``name`` for SQL and BI readers (a temporary
     view in the session catalog); returns ``df``."""
