@@ -26,7 +26,10 @@ def swap_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Point catalog table ``name`` at the Parquet files at ``location``.
 
     The switch is one catalog operation, so concurrent readers of ``name``
-    get the old files or the new ones."""
+    get the old files or the new ones.  A temporary view of the same name
+    (an unmaterialised publication) is replaced by the table."""
+    if any(t.name == name and t.isTemporary for t in spark.catalog.listTables()):
+        spark.catalog.dropTempView(name)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {name}")
