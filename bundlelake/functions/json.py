@@ -1,9 +1,8 @@
 """Column functions over JSON documents held as Spark ``VARIANT`` values.
 
 Every function here returns a :class:`~pyspark.sql.Column` built from
-built-in Spark expressions, so it stays inside whole-stage code generation
-and never calls Python per row.  They encode the reading rules the models
-share:
+built-in Spark SQL expressions, so evaluation never calls Python per row.
+They encode the reading rules the models share:
 
 * a missing path step, an index out of range and JSON ``null`` all read as
   SQL ``NULL``;
@@ -13,6 +12,13 @@ share:
 * dates are read from text that starts with ``yyyy-mm-dd`` (any time or
   offset after it is ignored), or is ``yyyy-mm`` or ``yyyy`` (first day of
   the period); anything else gives ``NULL`` rather than failing the job.
+
+Inputs are SQL expressions given as text (a column name such as
+``"entry"``, or an expression such as ``"get(addresses, 0)"``).  Each
+function composes SQL text and makes one column from it; the ``*_sql``
+variants return the text for further composition.  Building a model with
+dozens of such columns then costs one call per column instead of one per
+sub-expression.
 """
 
 from __future__ import annotations
@@ -41,104 +47,154 @@ _JSON_SPACE = "[ \\t\\n\\r]*"
 # number's redundant fractional zeros are dropped.
 _CANONICAL_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?\d+)(?:\.0+|(\.\d*[1-9])0+)(?=[,}\]]|$)'
 
+# Integer and boolean VARIANT types, whose text form is already plain.
+_PLAIN_KINDS = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'BOOLEAN')"
+
+
+def lit_sql(s: str) -> str:
+    """A SQL string literal."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# --- SQL text builders --------------------------------------------------------
+
+
+def node_sql(v: str, path: str | None = None) -> str:
+    return v if path in (None, "$") else f"try_variant_get({v}, {lit_sql(path)})"
+
+
+def string_sql(v: str, path: str | None = None) -> str:
+    n = node_sql(v, path)
+    return f"(CASE WHEN schema_of_variant({n}) = 'STRING' THEN try_variant_get({n}, '$', 'string') END)"
+
+
+def text_sql(v: str, path: str | None = None) -> str:
+    n = node_sql(v, path)
+    kind = f"schema_of_variant({n})"
+    as_text = f"try_variant_get({n}, '$', 'string')"
+    plain_double = (
+        f"regexp_replace(cast(try_variant_get({n}, '$', 'decimal(38,12)') AS string), "
+        r"'(\\.\\d*?[1-9])0+$|\\.0+$', '$1')"
+    )
+    return (
+        f"(CASE WHEN {kind} = 'STRING' THEN {as_text}"
+        f" WHEN {kind} IN ('DOUBLE', 'FLOAT') THEN coalesce({plain_double}, {as_text})"
+        f" WHEN startswith({kind}, 'DECIMAL') OR {kind} IN {_PLAIN_KINDS} THEN {as_text} END)"
+    )
+
+
+def text_date_sql(s: str) -> str:
+    return (
+        f"(CASE WHEN {s} RLIKE '^\\\\d{{4}}-\\\\d{{2}}-\\\\d{{2}}' THEN try_to_date(substring({s}, 1, 10), 'yyyy-MM-dd')"
+        f" WHEN {s} RLIKE '^\\\\d{{4}}-\\\\d{{2}}$' THEN try_to_date(concat({s}, '-01'), 'yyyy-MM-dd')"
+        f" WHEN {s} RLIKE '^\\\\d{{4}}$' THEN try_to_date(concat({s}, '-01-01'), 'yyyy-MM-dd') END)"
+    )
+
+
+def date_sql(v: str, path: str | None = None) -> str:
+    return text_date_sql(string_sql(v, path))
 
-def col_of(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
+def double_sql(v: str, path: str | None = None) -> str:
+    return f"try_variant_get({node_sql(v, path)}, '$', 'double')"
 
-def node(v: Column | str, path: str | None = None) -> Column:
+
+def present_sql(v: str, path: str | None = None) -> str:
+    n = node_sql(v, path)
+    return f"({n} IS NOT NULL AND NOT coalesce(is_variant_null({n}), false))"
+
+
+def list_sql(v: str, path: str | None = None) -> str:
+    n = node_sql(v, path)
+    return (
+        f"coalesce(try_variant_get({n}, '$', 'array<variant>'), "
+        f"map_values(try_variant_get({n}, '$', 'map<string,variant>')))"
+    )
+
+
+def array_sql(v: str, path: str | None = None) -> str:
+    return f"try_variant_get({node_sql(v, path)}, '$', 'array<variant>')"
+
+
+def keyed_min_sql(items: str, key_path: str, key: str, value_path: str) -> str:
+    matching = f"filter({items}, e -> {string_sql('e', key_path)} = {lit_sql(key)})"
+    return f"array_min(transform({matching}, e -> {text_sql('e', value_path)}))"
+
+
+# --- columns ------------------------------------------------------------------
+
+
+def node(v: str, path: str | None = None) -> Column:
     """The VARIANT at ``path`` (``$.a[0].b`` syntax), or NULL."""
-    v = col_of(v)
-    return v if path in (None, "$") else F.try_variant_get(v, path, "variant")
+    return F.expr(node_sql(v, path))
 
 
-def json_kind(v: Column | str, path: str | None = None) -> Column:
+def json_kind(v: str, path: str | None = None) -> Column:
     """Type name of a value: ``STRING``, ``BIGINT``, ``DECIMAL(p,s)``,
     ``DOUBLE``, ``BOOLEAN``, ``VOID`` (JSON null), ``OBJECT<...>``, ``ARRAY<...>``."""
-    return F.schema_of_variant(node(v, path))
+    return F.expr(f"schema_of_variant({node_sql(v, path)})")
 
 
-def json_string(v: Column | str, path: str | None = None) -> Column:
+def json_string(v: str, path: str | None = None) -> Column:
     """The value when it is a JSON string, else NULL (numbers do not count)."""
-    x = node(v, path)
-    return F.when(F.schema_of_variant(x) == F.lit("STRING"), F.try_variant_get(x, "$", "string"))
+    return F.expr(string_sql(v, path))
 
 
-def json_text(v: Column | str, path: str | None = None) -> Column:
+def json_text(v: str, path: str | None = None) -> Column:
     """A scalar as text: strings as written, numbers in plain decimal without
     trailing fractional zeros, booleans as ``true``/``false``.  NULL for
     missing values, JSON null, objects and arrays."""
-    x = node(v, path)
-    kind = F.schema_of_variant(x)
-    as_text = F.try_variant_get(x, "$", "string")
-    double_text = F.regexp_replace(
-        F.try_variant_get(x, "$", "decimal(38,12)").cast("string"), r"(\.\d*?[1-9])0+$|\.0+$", "$1"
-    )
-    return (
-        F.when(kind == F.lit("STRING"), as_text)
-        .when(kind.isin("DOUBLE", "FLOAT"), F.coalesce(double_text, as_text))
-        .when(kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "BOOLEAN"), as_text)
-    )
+    return F.expr(text_sql(v, path))
 
 
-def json_double(v: Column | str, path: str | None = None) -> Column:
+def json_double(v: str, path: str | None = None) -> Column:
     """A number as a 64-bit float, NULL when absent or not convertible."""
-    return F.try_variant_get(node(v, path), "$", "double")
+    return F.expr(double_sql(v, path))
 
 
-def text_date(s: Column) -> Column:
+def text_date(s: str) -> Column:
     """Calendar date of ISO text: ``yyyy-mm-dd...`` (time and offset ignored,
     so no time-zone shift), ``yyyy-mm`` or ``yyyy`` (first day); impossible
     dates and other text give NULL."""
-    return (
-        F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}"), F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
-        .when(s.rlike(r"^\d{4}-\d{2}$"), F.try_to_date(F.concat(s, F.lit("-01")), "yyyy-MM-dd"))
-        .when(s.rlike(r"^\d{4}$"), F.try_to_date(F.concat(s, F.lit("-01-01")), "yyyy-MM-dd"))
-    )
+    return F.expr(text_date_sql(s))
 
 
-def json_date(v: Column | str, path: str | None = None) -> Column:
+def json_date(v: str, path: str | None = None) -> Column:
     """Date of a JSON string by :func:`text_date`; non-strings give NULL."""
-    return text_date(json_string(v, path))
+    return F.expr(date_sql(v, path))
 
 
-def present(v: Column | str, path: str | None = None) -> Column:
+def present(v: str, path: str | None = None) -> Column:
     """True when the path holds a value other than JSON null."""
-    x = node(v, path)
-    return x.isNotNull() & ~F.coalesce(F.is_variant_null(x), F.lit(False))
+    return F.expr(present_sql(v, path))
 
 
-def as_list(v: Column | str, path: str | None = None) -> Column:
+def as_list(v: str, path: str | None = None) -> Column:
     """Elements of an array; an object counts as the list of its member
     values.  NULL when absent, JSON null or a scalar."""
-    x = node(v, path)
-    return F.coalesce(
-        F.try_variant_get(x, "$", "array<variant>"),
-        F.map_values(F.try_variant_get(x, "$", "map<string,variant>")),
-    )
+    return F.expr(list_sql(v, path))
 
 
-def as_array(v: Column | str, path: str | None = None) -> Column:
+def as_array(v: str, path: str | None = None) -> Column:
     """Elements of a JSON array only; NULL for anything else."""
-    return F.try_variant_get(node(v, path), "$", "array<variant>")
+    return F.expr(array_sql(v, path))
 
 
-def keyed_min(items: Column, key_path: str, key: str, value_path: str) -> Column:
+def keyed_min(items: str, key_path: str, key: str, value_path: str) -> Column:
     """Least text (byte order) of ``value_path`` over the elements whose
     string at ``key_path`` equals ``key`` exactly; NULL when none matches.
 
     This is the per-row half of a pivot: rows are later combined with
     ``F.min``, which is associative, so the pivot aggregates partially
     before any shuffle."""
-    matching = F.filter(items, lambda e: json_string(e, key_path) == F.lit(key))
-    return F.array_min(F.transform(matching, lambda e: json_text(e, value_path)))
+    return F.expr(keyed_min_sql(items, key_path, key, value_path))
 
 
-def canonical_json(v: Column | str) -> Column:
+def canonical_json(v: str) -> Column:
     """Canonical text of a JSON value: keys sorted, no white space, numbers
     without redundant fractional zeros.  Two documents are the same JSON
     value exactly when their canonical texts are equal."""
-    return F.regexp_replace(F.to_json(col_of(v)), _CANONICAL_NUMBER, "$1$2$3")
+    return F.regexp_replace(F.to_json(F.expr(v)), _CANONICAL_NUMBER, "$1$2$3")
 
 
 def first_char(text: Column) -> Column:

@@ -26,7 +26,15 @@ def parse_raw(raw: DataFrame) -> DataFrame:
     Accepts a raw table whose ``json_string`` is text (as loads write it) or
     already a VARIANT (as the compacted table stores it)."""
     js = raw.schema["json_string"].dataType.typeName()
-    doc = F.col("json_string") if js == "variant" else F.try_parse_json("json_string")
+    if js == "variant":
+        doc = F.col("json_string")
+    else:
+        # The guard is always true but not deterministic, which stops the
+        # optimizer from pushing filters on values derived from ``doc``
+        # (such as the inferred ``patient_id IS NOT NULL`` of a join) below
+        # this projection, where it would inline the parse and so parse
+        # every document twice.
+        doc = F.when(F.spark_partition_id() >= 0, F.try_parse_json("json_string"))
     if not raw.isStreaming:
         raw = spread(raw.select("source_file", "json_string"))
     return raw.select("source_file", doc.alias("doc"))

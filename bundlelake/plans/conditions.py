@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bundlelake.functions.json import as_array, json_date, json_string, json_text, node, present
+from bundlelake.functions.json import as_array, json_date, json_string, json_text, node, node_sql, present
 from bundlelake.operators.entries import CONDITION, PATIENT, entries, of_request_url, of_resource_type
 
 CONDITION_COLUMNS = [
@@ -55,7 +55,7 @@ def build_conditions(raw: DataFrame, link: str = LINK_FIRST_ENTRY) -> DataFrame:
         "entry",
         F.explode(as_array("entry", "$.resource.code.coding")).alias("coding"),
     )
-    r = node("entry", "$.resource")
+    r = node_sql("entry", "$.resource")
     return coded.select(
         json_string("entry", "$.fullUrl").alias("condition_id"),
         "patient_id",

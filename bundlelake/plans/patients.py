@@ -26,12 +26,15 @@ from pyspark.sql import functions as F
 
 from bundlelake.functions.json import (
     as_list,
+    double_sql,
     json_date,
-    json_double,
     json_string,
     json_text,
     keyed_min,
+    lit_sql,
     node,
+    node_sql,
+    string_sql,
 )
 from bundlelake.operators.entries import PATIENT, entries, of_resource_type
 
@@ -145,12 +148,14 @@ def patient_entries(raw: DataFrame, keep_incomplete: bool = False) -> DataFrame:
     return ents
 
 
-def _coordinate(address: Column, name: str) -> Column:
+def _coordinate(address: str, name: str) -> Column:
     """``valueDecimal`` of geolocation slot 0, else slot 1, whose url is ``name``."""
-    slots = [node(address, f"$.extension[0].extension[{i}]") for i in (0, 1)]
-    return F.coalesce(
-        *[F.when(json_string(s, "$.url") == F.lit(name), json_double(s, "$.valueDecimal")) for s in slots]
-    )
+    slots = [node_sql(address, f"$.extension[0].extension[{i}]") for i in (0, 1)]
+    picks = [
+        f"CASE WHEN {string_sql(s, '$.url')} = {lit_sql(name)} THEN {double_sql(s, '$.valueDecimal')} END"
+        for s in slots
+    ]
+    return F.expr(f"coalesce({', '.join(picks)})")
 
 
 def entry_state(pents: DataFrame) -> DataFrame:
@@ -158,13 +163,13 @@ def entry_state(pents: DataFrame) -> DataFrame:
 
     The result has the state schema (:data:`STATE_SCHEMA`), so it can be
     unioned with already aggregated state and merged again."""
-    address = F.get(F.col("addresses"), 0)
-    r = F.col("resource")
+    address = "get(addresses, 0)"
+    r = "resource"
     mins = [
-        keyed_min(F.col("identifiers"), "$.type.text", t, "$.value").alias(f"id_{k}")
+        keyed_min("identifiers", "$.type.text", t, "$.value").alias(f"id_{k}")
         for k, t in IDENTIFIER_TYPES.items()
     ] + [
-        keyed_min(F.col("extensions"), "$.url", url, vpath).alias(f"ext_{k}")
+        keyed_min("extensions", "$.url", url, vpath).alias(f"ext_{k}")
         for k, (url, vpath) in EXTENSION_VALUES.items()
     ]
     picks = [
@@ -275,7 +280,7 @@ def patient_identifiers(raw: DataFrame) -> DataFrame:
     per_entry = pents.select(
         "patient_id",
         *[
-            keyed_min(F.col("identifiers"), "$.type.text", t, "$.value").alias(k)
+            keyed_min("identifiers", "$.type.text", t, "$.value").alias(k)
             for k, t in IDENTIFIER_TYPES.items()
         ],
         F.size("identifiers").alias("n"),
@@ -296,7 +301,7 @@ def patient_extensions(raw: DataFrame) -> DataFrame:
     per_entry = pents.select(
         "patient_id",
         *[
-            keyed_min(F.col("extensions"), "$.url", url, vpath).alias(k)
+            keyed_min("extensions", "$.url", url, vpath).alias(k)
             for k, (url, vpath) in EXTENSION_VALUES.items()
         ],
     )
@@ -317,7 +322,7 @@ def patient_coordinates(raw: DataFrame) -> DataFrame:
     """Home latitude and longitude of each patient from the chosen entry's
     first address."""
     pents = patient_entries(raw)
-    address = F.get(F.col("addresses"), 0)
+    address = "get(addresses, 0)"
     per_entry = pents.select(
         "patient_id",
         F.struct("source_file", "entry_pos").alias("k"),

@@ -171,9 +171,10 @@ def decode(landed: DataFrame) -> DataFrame:
     return df.drop("_bytes", "_gz_ok", "_utf8", "_v", "_parsed")
 
 
-def doc_kind(valid: Column, doc: Column, text: Column) -> Column:
+def doc_kind(valid: Column, doc: str, text: Column) -> Column:
     """'bundle' for an object whose resourceType is the string 'Bundle',
-    'array' for a top-level array, 'other' otherwise; NULL when invalid."""
+    'array' for a top-level array, 'other' otherwise; NULL when invalid.
+    ``doc`` names the parsed VARIANT column."""
     first = first_char(text)
     return (
         F.when(~valid, F.lit(None).cast("string"))
@@ -187,7 +188,7 @@ def validate_bundle_files(landed: DataFrame) -> DataFrame:
     """Strict-JSON verdict and content kind of every listed, non-empty file,
     independent of what was loaded before."""
     d = decode(landed.where(~is_ignored(landed)))
-    kind = doc_kind(F.col("valid"), F.col("doc"), F.col("text"))
+    kind = doc_kind(F.col("valid"), "doc", F.col("text"))
     entries = F.try_variant_get(F.col("doc"), "$.entry", "array<variant>")
     return d.select(
         "file_path",

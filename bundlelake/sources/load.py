@@ -122,7 +122,7 @@ def split_outer_array(landed: DataFrame) -> DataFrame:
     ).select("source_file", F.col("element_pos").cast("int").alias("element_pos"), "json_string")
 
 
-def document_hash(doc: Column) -> Column:
+def document_hash(doc: str) -> Column:
     """SHA-256 of the canonical JSON text: equal exactly for equal JSON
     values (key order, white space and number spelling ignored)."""
     return F.sha2(canonical_json(doc), 256)
@@ -141,10 +141,10 @@ def edited_in_place_files(landed: DataFrame, raw: DataFrame) -> DataFrame:
     Files are decoded where they lie and reduced to a content hash, so only
     (path, hash) pairs are joined; file contents are never shuffled."""
     d = decode(landed.where(~is_ignored(landed))).select(
-        "file_path", "modified_at", "valid", document_hash(F.col("doc")).alias("h")
+        "file_path", "modified_at", "valid", document_hash("doc").alias("h")
     )
     held = _raw_docs(raw).select(
-        F.col("source_file").alias("file_path"), "loaded_at", document_hash(F.col("doc")).alias("h")
+        F.col("source_file").alias("file_path"), "loaded_at", document_hash("doc").alias("h")
     )
     last = held.groupBy("file_path").agg(F.max("loaded_at").alias("last_loaded_at"))
     same = held.select("file_path", "h").distinct().withColumn("_same", F.lit(True))
@@ -160,7 +160,7 @@ def duplicate_bundle_files(raw: DataFrame) -> DataFrame:
     level combines repeated rows map-side and spreads a much-copied document
     over many tasks; the second sees one row per path."""
     docs = _raw_docs(raw).select(
-        "source_file", document_hash(F.col("doc")).alias("h"), json_string("doc", "$.id").alias("bundle_id")
+        "source_file", document_hash("doc").alias("h"), json_string("doc", "$.id").alias("bundle_id")
     )
     per_path = docs.groupBy("h", "source_file").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("bundle_id").alias("_id")
