@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from bundlelake.operators import masking
@@ -74,22 +75,45 @@ def refresh(
 ) -> DataFrame:
     """Load, rebuild, publish, report (see the module docstring).
 
-    ``raw`` is the raw table as it stands; new rows are appended under
-    ``work/raw``, rejects under ``work/rejects``; model versions go under
-    ``work/patients`` and ``work/conditions`` and are published as tables
-    ``stg_patients`` and ``stg_condition``."""
-    appended = load.load_landed_bundles(landed, raw, f"{work}/raw", f"{work}/rejects")
+    ``raw`` is the raw table as earlier loads left it; this job appends new
+    rows under ``work/raw`` (so the raw table is ``raw`` plus those rows),
+    rejects under ``work/rejects``, and model versions under
+    ``work/patients`` and ``work/conditions``; ``work/current`` records the
+    versions in use, published as tables ``stg_patients`` and
+    ``stg_condition``.  Run again with the same ``work``, it loads only
+    files that are still new and rebuilds only if any were loaded."""
+    appended_before = read_or_none(spark, f"{work}/raw")
+    raw_now = raw.select(*load.RAW_SCHEMA_COLUMNS)
+    if appended_before is not None:
+        raw_now = raw_now.unionByName(appended_before.select(*load.RAW_SCHEMA_COLUMNS))
+    appended = load.load_landed_bundles(landed, raw_now, f"{work}/raw", f"{work}/rejects")
     loaded_any = appended.limit(1).count() > 0
-    models_exist = spark.catalog.tableExists("stg_patients") and spark.catalog.tableExists("stg_condition")
-    if loaded_any or not models_exist:
-        current = raw.select("source_file", "json_string").unionByName(appended.select("source_file", "json_string"))
-        swap_table(spark, "stg_patients", write_version(pat.build_patients(current), f"{work}/patients"))
-        swap_table(spark, "stg_condition", write_version(cond.build_conditions(current), f"{work}/conditions"))
-    patients, conditions = spark.table("stg_patients"), spark.table("stg_condition")
+    current = read_or_none(spark, f"{work}/current")
+    if loaded_any or current is None:
+        everything = raw_now.unionByName(appended.select(*load.RAW_SCHEMA_COLUMNS))
+        versions = (
+            write_version(pat.build_patients(everything), f"{work}/patients"),
+            write_version(cond.build_conditions(everything), f"{work}/conditions"),
+        )
+        spark.createDataFrame([versions], "patients string, conditions string").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{work}/current")
+    else:
+        row = current.first()
+        versions = (row.patients, row.conditions)
+    patients = swap_table(spark, "stg_patients", versions[0])
+    conditions = swap_table(spark, "stg_condition", versions[1])
     publish_role_views(patients, mask_policies, mask_bindings, roles)
     return rep.conditions_by_sex(patients, conditions)
 
 
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def tag_patient_table(patients: DataFrame, mask_bindings: DataFrame, location: str) -> DataFrame:
     """Write the patients table with each binding recorded as column
     metadata and return it read back from ``location``, carrying the tags."""

@@ -38,6 +38,7 @@ from bundlelake.sources.landing import (
 from bundlelake.sources.tables import checkpointed, restrict_to_keys
 
 RAW_SCHEMA = "source_file string, json_string string, loaded_at timestamp"
+RAW_SCHEMA_COLUMNS = ["source_file", "json_string", "loaded_at"]
 REJECTS_SCHEMA = "file_path string, reason string, rejected_at timestamp"
 
 

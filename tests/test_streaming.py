@@ -115,3 +115,25 @@ def test_stream_load_matches_one_load(spark, data_root, tmp_path):
     got = Counter(r.source_file for r in spark.read.parquet(target).collect())
     want = Counter(r.source_file for r in load.load_rows(landed, bronze).collect())
     assert got == want and max(got.values()) == 1
+
+
+def test_refresh_rerun_loads_and_rebuilds_nothing(spark, data_root, tmp_path):
+    from bundlelake.plans import refresh
+
+    folder = f"{data_root}/sf0.01"
+    landed = spark.read.parquet(f"{folder}/landed_files.parquet")
+    bronze = spark.read.parquet(f"{folder}/bronze_bundles.parquet")
+    policies = spark.read.parquet(f"{folder}/mask_policies.parquet")
+    bindings = spark.read.parquet(f"{folder}/mask_bindings.parquet")
+    work = str(tmp_path / "refresh")
+    first = {tuple(r) for r in refresh.refresh(spark, landed, bronze, work, policies, bindings, ["PUBLIC"]).collect()}
+    raw_rows = spark.read.parquet(f"{work}/raw").count()
+    versions = spark.read.parquet(f"{work}/current").first()
+    second = {tuple(r) for r in refresh.refresh(spark, landed, bronze, work, policies, bindings, ["PUBLIC"]).collect()}
+    assert second == first
+    assert spark.read.parquet(f"{work}/raw").count() == raw_rows
+    assert spark.read.parquet(f"{work}/current").first() == versions
+    everything = bronze.unionByName(spark.read.parquet(f"{work}/raw"))
+    want = {tuple(r) for r in rep.conditions_by_sex(pat.build_patients(everything), cond.build_conditions(everything)).collect()}
+    assert first == want
+    assert spark.table("stg_patients_as_public").count() == pat.build_patients(everything).count()
