@@ -35,7 +35,7 @@ from bundlelake.sources.landing import (
     decode,
     is_ignored,
 )
-from bundlelake.sources.tables import checkpointed, restrict_to_keys
+from bundlelake.sources.tables import checkpointed, restrict_to_keys, spread
 
 RAW_SCHEMA = "source_file string, json_string string, loaded_at timestamp"
 RAW_SCHEMA_COLUMNS = ["source_file", "json_string", "loaded_at"]
@@ -132,7 +132,9 @@ def document_hash(doc: str) -> Column:
 def _raw_docs(raw: DataFrame) -> DataFrame:
     js = raw.schema["json_string"].dataType.typeName()
     doc = F.col("json_string") if js == "variant" else F.try_parse_json("json_string")
-    return raw.select("source_file", "loaded_at", doc.alias("doc"))
+    return spread(raw.select("source_file", "loaded_at", "json_string")).select(
+        "source_file", "loaded_at", doc.alias("doc")
+    )
 
 
 def edited_in_place_files(landed: DataFrame, raw: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
