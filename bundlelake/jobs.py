@@ -68,6 +68,17 @@ def load_summary_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.load_summary_by_day(load.load_report(_landed(spark, tables_dir), _raw(spark, tables_dir)))
 
 
+def feed_load_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load outcomes per feed, status and reject reason."""
+    return load.feed_load_health(_landed(spark, tables_dir), _raw(spark, tables_dir))
+
+
+def late_landed_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: bundles, bundles landed over a week after their timestamp,
+    and the largest delay."""
+    return load.late_landed_bundles(_landed(spark, tables_dir))
+
+
 def split_outer_array_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid landed files with top-level arrays split into documents."""
     return load.split_outer_array(_landed(spark, tables_dir))

@@ -50,7 +50,7 @@ def loaded_paths(raw: DataFrame) -> DataFrame:
 def classify(landed: DataFrame, raw: DataFrame | None) -> DataFrame:
     """Per landed file, without content: ``ignored``, ``already_loaded`` or
     NULL (a candidate that must be validated)."""
-    meta = landed.select("file_path", "file_size", "modified_at")
+    meta = landed.select("file_path", "feed", "file_size", "modified_at")
     if raw is not None:
         flags = loaded_paths(raw).withColumn("_loaded", F.lit(True))
         meta = meta.join(flags, "file_path", "left")
@@ -60,7 +60,7 @@ def classify(landed: DataFrame, raw: DataFrame | None) -> DataFrame:
         F.when(is_ignored(meta), F.lit(IGNORED))
         .when(F.coalesce(F.col("_loaded"), F.lit(False)), F.lit(ALREADY_LOADED))
     )
-    return meta.select("file_path", "file_size", "modified_at", pre.alias("pre_status"))
+    return meta.select("file_path", "feed", "file_size", "modified_at", pre.alias("pre_status"))
 
 
 def candidates(landed: DataFrame, raw: DataFrame | None) -> DataFrame:
@@ -81,6 +81,19 @@ def load_rows(landed: DataFrame, raw: DataFrame | None) -> DataFrame:
 def load_report(landed: DataFrame, raw: DataFrame | None) -> DataFrame:
     """What a load does with every landed file: status, rows loaded and the
     first failed check of a rejected file."""
+    return _outcomes(landed, raw).drop("feed")
+
+
+def feed_load_health(landed: DataFrame, raw: DataFrame | None) -> DataFrame:
+    """Load outcomes per sending feed: files and bytes per (feed, status,
+    reason), to spot a feed whose files start failing validation."""
+    return _outcomes(landed, raw).groupBy("feed", "status", "reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("files"),
+        F.sum("file_size").cast("bigint").alias("bytes"),
+    )
+
+
+def _outcomes(landed: DataFrame, raw: DataFrame | None) -> DataFrame:
     pre = classify(landed, raw)
     verdicts = candidates(landed, raw).select("file_path", "reason")
     j = pre.join(verdicts, "file_path", "left")
@@ -90,6 +103,7 @@ def load_report(landed: DataFrame, raw: DataFrame | None) -> DataFrame:
     )
     return j.select(
         "file_path",
+        "feed",
         "file_size",
         "modified_at",
         status.alias("status"),
@@ -111,6 +125,26 @@ def load_summary_by_day(report: DataFrame) -> DataFrame:
     )
 
 
+def late_landed_bundles(landed: DataFrame, late_after_hours: float = 24.0 * 7) -> DataFrame:
+    """How late bundles land, per feed: valid bundle files whose own
+    ``timestamp`` reads as a time, how many landed more than
+    ``late_after_hours`` after it, and the largest delay in hours.  Sizes
+    the late-arrival window a stream over the landing area must accept."""
+    d = decode(landed.where(~is_ignored(landed))).where(F.col("valid"))
+    stamped = d.select(
+        "feed",
+        "modified_at",
+        F.try_to_timestamp(json_string("doc", "$.timestamp")).alias("bundle_time"),
+        (json_string("doc", "$.resourceType") == F.lit("Bundle")).alias("is_bundle"),
+    ).where(F.col("is_bundle") & F.col("bundle_time").isNotNull())
+    hours = (F.unix_micros("modified_at") - F.unix_micros("bundle_time")) / F.lit(3_600_000_000)
+    return stamped.withColumn("hours_late", hours).groupBy("feed").agg(
+        F.count(F.lit(1)).cast("bigint").alias("bundles"),
+        F.count_if(F.col("hours_late") > F.lit(late_after_hours)).cast("bigint").alias("late_bundles"),
+        F.max("hours_late").cast("double").alias("max_hours_late"),
+    )
+
+
 def split_outer_array(landed: DataFrame) -> DataFrame:
     """Valid, non-ignored files with the outer-array option on: a top-level
     array gives one document per element (none for an empty array), any

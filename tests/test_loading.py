@@ -201,3 +201,35 @@ def test_stage_listing_matches_its_sql(spark, folder):
     want = Counter((r[0], r[1], r[2], r[3], r[4], r[5]) for r in con.execute(landing.STAGE_LISTING_SQL).fetchall())
     got = Counter(tuple(r)[:6] for r in jobs.stage_listing(spark, folder).collect())
     assert got == want
+
+
+def test_feed_health_and_lateness(spark, folder):
+    from datetime import datetime
+
+    t = pq.read_table(f"{folder}/landed_files.parquet")
+    cols = {c: t.column(c).to_pylist() for c in ("file_path", "feed", "file_size", "modified_at", "content")}
+    report = bf.load_report(list(zip(cols["file_path"], cols["file_size"], cols["content"])), _raw_paths(folder))
+    want = Counter()
+    size = Counter()
+    late = {}
+    for path, feed, fsize, at, content in zip(*cols.values()):
+        status, _, reason = report[path]
+        want[(feed, status, reason)] += 1
+        size[(feed, status, reason)] += fsize
+        if bf.ignored(path, fsize):
+            continue
+        err, value = bf.verdict(bf.file_name(path), bytes(content))
+        if err is None and isinstance(value, dict) and value.get("resourceType") == "Bundle" and isinstance(value.get("timestamp"), str):
+            try:
+                stamp = datetime.fromisoformat(value["timestamp"].replace("Z", "+00:00"))
+            except ValueError:
+                continue
+            hours = (at - stamp).total_seconds() / 3600
+            f = late.setdefault(feed, [0, 0, None])
+            f[0] += 1
+            f[1] += hours > 24 * 7
+            f[2] = hours if f[2] is None else max(f[2], hours)
+    got = {(r.feed, r.status, r.reason): (r.files, r.bytes) for r in jobs.feed_load_health(spark, folder).collect()}
+    assert got == {k: (n, size[k]) for k, n in want.items()}
+    got_late = {r.feed: [r.bundles, r.late_bundles, round(r.max_hours_late, 6)] for r in jobs.late_landed_bundles(spark, folder).collect()}
+    assert got_late == {k: [v[0], v[1], round(v[2], 6)] for k, v in late.items()}
