@@ -31,8 +31,15 @@ def shared_dir(spark: SparkSession) -> str:
     ``SparkContext.setCheckpointDir``).  A local-mode session without one
     gets a fresh private folder; any other session without one is an error,
     since executors on other machines could not see a local folder."""
-    sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session: the server-side setting is used.
+        if configured:
+            return configured
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    configured = configured or sc.getConf().get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if current:
         return current
@@ -78,8 +85,13 @@ def spread(df: DataFrame) -> DataFrame:
     fewer partitions than the default parallelism, rows are redistributed
     round-robin; a large input already has many more splits than cores and
     is left as it is, so no shuffle is added where the scan is parallel."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # A remote (Spark Connect) session exposes neither; leave the scan as is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
