@@ -112,8 +112,7 @@ def stage_listing(landed: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf(T.BinaryType())
-def gunzip(data: pd.Series) -> pd.Series:
+def _gunzip(data: pd.Series) -> pd.Series:
     """Decompress gzip bytes; NULL when they are not complete gzip data."""
 
     def one(b):
@@ -127,6 +126,11 @@ def gunzip(data: pd.Series) -> pd.Series:
     return data.map(one)
 
 
+# Declared non-deterministic only so that the optimizer never copies the
+# call into pushed-down filters: each file is decompressed once.
+gunzip = F.pandas_udf(_gunzip, T.BinaryType()).asNondeterministic()
+
+
 def decode(landed: DataFrame) -> DataFrame:
     """Add the strict-JSON verdict of each file.
 
