@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bundlelake.functions.json import lit_sql
+
 # Configuration tables are small and fixed; reading more rows than this
 # means the wrong table was passed, so it fails instead of collecting it.
 MAX_CONFIG_ROWS = 10_000
@@ -232,6 +234,23 @@ def apply_tagged(df: DataFrame, policies: dict[str, Policy], role: str | None) -
     return apply_masks(df, tagged_bindings(df), policies, role)
 
 
+def register_sql_functions(spark, policies: dict[str, Policy]) -> list[str]:
+    """Register each policy as a temporary SQL function ``name(value, role)``
+    (lower-cased policy name), so SQL readers can apply a policy themselves,
+    including policies bound to no column.  Returns the function names."""
+    names = []
+    for pol in policies.values():
+        fname = "".join(ch if ch.isalnum() else "_" for ch in pol.name).lower()
+        roles = f"CAST(array({', '.join(lit_sql(r) for r in pol.clear_roles)}) AS array<string>)"
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {fname}(val STRING, role STRING) RETURNS STRING "
+            f"RETURN CASE WHEN role IS NOT NULL AND array_contains({roles}, upper(role)) THEN val "
+            f"ELSE {lit_sql(pol.token)} END"
+        )
+        names.append(fname)
+    return names
+
+
 def role_view_name(prefix: str, role: str | None) -> str:
     """A catalog-safe view name for a role."""
     tail = "".join(ch if ch.isalnum() else "_" for ch in (role if role is not None else "null_role")).lower()

@@ -36,6 +36,7 @@ from bundlelake.functions.json import (
     node_sql,
     string_sql,
 )
+from bundlelake.functions.scalar import KEEP, presence_flag, recode
 from bundlelake.operators.entries import PATIENT, entries, of_resource_type
 
 # Prefixes of the extension URLs the model reads (FHIR US Core, FHIR core and
@@ -65,6 +66,13 @@ EXTENSION_VALUES = {
     "quality_adjusted_life_years": (SYNTHEA + "quality-adjusted-life-years", "$.valueDecimal"),
 }
 
+# Birth-sex codes (US Core birthsex valueCode) and their labels; any other
+# code, or none, is UNKNOWN.
+BIRTH_SEX_LABELS = {"M": "MALE", "F": "FEMALE"}
+# Marital-status texts spelled as one-letter codes and their labels; other
+# texts are kept (upper-cased).
+MARITAL_LABELS = {"M": "MARRIED", "S": "SINGLE"}
+
 # Output schema of the model, in order.
 PATIENT_COLUMNS = [
     ("patient_id", "string"),
@@ -224,23 +232,17 @@ def finish(state: DataFrame) -> DataFrame:
         up("given").alias("patient_first_nm"),
         up("prefix").alias("patient_nm_prefix"),
         up("gender").alias("patient_sex"),
-        F.when(birth_code == F.lit("M"), F.lit("MALE"))
-        .when(birth_code == F.lit("F"), F.lit("FEMALE"))
-        .otherwise(F.lit("UNKNOWN"))
-        .alias("patient_birth_sex"),
+        recode(birth_code, BIRTH_SEX_LABELS, "UNKNOWN").alias("patient_birth_sex"),
         up("ext_race").alias("patient_core_race"),
         up("ext_ethnicity").alias("patient_core_ethnicity"),
-        F.when(marital == F.lit("M"), F.lit("MARRIED"))
-        .when(marital == F.lit("S"), F.lit("SINGLE"))
-        .otherwise(up(marital))
-        .alias("patient_marital_status"),
+        up(recode(marital, MARITAL_LABELS, KEEP)).alias("patient_marital_status"),
         F.col("birth_date").alias("patient_birth_dt"),
         up(F.coalesce(F.col("multiple_birth"), F.lit("Unknown"))).alias("patient_multiple_birth_ind"),
         up("ext_birth_city").alias("patient_birth_city"),
         up("ext_birth_country").alias("patient_birth_country"),
         up("ext_birth_state").alias("patient_birth_state"),
         death.alias("patient_death_dt"),
-        F.when(death.isNull(), F.lit("UNKNOWN")).otherwise(F.lit("TRUE")).alias("patient_deceased_ind"),
+        presence_flag(death, "TRUE", "UNKNOWN").alias("patient_deceased_ind"),
         up("ext_mothers_maiden_name").alias("patient_mothers_maiden_name"),
         up("addr_line1").alias("patient_addr_line1"),
         up("addr_line2").alias("patient_addr_line2"),

@@ -78,6 +78,23 @@ def top_conditions_by_city(patients: DataFrame, conditions: DataFrame, n: int =
     return ranked.where(F.col("rank") <= F.lit(n))
 
 
+def cross_filter(
+    patients: DataFrame, conditions: DataFrame, patient_pred=None, condition_pred=None
+) -> tuple[DataFrame, DataFrame]:
+    """The two models related both ways: a filter on either narrows the
+    other.  Returns (patients having a matching condition row, condition
+    rows of matching patients); predicates are Columns, ``None`` for none.
+    Each direction is a semi join on the non-NULL patient id."""
+    p = patients if patient_pred is None else patients.where(patient_pred)
+    c = _keyed(conditions) if condition_pred is None else _keyed(conditions).where(condition_pred)
+    p_ids = p.where(F.col("patient_id").isNotNull()).select("patient_id")
+    c_ids = c.select("patient_id")
+    return (
+        p.join(c_ids, "patient_id", "left_semi").select(*patients.columns),
+        c.join(p_ids, "patient_id", "left_semi").select(*conditions.columns),
+    )
+
+
 def patients_with_condition(patients: DataFrame, conditions: DataFrame, description: str) -> DataFrame:
     """Patients having at least one condition row with ``description``
     (compared exactly; the model stores descriptions upper-cased)."""
@@ -99,8 +116,7 @@ def conditions_of_city_patients(patients: DataFrame, conditions: DataFrame, city
 
     A semi join: the filtered patient ids are one row per id, the only
     columns the join moves from that side."""
-    ids = patients.where(F.col("patient_city") == F.lit(city)).select("patient_id")
-    return _keyed(conditions).join(ids, "patient_id", "left_semi").select(*conditions.columns)
+    return cross_filter(patients, conditions, patient_pred=F.col("patient_city") == F.lit(city))[1]
 
 
 def preview_patients(patients: DataFrame, n: int = 5) -> DataFrame:

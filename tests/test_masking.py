@@ -104,3 +104,17 @@ def test_role_summary_counts_cells_once_per_role(patients, config):
     assert [(r.role, r.patient_rows, r.masked_cells) for r in rows] == [
         ("SYSADMIN", 2, 0), ("PUBLIC", 2, 6), (None, 2, 6),
     ]
+
+
+def test_policies_as_sql_functions(spark, patients, config):
+    names = masking.register_sql_functions(spark, masking.read_policies(config[0]))
+    assert "mp_encrypt_pii" in names
+    patients.createOrReplaceTempView("masking_test_patients")
+    rows = spark.sql(
+        "SELECT patient_id, mp_encrypt_pii(patient_mrn, 'sysadmin') AS clear, "
+        "mp_encrypt_pii(patient_mrn, 'PUBLIC') AS hidden, mp_encrypt_pii(patient_mrn, NULL) AS none "
+        "FROM masking_test_patients ORDER BY patient_id"
+    ).collect()
+    assert [(r.clear, r.hidden, r.none) for r in rows] == [
+        ("MRN1", "***MASKED***", "***MASKED***"), ("MRN2", "***MASKED***", "***MASKED***"),
+    ]
