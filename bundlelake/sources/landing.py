@@ -112,23 +112,29 @@ def stage_listing(landed: DataFrame) -> DataFrame:
     )
 
 
-def _gunzip(data: pd.Series) -> pd.Series:
-    """Decompress gzip bytes; NULL when they are not complete gzip data."""
+def _gunzip_udf():
+    """The gunzip UDF.  Its function is local to this factory, so it is
+    shipped to Python workers by value and they need not import this
+    package.  Declared non-deterministic only so that the optimizer never
+    copies the call into pushed-down filters: each file is decompressed
+    once."""
 
-    def one(b):
-        if b is None:
-            return None
-        try:
-            return gzip.decompress(bytes(b))
-        except (OSError, EOFError, zlib.error, ValueError):
-            return None
+    def gunzip_batch(data: pd.Series) -> pd.Series:
+        def one(b):
+            if b is None:
+                return None
+            try:
+                return gzip.decompress(bytes(b))
+            except (OSError, EOFError, zlib.error, ValueError):
+                return None
 
-    return data.map(one)
+        return data.map(one)
 
+    return F.pandas_udf(gunzip_batch, T.BinaryType()).asNondeterministic()
 
-# Declared non-deterministic only so that the optimizer never copies the
-# call into pushed-down filters: each file is decompressed once.
-gunzip = F.pandas_udf(_gunzip, T.BinaryType()).asNondeterministic()
+
+# Decompress gzip bytes; NULL when they are not complete gzip data.
+gunzip = _gunzip_udf()
 
 
 def decode(landed: DataFrame) -> DataFrame:
