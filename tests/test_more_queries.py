@@ -147,3 +147,19 @@ def test_preview_and_city_counts(spark, folder, raw):
         w[2] += pid in with_c
     got = {r.patient_city: [r.patients, r.deceased, r.with_conditions] for r in jobs.patient_counts_by_city(spark, folder).collect()}
     assert got == want
+
+
+def test_models_read_the_compacted_raw_table_alike(spark, folder, tmp_path):
+    from bundlelake.plans import conditions as cond
+    from bundlelake.plans import patients as pat
+    from bundlelake.sources import load
+
+    text_raw = spark.read.parquet(f"{folder}/bronze_bundles.parquet")
+    compact = load.compact_raw(text_raw, str(tmp_path / "compact"))
+    assert compact.schema["json_string"].dataType.typeName() == "variant"
+
+    def rows(df):
+        return Counter(tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in df.collect())
+
+    assert rows(pat.build_patients(compact)) == rows(pat.build_patients(text_raw))
+    assert rows(cond.build_conditions(compact)) == rows(cond.build_conditions(text_raw))
