@@ -129,12 +129,6 @@ def node(v: str, path: str | None = None) -> Column:
     return F.expr(node_sql(v, path))
 
 
-def json_kind(v: str, path: str | None = None) -> Column:
-    """Type name of a value: ``STRING``, ``BIGINT``, ``DECIMAL(p,s)``,
-    ``DOUBLE``, ``BOOLEAN``, ``VOID`` (JSON null), ``OBJECT<...>``, ``ARRAY<...>``."""
-    return F.expr(f"schema_of_variant({node_sql(v, path)})")
-
-
 def json_string(v: str, path: str | None = None) -> Column:
     """The value when it is a JSON string, else NULL (numbers do not count)."""
     return F.expr(string_sql(v, path))

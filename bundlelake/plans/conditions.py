@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bundlelake.functions.json import as_array, json_date, json_string, json_text, node, node_sql, present
-from bundlelake.operators.entries import CONDITION, PATIENT, entries, of_request_url, of_resource_type
+from bundlelake.operators.entries import CONDITION, PATIENT, entries, of_request_url
 
 CONDITION_COLUMNS = [
     ("condition_id", "string"),

@@ -123,13 +123,6 @@ def tag_patient_table(patients: DataFrame, mask_bindings: DataFrame, location: s
     return patients.sparkSession.read.parquet(location)
 
 
-def audit_tags(tagged: DataFrame) -> DataFrame:
-    """(column_name, policy_name) of every tagged column, from the schema."""
-    spark = tagged.sparkSession
-    rows = sorted(masking.tagged_bindings(tagged).items())
-    return spark.createDataFrame(rows, "column_name string, policy_name string")
-
-
 def role_summary(
     patients: DataFrame, mask_policies: DataFrame, mask_bindings: DataFrame, roles: list[str | None]
 ) -> DataFrame:

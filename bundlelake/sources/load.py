@@ -214,10 +214,6 @@ def duplicate_bundle_files(raw: DataFrame) -> DataFrame:
 # --- jobs that write -------------------------------------------------------
 
 
-def _stamp(df: DataFrame, column: str) -> DataFrame:
-    return df.withColumn(column, F.current_timestamp())
-
-
 def load_landed_bundles(
     landed: DataFrame, raw: DataFrame, raw_target: str, rejects_target: str
 ) -> DataFrame:
@@ -282,8 +278,3 @@ def compact_raw(raw: DataFrame, target: str) -> DataFrame:
     )
     out.write.mode("errorifexists").parquet(target)
     return raw.sparkSession.read.parquet(target)
-
-
-def variant_rows(df: DataFrame) -> DataFrame:
-    """(source_file, json_string VARIANT) of a raw table written as text."""
-    return df.select("source_file", F.try_parse_json("json_string").alias("json_string"))

@@ -101,9 +101,3 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     view in the session catalog); returns ``df``."""
     df.createOrReplaceTempView(name)
     return df
-
-
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return a reader of it."""
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)

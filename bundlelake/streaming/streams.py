@@ -23,7 +23,6 @@ checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bundlelake.plans import conditions as cond
 from bundlelake.plans import incremental as inc
@@ -90,7 +89,3 @@ def stream_sex_report(raw_stream: DataFrame, work: str, checkpoint: str, buckets
         inc.update_sex_report(spark, checkpointed(df), work, epoch, buckets)
 
     run_until_caught_up(raw_stream.writeStream.foreachBatch(batch), checkpoint)
-
-
-def as_variant_rows(df: DataFrame) -> DataFrame:
-    return df.select("source_file", F.try_parse_json("json_string").alias("json_string"))
