@@ -182,28 +182,43 @@ def distinct_patients_by_condition(patients: DataFrame, conditions: DataFrame) -
     )
 
 
-# HyperLogLog++ relative standard deviation.  The estimate must be within 5%
-# with 99% confidence per group, including small groups where one register
-# collision is already a 5% error: 0.5% gives 2^16 registers (48 KiB per
-# group), making a collision among 20 ids a 0.3% event.  Descriptions are a
-# bounded set, so the sketch memory does not grow with the data.
+# HyperLogLog++ relative standard deviation for ``method="hll"``.  The
+# estimate must be within 5% with 99% confidence per group, including small
+# groups where one register collision is already a 5% error: 0.5% gives 2^16
+# registers (48 KiB per group), making a collision among 20 ids a 0.3% event.
 APPROX_RSD = 0.005
 
 
 def approx_distinct_patients_by_condition(
-    patients: DataFrame, conditions: DataFrame, rsd: float = APPROX_RSD
+    patients: DataFrame, conditions: DataFrame, method: str = "hash", rsd: float = APPROX_RSD
 ) -> DataFrame:
     """Estimated distinct patients per condition description.
 
-    No distinct step: conditions are semi-joined to the patient ids and fed
-    to a HyperLogLog++ sketch per description.  Sketches merge map-side, so
-    the cost is one pass and a shuffle of fixed-size sketches."""
-    j = _keyed(conditions).select("patient_id", "condition_desc").join(
-        patients.select("patient_id"), "patient_id", "left_semi"
-    )
-    return j.groupBy("condition_desc").agg(
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("patients_est")
+    ``method="hash"`` (default) counts distinct 64-bit hashes of the patient
+    id in two levels: (description, hash) pairs are combined map-side and
+    shuffled as fixed-width keys, then counted per description.  Hash
+    collisions can only undercount, with an expected relative error near
+    n / 2^64 -- far inside 5% -- and no task holds a group's id set.
+
+    ``method="hll"`` feeds HyperLogLog++ sketches instead.  Every map task
+    then emits one sketch per description, so the shuffle grows with tasks x
+    descriptions x sketch size; it pays off only when descriptions are few
+    and (patient, description) pairs are very many."""
+    keyed = _keyed(conditions)
+    ids = patients.where(F.col("patient_id").isNotNull())
+    if method == "hll":
+        j = keyed.select("patient_id", "condition_desc").join(ids.select("patient_id"), "patient_id", "left_semi")
+        return j.groupBy("condition_desc").agg(
+            F.approx_count_distinct("patient_id", rsd).cast("double").alias("patients_est")
+        )
+    if method != "hash":
+        raise ValueError(f"unknown method {method!r}; use 'hash' or 'hll'")
+    pairs = keyed.select("condition_desc", F.xxhash64("patient_id").alias("h")).groupBy("condition_desc", "h").agg(
+        F.count(F.lit(1)).alias("_n")
     )
+    known = ids.select(F.xxhash64("patient_id").alias("h")).distinct()
+    j = pairs.join(known, "h", "left_semi")
+    return j.groupBy("condition_desc").agg(F.count(F.lit(1)).cast("double").alias("patients_est"))
 
 
 def patient_counts_by_city(patients: DataFrame, conditions: DataFrame) -> DataFrame:

@@ -181,3 +181,16 @@ def test_unparseable_dates(spark, folder, raw):
                     want[f][1] += 1
     got = {r.field: [r.present, r.unparseable] for r in jobs.unparseable_dates(spark, folder).collect()}
     assert got == want
+
+
+def test_hll_estimate_is_within_bounds(spark, folder, raw):
+    from bundlelake.plans import conditions as cond
+    from bundlelake.plans import patients as pat
+    from bundlelake.plans import reports as rep
+
+    base = spark.read.parquet(f"{folder}/bronze_bundles.parquet")
+    exact = {r.condition_desc: r.patients for r in jobs.distinct_patients_by_condition(spark, folder).collect()}
+    est = rep.approx_distinct_patients_by_condition(pat.build_patients(base), cond.build_conditions(base), method="hll")
+    got = {r.condition_desc: r.patients_est for r in est.collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
