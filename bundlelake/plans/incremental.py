@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from bundlelake.plans import conditions as cond
 from bundlelake.plans import patients as pat
-from bundlelake.sources.tables import checkpointed, restrict_to_keys
+from bundlelake.sources.tables import checkpointed, key_set, within
 
 # Buckets of an upserted table: the unit an update rewrites.  More buckets
 # mean smaller rewrites and more files.
@@ -185,14 +185,14 @@ def _stage_sex_report(spark: SparkSession, new_raw: DataFrame, work: str, stage:
     )
     delta_state = checkpointed(patient_delta_state(new_raw))
     touched = delta_counts.select("patient_id").unionByName(delta_state.select("patient_id"))
-    touched = touched.where(F.col("patient_id").isNotNull())
+    touched = key_set(touched.where(F.col("patient_id").isNotNull()), "patient_id")
 
     old_counts = read_or_empty(spark, counts_path, COUNT_SCHEMA)
     old_state = read_or_empty(spark, state_path, pat.STATE_SCHEMA)
     old_patients = read_or_empty(spark, patients_path, pat.PATIENT_SCHEMA).drop("bucket")
     old_terms = _contributions(
-        restrict_to_keys(old_counts.drop("bucket"), touched, "patient_id"),
-        restrict_to_keys(old_patients, touched, "patient_id"),
+        within(old_counts.drop("bucket"), touched, "patient_id"),
+        within(old_patients, touched, "patient_id"),
     )
 
     new_counts = old_counts.drop("bucket")
@@ -218,8 +218,8 @@ def _stage_sex_report(spark: SparkSession, new_raw: DataFrame, work: str, stage:
         new_patients = old_patients.where(~bucket_of(F.col("patient_id"), buckets).isin(ps)).unionByName(staged_patients)
 
     new_terms = _contributions(
-        restrict_to_keys(new_counts, touched, "patient_id"),
-        restrict_to_keys(new_patients, touched, "patient_id"),
+        within(new_counts, touched, "patient_id"),
+        within(new_patients, touched, "patient_id"),
     )
     report = inc_read(spark, report_path)
     if report is None:

@@ -64,6 +64,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def key_set(keys: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The distinct ``key`` values of ``keys``, materialised and counted once,
+    marked for broadcast when there are at most ``max_broadcast`` of them.
+    Restrict any number of tables by it with :func:`within`."""
+    ks = checkpointed(keys.select(key).distinct())
+    return F.broadcast(ks) if ks.count() <= max_broadcast else ks
+
+
+def within(big: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``big`` whose ``key`` is in a :func:`key_set` (a semi join)."""
+    return big.join(keys, key, "left_semi")
+
+
 def restrict_to_keys(big: DataFrame, keys: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Rows of ``big`` whose ``key`` is in ``keys`` (a semi join).
 
@@ -71,10 +84,7 @@ def restrict_to_keys(big: DataFrame, keys: DataFrame, key: str, max_broadcast: i
     incremental run over a few new files) it is broadcast, so ``big`` is
     filtered where it lies and its wide columns (file contents) are never
     shuffled; otherwise both sides are shuffled by key."""
-    ks = checkpointed(keys.select(key).distinct())
-    if ks.count() <= max_broadcast:
-        return big.join(F.broadcast(ks), key, "left_semi")
-    return big.join(ks, key, "left_semi")
+    return within(big, key_set(keys, key, max_broadcast), key)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -86,6 +86,6 @@ def stream_sex_report(raw_stream: DataFrame, work: str, checkpoint: str, buckets
     spark = raw_stream.sparkSession
 
     def batch(df: DataFrame, epoch: int) -> None:
-        inc.update_sex_report(spark, checkpointed(df), work, epoch, buckets)
+        inc.update_sex_report(spark, df, work, epoch, buckets)
 
     run_until_caught_up(raw_stream.writeStream.foreachBatch(batch), checkpoint)
