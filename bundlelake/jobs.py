@@ -154,6 +154,11 @@ def patient_bundle_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pat.patient_bundle_conflicts(_raw(spark, tables_dir))
 
 
+def patient_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient ids whose bundles name different Patient resource ids."""
+    return pat.patient_id_collisions(_raw(spark, tables_dir))
+
+
 def subject_link_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cond.subject_link_mismatch(_raw(spark, tables_dir))
 

@@ -402,3 +402,29 @@ def patient_bundle_conflicts(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("k") == "b").cast("bigint").alias("birth_dates"),
     )
     return per_id.where((F.col("genders") > 1) | (F.col("birth_dates") > 1))
+
+
+def patient_id_collisions(raw: DataFrame) -> DataFrame:
+    """Patient ids whose contributing entries carry Patient resources with
+    different resource ids: the first-entry key then merges what the
+    sending systems call different patients.  (patient_id, resource_ids,
+    files) for ids with more than one distinct ``resource.id`` string.
+
+    Two-level distinct counts, as in :func:`patient_bundle_conflicts`."""
+    pents = patient_entries(raw).where(F.col("patient_id").isNotNull())
+    vals = pents.select("patient_id", "source_file", json_string("resource", "$.id").alias("rid"))
+    kinds = vals.select(
+        "patient_id",
+        F.explode(
+            F.array(
+                F.struct(F.lit("f").alias("k"), F.col("source_file").alias("v")),
+                F.struct(F.lit("r").alias("k"), F.col("rid").alias("v")),
+            )
+        ).alias("kv"),
+    ).select("patient_id", "kv.k", "kv.v").where(F.col("v").isNotNull())
+    distinct_vals = kinds.groupBy("patient_id", "k", "v").agg(F.count(F.lit(1)).alias("n"))
+    per_id = distinct_vals.groupBy("patient_id").agg(
+        F.count_if(F.col("k") == "r").cast("bigint").alias("resource_ids"),
+        F.count_if(F.col("k") == "f").cast("bigint").alias("files"),
+    )
+    return per_id.where(F.col("resource_ids") > 1)

@@ -37,6 +37,9 @@ from bundlelake.sources.tables import spread
 
 LANDED_COLUMNS = ["file_path", "feed", "file_size", "modified_at", "content"]
 
+# Rows of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 # Outcomes of a load, per landed file.
 IGNORED = "ignored"
 ALREADY_LOADED = "already_loaded"
@@ -68,6 +71,26 @@ def read_landing_dir(spark: SparkSession, root: str, glob: str = "*") -> DataFra
         .option("pathGlobFilter", glob)
         .load(root)
     )
+    return landed_frame(df, root)
+
+
+def read_landing_stream(spark: SparkSession, root: str, glob: str = "*", max_files: int | None = None) -> DataFrame:
+    """The landing folder as a stream of newly arriving files, as a
+    landed-files frame (see :func:`read_landing_dir`)."""
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+    )
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return landed_frame(reader.load(root), root)
+
+
+def landed_frame(df: DataFrame, root: str) -> DataFrame:
+    """Spark's ``binaryFile`` rows as a landed-files frame, paths relative
+    to the parent of ``root``."""
     parent = _strip_scheme(root.rstrip("/")).rsplit("/", 1)[0] + "/"
     local = F.regexp_replace(F.col("path"), _SCHEME, "")
     rel = F.when(local.startswith(F.lit(parent)), F.substring(local, len(parent) + 1, 1 << 30)).otherwise(local)

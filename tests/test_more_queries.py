@@ -163,3 +163,21 @@ def test_models_read_the_compacted_raw_table_alike(spark, folder, tmp_path):
 
     assert rows(pat.build_patients(compact)) == rows(pat.build_patients(text_raw))
     assert rows(cond.build_conditions(compact)) == rows(cond.build_conditions(text_raw))
+
+
+def test_patient_id_collisions(spark, folder, raw):
+    per = {}
+    for sf, pos, pid, e in bf.entries(raw):
+        r = bf.get(e, "resource")
+        if pid is None or not bf.is_patient(e):
+            continue
+        if not all(bf.as_list(bf.get(r, k)) for k in ("identifier", "extension", "address")):
+            continue
+        p = per.setdefault(pid, [set(), set()])
+        rid = bf.string(bf.get(r, "id"))
+        if rid is not None:
+            p[0].add(rid)
+        p[1].add(sf)
+    want = {pid: (len(r), len(f)) for pid, (r, f) in per.items() if len(r) > 1}
+    got = {r.patient_id: (r.resource_ids, r.files) for r in jobs.patient_id_collisions(spark, folder).collect()}
+    assert got == want
