@@ -48,10 +48,14 @@ def entries(raw: DataFrame) -> DataFrame:
     ``entry`` (VARIANT).  Documents that are not objects, or whose ``entry``
     is absent, null or not an array, give no rows.  Repeated raw rows give
     repeated entries."""
-    docs = parse_raw(raw)
+    docs = parse_raw(raw).select(
+        "source_file", json_string("doc", "$.entry[0].fullUrl").alias("patient_id"), "doc"
+    )
+    # The key is read once per document, before the explode, so entry rows
+    # carry it instead of the whole document.
     return docs.select(
         "source_file",
-        json_string("doc", "$.entry[0].fullUrl").alias("patient_id"),
+        "patient_id",
         F.posexplode(as_array("doc", "$.entry")).alias("entry_pos", "entry"),
     )
 
