@@ -117,3 +117,40 @@ def json_path_text(raw: DataFrame, resource_type: str, path: str) -> DataFrame:
         F.col("entry_pos").cast("int").alias("entry_pos"),
         json_text("entry", vpath).alias("value"),
     )
+
+
+# DuckDB SQL stating what :func:`bundle_entries` returns over a table
+# ``bronze_bundles``; used to test the job.
+BUNDLE_ENTRIES_SQL = """
+WITH docs AS (
+  SELECT source_file, CAST(json_string AS JSON) AS doc FROM bronze_bundles
+), ent AS (
+  SELECT source_file, doc, unnest(range(CAST(json_array_length(doc, '$.entry') AS BIGINT))) AS i
+  FROM docs
+  WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.entry') = 'ARRAY'
+), fields AS (
+  SELECT source_file, i, doc, json_extract(doc, '$.entry[' || i || ']') AS e FROM ent
+)
+SELECT
+  source_file,
+  CAST(i AS INTEGER) AS entry_pos,
+  CASE WHEN json_type(doc, '$.entry[0].fullUrl') = 'VARCHAR'
+       THEN json_extract_string(doc, '$.entry[0].fullUrl') END AS patient_id,
+  CASE WHEN json_type(e, '$.fullUrl') = 'VARCHAR' THEN json_extract_string(e, '$.fullUrl') END AS full_url,
+  CASE WHEN json_type(e, '$.resource.resourceType') = 'VARCHAR'
+       THEN json_extract_string(e, '$.resource.resourceType') END AS resource_type,
+  CASE WHEN json_type(e, '$.request.url') = 'VARCHAR' THEN json_extract_string(e, '$.request.url') END AS request_url,
+  CAST(1 AS INTEGER) AS entry_cnt
+FROM fields
+"""
+
+# DuckDB SQL stating what :func:`resource_type_census` returns over a table
+# ``bronze_bundles``; used to test the job.
+RESOURCE_TYPE_CENSUS_SQL = (
+    "WITH e AS (" + BUNDLE_ENTRIES_SQL + ")\n"
+    "SELECT upper(resource_type) AS resource_type,\n"
+    "  CAST(count(*) AS BIGINT) AS entries,\n"
+    "  CAST(count(DISTINCT source_file) AS BIGINT) AS files,\n"
+    "  CAST(count(*) FILTER (WHERE upper(request_url) = 'CONDITION') AS BIGINT) AS condition_requests\n"
+    "FROM e GROUP BY upper(resource_type)"
+)
