@@ -130,3 +130,72 @@ def unparseable_dates(raw: DataFrame) -> DataFrame:
         ]
     )
     return counts.select(F.inline(rows))
+
+
+# DuckDB SQL stating what :func:`build_conditions` returns over a table
+# ``bronze_bundles``; used to test the job.  Text values follow the model's
+# rule for strings, integers and booleans.
+BUILD_CONDITIONS_SQL = """
+WITH docs AS (
+  SELECT CAST(json_string AS JSON) AS doc FROM bronze_bundles
+), entries AS (
+  SELECT doc, unnest(range(CAST(json_array_length(doc, '$.entry') AS BIGINT))) AS i
+  FROM docs
+  WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.entry') = 'ARRAY'
+), cond AS (
+  SELECT
+    CASE WHEN json_type(doc, '$.entry[0].fullUrl') = 'VARCHAR'
+         THEN json_extract_string(doc, '$.entry[0].fullUrl') END AS patient_id,
+    json_extract(doc, '$.entry[' || i || ']') AS e
+  FROM entries
+), coded AS (
+  SELECT patient_id, e, json_extract(e, '$.resource') AS r,
+         unnest(range(CAST(json_array_length(e, '$.resource.code.coding') AS BIGINT))) AS k
+  FROM cond
+  WHERE json_type(e, '$.request.url') = 'VARCHAR'
+    AND upper(json_extract_string(e, '$.request.url')) = 'CONDITION'
+    AND json_type(e, '$.resource.code.coding') = 'ARRAY'
+), vals AS (
+  SELECT
+    patient_id, e, r,
+    json_extract(e, '$.resource.code.coding[' || k || ']') AS c
+  FROM coded
+), texts AS (
+  SELECT
+    CASE WHEN json_type(e, '$.fullUrl') = 'VARCHAR' THEN json_extract_string(e, '$.fullUrl') END AS condition_id,
+    patient_id,
+    CASE WHEN json_type(c, '$.code') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'BOOLEAN')
+         THEN json_extract_string(c, '$.code') END AS cd,
+    CASE WHEN json_type(c, '$.display') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'BOOLEAN')
+         THEN json_extract_string(c, '$.display') END AS display,
+    CASE WHEN json_type(r, '$.code.text') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'BOOLEAN')
+         THEN json_extract_string(r, '$.code.text') END AS txt,
+    CASE WHEN json_type(r, '$.assertedDate') = 'VARCHAR' THEN json_extract_string(r, '$.assertedDate') END AS asserted,
+    CASE WHEN json_type(r, '$.onsetDateTime') = 'VARCHAR' THEN json_extract_string(r, '$.onsetDateTime') END AS onset,
+    CASE WHEN json_type(r, '$.abatementDateTime') = 'VARCHAR' THEN json_extract_string(r, '$.abatementDateTime') END AS abatement,
+    CASE WHEN json_type(r, '$.verificationStatus') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'BOOLEAN')
+         THEN json_extract_string(r, '$.verificationStatus') END AS verification,
+    CASE WHEN json_type(r, '$.clinicalStatus') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'BOOLEAN')
+         THEN json_extract_string(r, '$.clinicalStatus') END AS clinical
+  FROM vals
+)
+SELECT
+  condition_id,
+  patient_id,
+  cd AS condition_cd,
+  upper(display) AS condition_desc,
+  upper(txt) AS condition_txt,
+  CASE WHEN regexp_matches(asserted, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(substr(asserted, 1, 10) AS DATE)
+       WHEN regexp_matches(asserted, '^[0-9]{4}-[0-9]{2}$') THEN TRY_CAST(asserted || '-01' AS DATE)
+       WHEN regexp_matches(asserted, '^[0-9]{4}$') THEN TRY_CAST(asserted || '-01-01' AS DATE) END AS asserted_dttm,
+  CASE WHEN regexp_matches(onset, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(substr(onset, 1, 10) AS DATE)
+       WHEN regexp_matches(onset, '^[0-9]{4}-[0-9]{2}$') THEN TRY_CAST(onset || '-01' AS DATE)
+       WHEN regexp_matches(onset, '^[0-9]{4}$') THEN TRY_CAST(onset || '-01-01' AS DATE) END AS onset_dttm,
+  CASE WHEN regexp_matches(abatement, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(substr(abatement, 1, 10) AS DATE)
+       WHEN regexp_matches(abatement, '^[0-9]{4}-[0-9]{2}$') THEN TRY_CAST(abatement || '-01' AS DATE)
+       WHEN regexp_matches(abatement, '^[0-9]{4}$') THEN TRY_CAST(abatement || '-01-01' AS DATE) END AS abatement_dttm,
+  upper(verification) AS verification_status,
+  upper(clinical) AS clinical_status,
+  CAST(1 AS INTEGER) AS condition_cnt
+FROM texts
+"""

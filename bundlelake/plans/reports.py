@@ -248,3 +248,28 @@ def orphan_conditions(patients: DataFrame, conditions: DataFrame) -> DataFrame:
         .otherwise(F.lit("no_patient_row"))
         .alias("reason"),
     )
+
+
+# DuckDB SQL stating what :func:`condition_status_counts` and
+# :func:`condition_code_catalog` return over a view ``stg_condition`` of the
+# conditions model; used to test them.
+CONDITION_STATUS_COUNTS_SQL = """
+SELECT clinical_status, verification_status,
+       CAST(count(*) AS BIGINT) AS condition_rows,
+       CAST(count(DISTINCT condition_id) AS BIGINT) AS distinct_conditions
+FROM stg_condition
+GROUP BY clinical_status, verification_status
+"""
+
+CONDITION_CODE_CATALOG_SQL = """
+WITH per_desc AS (
+  SELECT condition_cd, condition_desc, count(*) AS n
+  FROM stg_condition GROUP BY condition_cd, condition_desc
+)
+SELECT condition_cd,
+       CAST(sum(n) AS BIGINT) AS condition_rows,
+       CAST(count(condition_desc) AS BIGINT) AS description_count,
+       arg_min(condition_desc, (-n, condition_desc)) FILTER (WHERE condition_desc IS NOT NULL) AS top_desc
+FROM per_desc
+GROUP BY condition_cd
+"""

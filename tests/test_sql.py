@@ -9,12 +9,19 @@ import pytest
 
 from bundlelake import jobs
 from bundlelake.operators.entries import BUNDLE_ENTRIES_SQL, RESOURCE_TYPE_CENSUS_SQL
+from bundlelake.plans.conditions import BUILD_CONDITIONS_SQL
+from bundlelake.plans.reports import CONDITION_CODE_CATALOG_SQL, CONDITION_STATUS_COUNTS_SQL
 from bundlelake.sources.endpoints import DEPLOYMENT_HOSTS_SQL
 
+OVER_CONDITIONS = f"WITH stg_condition AS ({BUILD_CONDITIONS_SQL})\n"
+
 CASES = [
     ("bundle_entries", BUNDLE_ENTRIES_SQL),
     ("resource_type_census", RESOURCE_TYPE_CENSUS_SQL),
     ("deployment_hosts", DEPLOYMENT_HOSTS_SQL),
+    ("build_conditions", BUILD_CONDITIONS_SQL),
+    ("condition_status_counts", OVER_CONDITIONS + CONDITION_STATUS_COUNTS_SQL),
+    ("condition_code_catalog", OVER_CONDITIONS + CONDITION_CODE_CATALOG_SQL),
 ]
 
 
