@@ -262,14 +262,13 @@ GROUP BY clinical_status, verification_status
 """
 
 CONDITION_CODE_CATALOG_SQL = """
-WITH per_desc AS (
-  SELECT condition_cd, condition_desc, count(*) AS n
-  FROM stg_condition GROUP BY condition_cd, condition_desc
-)
 SELECT condition_cd,
        CAST(sum(n) AS BIGINT) AS condition_rows,
        CAST(count(condition_desc) AS BIGINT) AS description_count,
        arg_min(condition_desc, (-n, condition_desc)) FILTER (WHERE condition_desc IS NOT NULL) AS top_desc
-FROM per_desc
+FROM (
+  SELECT condition_cd, condition_desc, count(*) AS n
+  FROM stg_condition GROUP BY condition_cd, condition_desc
+) AS per_desc
 GROUP BY condition_cd
 """
