@@ -272,3 +272,70 @@ FROM (
 ) AS per_desc
 GROUP BY condition_cd
 """
+
+
+# DuckDB SQL for the patient facts the reports group by, over a table
+# ``bronze_bundles``: per patient id, the sex and city of residence of the
+# chosen contributing entry (least source file, then entry position).
+PATIENT_SEX_CITY_SQL = """
+SELECT patient_id,
+       upper(arg_min_null(gender, (source_file, i))) AS patient_sex,
+       upper(arg_min_null(city, (source_file, i))) AS patient_city
+FROM (
+  SELECT source_file, i, patient_id,
+         CASE WHEN json_type(r, '$.gender') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'BOOLEAN')
+              THEN json_extract_string(r, '$.gender') END AS gender,
+         CASE WHEN json_type(r, '$.address') = 'ARRAY'
+               AND json_type(r, '$.address[0].city') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'BOOLEAN')
+              THEN json_extract_string(r, '$.address[0].city') END AS city,
+         r
+  FROM (
+    SELECT source_file, i,
+           CASE WHEN json_type(doc, '$.entry[0].fullUrl') = 'VARCHAR'
+                THEN json_extract_string(doc, '$.entry[0].fullUrl') END AS patient_id,
+           json_extract(doc, '$.entry[' || i || '].resource') AS r
+    FROM (
+      SELECT source_file, doc, unnest(range(CAST(json_array_length(doc, '$.entry') AS BIGINT))) AS i
+      FROM (SELECT source_file, CAST(json_string AS JSON) AS doc FROM bronze_bundles)
+      WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.entry') = 'ARRAY'
+    )
+  )
+  WHERE json_type(r, '$.resourceType') = 'VARCHAR' AND upper(json_extract_string(r, '$.resourceType')) = 'PATIENT'
+    AND ((json_type(r, '$.identifier') = 'ARRAY' AND json_array_length(r, '$.identifier') > 0)
+         OR (json_type(r, '$.identifier') = 'OBJECT' AND len(json_keys(r, '$.identifier')) > 0))
+    AND ((json_type(r, '$.extension') = 'ARRAY' AND json_array_length(r, '$.extension') > 0)
+         OR (json_type(r, '$.extension') = 'OBJECT' AND len(json_keys(r, '$.extension')) > 0))
+    AND ((json_type(r, '$.address') = 'ARRAY' AND json_array_length(r, '$.address') > 0)
+         OR (json_type(r, '$.address') = 'OBJECT' AND len(json_keys(r, '$.address')) > 0))
+)
+GROUP BY patient_id
+"""
+
+# DuckDB SQL for the flagship report over views ``stg_condition`` (the
+# conditions model) and ``patient_facts`` (:data:`PATIENT_SEX_CITY_SQL`).
+CONDITIONS_BY_SEX_SQL = """
+SELECT p.patient_sex, c.condition_desc, CAST(count(*) AS BIGINT) AS patient_count
+FROM stg_condition AS c JOIN patient_facts AS p ON c.patient_id = p.patient_id
+GROUP BY p.patient_sex, c.condition_desc
+ORDER BY patient_count DESC
+"""
+
+# DuckDB SQL for :func:`distinct_patients_by_condition` over the same views.
+DISTINCT_PATIENTS_BY_CONDITION_SQL = """
+SELECT c.condition_desc, CAST(count(DISTINCT c.patient_id) AS BIGINT) AS patients,
+       CAST(count(*) AS BIGINT) AS joined_rows
+FROM stg_condition AS c JOIN patient_facts AS p ON c.patient_id = p.patient_id
+GROUP BY c.condition_desc
+"""
+
+# DuckDB SQL for :func:`top_conditions_by_city` with n = 1 over the same views.
+TOP_CONDITION_BY_CITY_SQL = """
+SELECT patient_city, condition_desc, condition_count, rank
+FROM (
+  SELECT p.patient_city, c.condition_desc, CAST(sum(c.condition_cnt) AS BIGINT) AS condition_count,
+         CAST(rank() OVER (PARTITION BY p.patient_city ORDER BY sum(c.condition_cnt) DESC) AS BIGINT) AS rank
+  FROM stg_condition AS c JOIN patient_facts AS p ON c.patient_id = p.patient_id
+  GROUP BY p.patient_city, c.condition_desc
+)
+WHERE rank <= 1
+"""

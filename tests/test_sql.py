@@ -10,10 +10,18 @@ import pytest
 from bundlelake import jobs
 from bundlelake.operators.entries import BUNDLE_ENTRIES_SQL, RESOURCE_TYPE_CENSUS_SQL
 from bundlelake.plans.conditions import BUILD_CONDITIONS_SQL
-from bundlelake.plans.reports import CONDITION_CODE_CATALOG_SQL, CONDITION_STATUS_COUNTS_SQL
+from bundlelake.plans.reports import (
+    CONDITION_CODE_CATALOG_SQL,
+    CONDITION_STATUS_COUNTS_SQL,
+    CONDITIONS_BY_SEX_SQL,
+    DISTINCT_PATIENTS_BY_CONDITION_SQL,
+    PATIENT_SEX_CITY_SQL,
+    TOP_CONDITION_BY_CITY_SQL,
+)
 from bundlelake.sources.endpoints import DEPLOYMENT_HOSTS_SQL
 
 OVER_CONDITIONS = f"WITH stg_condition AS ({BUILD_CONDITIONS_SQL})\n"
+OVER_MODELS = f"WITH stg_condition AS ({BUILD_CONDITIONS_SQL}), patient_facts AS ({PATIENT_SEX_CITY_SQL})\n"
 
 CASES = [
     ("bundle_entries", BUNDLE_ENTRIES_SQL),
@@ -22,6 +30,9 @@ CASES = [
     ("build_conditions", BUILD_CONDITIONS_SQL),
     ("condition_status_counts", OVER_CONDITIONS + CONDITION_STATUS_COUNTS_SQL),
     ("condition_code_catalog", OVER_CONDITIONS + CONDITION_CODE_CATALOG_SQL),
+    ("conditions_by_sex", OVER_MODELS + CONDITIONS_BY_SEX_SQL),
+    ("distinct_patients_by_condition", OVER_MODELS + DISTINCT_PATIENTS_BY_CONDITION_SQL),
+    ("top_conditions_by_city", OVER_MODELS + TOP_CONDITION_BY_CITY_SQL),
 ]
 
 
