@@ -274,15 +274,30 @@ GROUP BY condition_cd
 """
 
 
-# DuckDB SQL for the patient facts the reports group by, over a table
-# ``bronze_bundles``: per patient id, the sex and city of residence of the
-# chosen contributing entry (least source file, then entry position).
-PATIENT_SEX_CITY_SQL = """
+# DuckDB SQL for the patient facts the reports use, over a table
+# ``bronze_bundles``: per patient id, the sex, city of residence, birth date
+# and deceased flag of the chosen contributing entry (least source file,
+# then entry position).
+PATIENT_FACTS_SQL = """
+SELECT patient_id, patient_sex, patient_city,
+       CASE WHEN regexp_matches(birth, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(substr(birth, 1, 10) AS DATE)
+            WHEN regexp_matches(birth, '^[0-9]{4}-[0-9]{2}$') THEN TRY_CAST(birth || '-01' AS DATE)
+            WHEN regexp_matches(birth, '^[0-9]{4}$') THEN TRY_CAST(birth || '-01-01' AS DATE) END AS patient_birth_dt,
+       CASE WHEN (CASE WHEN regexp_matches(death, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(substr(death, 1, 10) AS DATE)
+                       WHEN regexp_matches(death, '^[0-9]{4}-[0-9]{2}$') THEN TRY_CAST(death || '-01' AS DATE)
+                       WHEN regexp_matches(death, '^[0-9]{4}$') THEN TRY_CAST(death || '-01-01' AS DATE) END) IS NULL
+            THEN 'UNKNOWN' ELSE 'TRUE' END AS patient_deceased_ind
+FROM (
 SELECT patient_id,
        upper(arg_min_null(gender, (source_file, i))) AS patient_sex,
-       upper(arg_min_null(city, (source_file, i))) AS patient_city
+       upper(arg_min_null(city, (source_file, i))) AS patient_city,
+       arg_min_null(birth, (source_file, i)) AS birth,
+       arg_min_null(death, (source_file, i)) AS death
 FROM (
   SELECT source_file, i, patient_id,
+         CASE WHEN json_type(r, '$.birthDate') = 'VARCHAR' THEN json_extract_string(r, '$.birthDate') END AS birth,
+         CASE WHEN json_type(r, '$.deceasedDateTime') = 'VARCHAR'
+              THEN json_extract_string(r, '$.deceasedDateTime') END AS death,
          CASE WHEN json_type(r, '$.gender') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'BOOLEAN')
               THEN json_extract_string(r, '$.gender') END AS gender,
          CASE WHEN json_type(r, '$.address') = 'ARRAY'
@@ -309,10 +324,11 @@ FROM (
          OR (json_type(r, '$.address') = 'OBJECT' AND len(json_keys(r, '$.address')) > 0))
 )
 GROUP BY patient_id
+)
 """
 
 # DuckDB SQL for the flagship report over views ``stg_condition`` (the
-# conditions model) and ``patient_facts`` (:data:`PATIENT_SEX_CITY_SQL`).
+# conditions model) and ``patient_facts`` (:data:`PATIENT_FACTS_SQL`).
 CONDITIONS_BY_SEX_SQL = """
 SELECT p.patient_sex, c.condition_desc, CAST(count(*) AS BIGINT) AS patient_count
 FROM stg_condition AS c JOIN patient_facts AS p ON c.patient_id = p.patient_id
@@ -339,3 +355,42 @@ FROM (
 )
 WHERE rank <= 1
 """
+
+
+# DuckDB SQL for :func:`orphan_conditions` over the same views.
+ORPHAN_CONDITIONS_SQL = """
+SELECT c.condition_id, c.patient_id, c.condition_cd, c.condition_desc,
+       CASE WHEN c.patient_id IS NULL THEN 'no_patient_id' ELSE 'no_patient_row' END AS reason
+FROM stg_condition AS c
+WHERE c.patient_id IS NULL
+   OR c.patient_id NOT IN (SELECT patient_id FROM patient_facts WHERE patient_id IS NOT NULL)
+"""
+
+# DuckDB SQL for :func:`conditions_per_patient` over the same views.
+CONDITIONS_PER_PATIENT_SQL = """
+SELECT p.patient_id,
+       CAST(count(c.patient_id) AS BIGINT) AS condition_rows,
+       CAST(count(DISTINCT c.condition_cd) AS BIGINT) AS distinct_codes,
+       max(c.onset_dttm) AS last_onset
+FROM patient_facts AS p LEFT JOIN stg_condition AS c ON c.patient_id = p.patient_id
+WHERE p.patient_id IS NOT NULL
+GROUP BY p.patient_id
+"""
+
+# DuckDB SQL for :func:`patient_counts_by_city` over the same views.
+PATIENT_COUNTS_BY_CITY_SQL = """
+SELECT patient_city,
+       CAST(count(*) AS BIGINT) AS patients,
+       CAST(count(*) FILTER (WHERE patient_deceased_ind = 'TRUE') AS BIGINT) AS deceased,
+       CAST(count(*) FILTER (WHERE patient_id IN (SELECT patient_id FROM stg_condition WHERE patient_id IS NOT NULL))
+            AS BIGINT) AS with_conditions
+FROM patient_facts
+GROUP BY patient_city
+"""
+
+# DuckDB SQL for :func:`patient_conditions` over the same views.
+PATIENT_CONDITIONS_SQL = """
+SELECT p.patient_id, p.patient_sex, p.patient_city, p.patient_birth_dt,
+       c.condition_id, c.condition_cd, c.condition_desc, c.onset_dttm, c.clinical_status
+FROM stg_condition AS c JOIN patient_facts AS p ON c.patient_id = p.patient_id
+"""

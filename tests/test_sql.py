@@ -14,14 +14,18 @@ from bundlelake.plans.reports import (
     CONDITION_CODE_CATALOG_SQL,
     CONDITION_STATUS_COUNTS_SQL,
     CONDITIONS_BY_SEX_SQL,
+    CONDITIONS_PER_PATIENT_SQL,
     DISTINCT_PATIENTS_BY_CONDITION_SQL,
-    PATIENT_SEX_CITY_SQL,
+    ORPHAN_CONDITIONS_SQL,
+    PATIENT_CONDITIONS_SQL,
+    PATIENT_COUNTS_BY_CITY_SQL,
+    PATIENT_FACTS_SQL,
     TOP_CONDITION_BY_CITY_SQL,
 )
 from bundlelake.sources.endpoints import DEPLOYMENT_HOSTS_SQL
 
 OVER_CONDITIONS = f"WITH stg_condition AS ({BUILD_CONDITIONS_SQL})\n"
-OVER_MODELS = f"WITH stg_condition AS ({BUILD_CONDITIONS_SQL}), patient_facts AS ({PATIENT_SEX_CITY_SQL})\n"
+OVER_MODELS = f"WITH stg_condition AS ({BUILD_CONDITIONS_SQL}), patient_facts AS ({PATIENT_FACTS_SQL})\n"
 
 CASES = [
     ("bundle_entries", BUNDLE_ENTRIES_SQL),
@@ -33,6 +37,10 @@ CASES = [
     ("conditions_by_sex", OVER_MODELS + CONDITIONS_BY_SEX_SQL),
     ("distinct_patients_by_condition", OVER_MODELS + DISTINCT_PATIENTS_BY_CONDITION_SQL),
     ("top_conditions_by_city", OVER_MODELS + TOP_CONDITION_BY_CITY_SQL),
+    ("orphan_conditions", OVER_MODELS + ORPHAN_CONDITIONS_SQL),
+    ("conditions_per_patient", OVER_MODELS + CONDITIONS_PER_PATIENT_SQL),
+    ("patient_counts_by_city", OVER_MODELS + PATIENT_COUNTS_BY_CITY_SQL),
+    ("patient_conditions", OVER_MODELS + PATIENT_CONDITIONS_SQL),
 ]
 
 
