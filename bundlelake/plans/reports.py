@@ -394,3 +394,32 @@ SELECT p.patient_id, p.patient_sex, p.patient_city, p.patient_birth_dt,
        c.condition_id, c.condition_cd, c.condition_desc, c.onset_dttm, c.clinical_status
 FROM stg_condition AS c JOIN patient_facts AS p ON c.patient_id = p.patient_id
 """
+
+
+# DuckDB SQL for :func:`patients_with_condition` over the same views, with
+# the description the registered job uses by default: the most frequent
+# one in the conditions model (ties to the least).
+PATIENTS_WITH_TOP_CONDITION_SQL = """
+SELECT p.patient_id, p.patient_sex, p.patient_city, CAST(count(*) AS BIGINT) AS matching_rows
+FROM stg_condition AS c JOIN patient_facts AS p ON c.patient_id = p.patient_id
+WHERE c.condition_desc = (
+  SELECT condition_desc FROM stg_condition WHERE condition_desc IS NOT NULL
+  GROUP BY condition_desc ORDER BY count(*) DESC, condition_desc LIMIT 1
+)
+GROUP BY p.patient_id, p.patient_sex, p.patient_city
+"""
+
+# DuckDB SQL for :func:`conditions_of_city_patients` over the same views,
+# with the city the registered job uses by default: the one with most
+# patients (ties to the least).
+CONDITIONS_OF_TOP_CITY_SQL = """
+SELECT c.*
+FROM stg_condition AS c
+WHERE c.patient_id IN (
+  SELECT patient_id FROM patient_facts
+  WHERE patient_id IS NOT NULL AND patient_city = (
+    SELECT patient_city FROM patient_facts WHERE patient_city IS NOT NULL
+    GROUP BY patient_city ORDER BY count(*) DESC, patient_city LIMIT 1
+  )
+)
+"""

@@ -11,12 +11,14 @@ from bundlelake import jobs
 from bundlelake.operators.entries import BUNDLE_ENTRIES_SQL, RESOURCE_TYPE_CENSUS_SQL
 from bundlelake.plans.conditions import BUILD_CONDITIONS_SQL
 from bundlelake.plans.reports import (
-    CONDITION_CODE_CATALOG_SQL,
-    CONDITION_STATUS_COUNTS_SQL,
     CONDITIONS_BY_SEX_SQL,
+    CONDITIONS_OF_TOP_CITY_SQL,
     CONDITIONS_PER_PATIENT_SQL,
+    CONDITION_CODE_CATALOG_SQL,
+    CONDITION_STATUS_COUNTS_SQL,
     DISTINCT_PATIENTS_BY_CONDITION_SQL,
     ORPHAN_CONDITIONS_SQL,
+    PATIENTS_WITH_TOP_CONDITION_SQL,
     PATIENT_CONDITIONS_SQL,
     PATIENT_COUNTS_BY_CITY_SQL,
     PATIENT_FACTS_SQL,
@@ -41,6 +43,8 @@ CASES = [
     ("conditions_per_patient", OVER_MODELS + CONDITIONS_PER_PATIENT_SQL),
     ("patient_counts_by_city", OVER_MODELS + PATIENT_COUNTS_BY_CITY_SQL),
     ("patient_conditions", OVER_MODELS + PATIENT_CONDITIONS_SQL),
+    ("patients_with_condition", OVER_MODELS + PATIENTS_WITH_TOP_CONDITION_SQL),
+    ("conditions_of_city_patients", OVER_MODELS + CONDITIONS_OF_TOP_CITY_SQL),
 ]
 
 
