@@ -199,3 +199,41 @@ SELECT
   CAST(1 AS INTEGER) AS condition_cnt
 FROM texts
 """
+
+
+# DuckDB SQL stating what ``build_conditions(link="subject")`` returns: the
+# same rows with each condition's own subject reference as patient_id.
+CONDITIONS_BY_SUBJECT_SQL = BUILD_CONDITIONS_SQL.replace(
+    """  SELECT
+    CASE WHEN json_type(doc, '$.entry[0].fullUrl') = 'VARCHAR'
+         THEN json_extract_string(doc, '$.entry[0].fullUrl') END AS patient_id,""",
+    """  SELECT
+    CASE WHEN json_type(doc, '$.entry[' || i || '].resource.subject.reference') = 'VARCHAR'
+         THEN json_extract_string(doc, '$.entry[' || i || '].resource.subject.reference') END AS patient_id,""",
+)
+
+# DuckDB SQL stating what :func:`subject_link_mismatch` returns over a
+# table ``bronze_bundles``.
+SUBJECT_LINK_MISMATCH_SQL = """
+SELECT DISTINCT source_file, CAST(i AS INTEGER) AS entry_pos, condition_id, patient_id, subject_reference
+FROM (
+  SELECT source_file, i,
+    CASE WHEN json_type(doc, '$.entry[0].fullUrl') = 'VARCHAR'
+         THEN json_extract_string(doc, '$.entry[0].fullUrl') END AS patient_id,
+    CASE WHEN json_type(e, '$.fullUrl') = 'VARCHAR' THEN json_extract_string(e, '$.fullUrl') END AS condition_id,
+    CASE WHEN json_type(e, '$.resource.subject.reference') = 'VARCHAR'
+         THEN json_extract_string(e, '$.resource.subject.reference') END AS subject_reference,
+    e
+  FROM (
+    SELECT source_file, doc, i, json_extract(doc, '$.entry[' || i || ']') AS e
+    FROM (
+      SELECT source_file, doc, unnest(range(CAST(json_array_length(doc, '$.entry') AS BIGINT))) AS i
+      FROM (SELECT source_file, CAST(json_string AS JSON) AS doc FROM bronze_bundles)
+      WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.entry') = 'ARRAY'
+    )
+  )
+)
+WHERE json_type(e, '$.request.url') = 'VARCHAR'
+  AND upper(json_extract_string(e, '$.request.url')) = 'CONDITION'
+  AND subject_reference IS DISTINCT FROM patient_id
+"""
