@@ -40,10 +40,10 @@ from bundlelake.functions.scalar import KEEP, presence_flag, recode
 from bundlelake.operators.entries import PATIENT, entries, of_resource_type
 
 # Prefixes of the extension URLs the model reads (FHIR US Core, FHIR core and
-# the Synthea generator's life-year extensions).
+# the synthetic-health life-year extensions).
 US_CORE = "http://hl7.org/fhir/us/core/StructureDefinition/"
 FHIR_CORE = "http://hl7.org/fhir/StructureDefinition/"
-SYNTHEA = "http://synthetichealth.github.io/synthea/"
+LIFE_YEARS_BASE = "http://synthetichealth.github.io/synthea/"
 
 # identifier[].type.text values pivoted into columns.
 IDENTIFIER_TYPES = {
@@ -62,8 +62,8 @@ EXTENSION_VALUES = {
     "birth_state": (FHIR_CORE + "birthPlace", "$.valueAddress.state"),
     "birth_country": (FHIR_CORE + "birthPlace", "$.valueAddress.country"),
     "mothers_maiden_name": (FHIR_CORE + "patient-mothersMaidenName", "$.valueString"),
-    "disability_adjusted_life_years": (SYNTHEA + "disability-adjusted-life-years", "$.valueDecimal"),
-    "quality_adjusted_life_years": (SYNTHEA + "quality-adjusted-life-years", "$.valueDecimal"),
+    "disability_adjusted_life_years": (LIFE_YEARS_BASE + "disability-adjusted-life-years", "$.valueDecimal"),
+    "quality_adjusted_life_years": (LIFE_YEARS_BASE + "quality-adjusted-life-years", "$.valueDecimal"),
 }
 
 # Birth-sex codes (US Core birthsex valueCode) and their labels; any other

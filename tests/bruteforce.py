@@ -14,7 +14,7 @@ from decimal import Decimal
 
 US_CORE = "http://hl7.org/fhir/us/core/StructureDefinition/"
 FHIR_CORE = "http://hl7.org/fhir/StructureDefinition/"
-SYNTHEA = "http://synthetichealth.github.io/synthea/"
+LIFE_YEARS_BASE = "http://synthetichealth.github.io/synthea/"
 
 
 class DuplicateKey(ValueError):
@@ -191,8 +191,8 @@ EXTS = [
     (FHIR_CORE + "birthPlace", ("valueAddress", "state")),
     (FHIR_CORE + "birthPlace", ("valueAddress", "country")),
     (FHIR_CORE + "patient-mothersMaidenName", ("valueString",)),
-    (SYNTHEA + "disability-adjusted-life-years", ("valueDecimal",)),
-    (SYNTHEA + "quality-adjusted-life-years", ("valueDecimal",)),
+    (LIFE_YEARS_BASE + "disability-adjusted-life-years", ("valueDecimal",)),
+    (LIFE_YEARS_BASE + "quality-adjusted-life-years", ("valueDecimal",)),
 ]
 
 
