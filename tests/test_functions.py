@@ -10,6 +10,7 @@ from bundlelake.plans.reports import cross_filter
 
 
 def test_recode_is_null_safe_and_keeps_or_replaces(spark):
+    # Values made up for the test.
     df = spark.createDataFrame([("M",), ("S",), ("m",), (None,), ("Never Married",)], "v string")
     rows = df.select(
         recode(F.col("v"), {"M": "MARRIED", "S": "SINGLE"}, KEEP).alias("kept"),
@@ -26,6 +27,7 @@ def test_recode_is_null_safe_and_keeps_or_replaces(spark):
 
 
 def test_json_readers_on_odd_values(spark):
+    # Small documents made up for the test, with odd dates and number spellings.
     docs = [
         '{"d":"2010-03-01T23:30:00-05:00"}', '{"d":"2010-03"}', '{"d":"2010"}', '{"d":"2010-02-30"}',
         '{"d":20100301}', '{"d":null}', '{}', '{"d":"03/01/2010"}',

@@ -122,7 +122,7 @@ def test_duplicate_and_edited_files(spark, folder):
 
 
 def _frame(spark, files):
-    """A landed-files frame from (name, bytes) pairs."""
+    """A landed-files frame from (name, bytes) pairs made up by a test."""
     now = datetime(2026, 5, 1, tzinfo=timezone.utc)
     rows = [(f"landing/feed=t/dt=2026-05-01/{n}", "t", len(b), now, bytearray(b)) for n, b in files]
     return spark.createDataFrame(rows, "file_path string, feed string, file_size bigint, modified_at timestamp, content binary")
@@ -178,6 +178,7 @@ def test_hand_made_file_cases(spark):
 
 
 def test_load_twice_appends_nothing_new(spark, tmp_path):
+    # Files made up for the test, one of them deliberately broken.
     files = [("a.json", b'{"resourceType":"Bundle","entry":[]}'), ("b.json", b"{bad")]
     landed = _frame(spark, files)
     raw = spark.createDataFrame([], load.RAW_SCHEMA)
