@@ -21,6 +21,8 @@ whole in one task.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,6 +75,19 @@ BIRTH_SEX_LABELS = {"M": "MALE", "F": "FEMALE"}
 # texts are kept (upper-cased).
 MARITAL_LABELS = {"M": "MARRIED", "S": "SINGLE"}
 
+# DuckDB SQL stating what build_patients returns (its own file beside this
+# one); used to test the job.
+BUILD_PATIENTS_SQL = (Path(__file__).parent / "build_patients.sql").read_text()
+# The same with every Patient entry contributing (keep_incomplete=True).
+KEEP_INCOMPLETE_PATIENTS_SQL = BUILD_PATIENTS_SQL.replace(
+    "SELECT * FROM pents WHERE len(ids) > 0 AND len(exts) > 0 AND len(addrs) > 0", "SELECT * FROM pents"
+)
+# The preview (first five ids, NULL last) and the coordinates over it.
+PREVIEW_PATIENTS_SQL = f"SELECT * FROM ({BUILD_PATIENTS_SQL}) ORDER BY patient_id NULLS LAST LIMIT 5"
+PATIENT_COORDINATES_SQL = (
+    f"SELECT patient_id, patient_latitude, patient_longitude FROM ({BUILD_PATIENTS_SQL})"
+)
+
 # Output schema of the model, in order.
 PATIENT_COLUMNS = [
     ("patient_id", "string"),

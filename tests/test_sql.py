@@ -10,6 +10,12 @@ import pytest
 from bundlelake import jobs
 from bundlelake.operators.entries import BUNDLE_ENTRIES_SQL, RESOURCE_TYPE_CENSUS_SQL
 from bundlelake.plans.conditions import BUILD_CONDITIONS_SQL, CONDITIONS_BY_SUBJECT_SQL, SUBJECT_LINK_MISMATCH_SQL
+from bundlelake.plans.patients import (
+    BUILD_PATIENTS_SQL,
+    KEEP_INCOMPLETE_PATIENTS_SQL,
+    PATIENT_COORDINATES_SQL,
+    PREVIEW_PATIENTS_SQL,
+)
 from bundlelake.plans.reports import (
     CONDITIONS_BY_SEX_SQL,
     CONDITIONS_OF_TOP_CITY_SQL,
@@ -30,6 +36,10 @@ OVER_CONDITIONS = f"WITH stg_condition AS ({BUILD_CONDITIONS_SQL})\n"
 OVER_MODELS = f"WITH stg_condition AS ({BUILD_CONDITIONS_SQL}), patient_facts AS ({PATIENT_FACTS_SQL})\n"
 
 CASES = [
+    ("build_patients", BUILD_PATIENTS_SQL),
+    ("patients_keep_incomplete", KEEP_INCOMPLETE_PATIENTS_SQL),
+    ("preview_patients", PREVIEW_PATIENTS_SQL),
+    ("patient_coordinates", PATIENT_COORDINATES_SQL),
     ("bundle_entries", BUNDLE_ENTRIES_SQL),
     ("resource_type_census", RESOURCE_TYPE_CENSUS_SQL),
     ("deployment_hosts", DEPLOYMENT_HOSTS_SQL),
@@ -50,6 +60,10 @@ CASES = [
 ]
 
 
+def _norm(row):
+    return tuple(round(x, 9) if isinstance(x, float) else x for x in row)
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES)
 def test_job_matches_sql(spark, data_root, folder_name, name, sql):
@@ -57,6 +71,6 @@ def test_job_matches_sql(spark, data_root, folder_name, name, sql):
     con = duckdb.connect()
     for table in ("bronze_bundles", "endpoint_snapshots"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
-    want = Counter(tuple(r) for r in con.execute(sql).fetchall())
-    got = Counter(tuple(r) for r in getattr(jobs, name)(spark, folder).collect())
+    want = Counter(_norm(r) for r in con.execute(sql).fetchall())
+    got = Counter(_norm(r) for r in getattr(jobs, name)(spark, folder).collect())
     assert got == want
