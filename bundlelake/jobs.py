@@ -30,6 +30,8 @@ from bundlelake.streaming import streams
 DEFAULT_ROLES = ["SYSADMIN", "PUBLIC", "ACCOUNTADMIN"]
 # Role used by the role-dependent jobs when none is given.
 DEFAULT_ROLE = "PUBLIC"
+# Files a stream takes per micro-batch.
+STREAM_FILES_PER_BATCH = 1000
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,7 +357,7 @@ def stream_load_landed_bundles(spark: SparkSession, tables_dir: str) -> DataFram
     """Load the landing area as a file stream into the raw table; returns
     every row the stream appended."""
     work = run_dir(spark, "stream-load")
-    landed = streams.table_stream(spark, _table_glob(tables_dir, "landed_files"), max_files=1)
+    landed = streams.table_stream(spark, _table_glob(tables_dir, "landed_files"), max_files=STREAM_FILES_PER_BATCH)
     streams.stream_load(landed, _raw(spark, tables_dir), f"{work}/raw", f"{work}/rejects", f"{work}/checkpoint")
     return _variant_rows(inc.read_or_empty(spark, f"{work}/raw", load.RAW_SCHEMA))
 
@@ -363,7 +365,7 @@ def stream_load_landed_bundles(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_build_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain the conditions table from the raw table as a stream."""
     work = run_dir(spark, "stream-conditions")
-    raw = streams.table_stream(spark, _table_glob(tables_dir, "bronze_bundles"), max_files=1)
+    raw = streams.table_stream(spark, _table_glob(tables_dir, "bronze_bundles"), max_files=STREAM_FILES_PER_BATCH)
     streams.stream_conditions(raw, f"{work}/conditions", f"{work}/checkpoint")
     return spark.read.schema(cond.CONDITION_SCHEMA).parquet(f"{work}/conditions")
 
@@ -371,7 +373,7 @@ def stream_build_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_patients_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain the patients table from the raw table as a stream."""
     work = run_dir(spark, "stream-patients")
-    raw = streams.table_stream(spark, _table_glob(tables_dir, "bronze_bundles"), max_files=1)
+    raw = streams.table_stream(spark, _table_glob(tables_dir, "bronze_bundles"), max_files=STREAM_FILES_PER_BATCH)
     streams.stream_patients(raw, f"{work}/patient_state", f"{work}/patients", f"{work}/checkpoint")
     return inc.read_patients(spark, f"{work}/patients")
 
@@ -379,7 +381,7 @@ def stream_patients_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_conditions_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the flagship report current from the raw table as a stream."""
     work = run_dir(spark, "stream-report")
-    raw = streams.table_stream(spark, _table_glob(tables_dir, "bronze_bundles"), max_files=1)
+    raw = streams.table_stream(spark, _table_glob(tables_dir, "bronze_bundles"), max_files=STREAM_FILES_PER_BATCH)
     streams.stream_sex_report(raw, f"{work}/state", f"{work}/checkpoint")
     report = spark.read.parquet(f"{work}/state/report")
     return report.orderBy(F.desc("patient_count"), "patient_sex", "condition_desc")

@@ -50,7 +50,8 @@ def upsert_buckets(
 ) -> None:
     """Overwrite the buckets of ``path`` that ``merged`` covers with
     ``merged`` (which must hold every row of those buckets)."""
-    out = merged.withColumn("bucket", bucket_of(F.col(key), buckets))
+    # One task per bucket writes it, so each rewrite leaves one file per bucket.
+    out = merged.withColumn("bucket", bucket_of(F.col(key), buckets)).repartition(buckets, "bucket")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -35,7 +35,7 @@ from bundlelake.sources.landing import (
     decode,
     is_ignored,
 )
-from bundlelake.sources.tables import checkpointed, restrict_to_keys, spread
+from bundlelake.sources.tables import checkpointed, key_set, restrict_to_keys, spread, within
 
 RAW_SCHEMA = "source_file string, json_string string, loaded_at timestamp"
 RAW_SCHEMA_COLUMNS = ["source_file", "json_string", "loaded_at"]
@@ -52,7 +52,13 @@ def classify(landed: DataFrame, raw: DataFrame | None) -> DataFrame:
     NULL (a candidate that must be validated)."""
     meta = landed.select("file_path", "feed", "file_size", "modified_at")
     if raw is not None:
-        flags = loaded_paths(raw).withColumn("_loaded", F.lit(True))
+        # Only the raw paths that are also landed matter; with a small landed
+        # set (an incremental run, a stream batch) they are picked out by a
+        # broadcast semi join, so the raw table's paths are scanned but never
+        # shuffled.
+        landed_paths = key_set(landed.select("file_path"), "file_path")
+        raw_paths = raw.select(F.col("source_file").alias("file_path"))
+        flags = within(raw_paths, landed_paths, "file_path").distinct().withColumn("_loaded", F.lit(True))
         meta = meta.join(flags, "file_path", "left")
     else:
         meta = meta.withColumn("_loaded", F.lit(False))
