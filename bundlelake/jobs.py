@@ -137,22 +137,27 @@ def conditions_by_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def patient_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identifier pivot per patient id (record number, SSN, licence, passport) with the identifier count."""
     return pat.patient_identifiers(_raw(spark, tables_dir))
 
 
 def patient_extensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extension pivot per patient id: the raw least value of each extension."""
     return pat.patient_extensions(_raw(spark, tables_dir))
 
 
 def patient_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home latitude and longitude per patient id."""
     return pat.patient_coordinates(_raw(spark, tables_dir))
 
 
 def patient_sibling_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every identifier x extension x address combination of each Patient entry, by position."""
     return pat.patient_sibling_flatten(_raw(spark, tables_dir))
 
 
 def patient_bundle_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient ids whose bundles disagree on sex or birth date."""
     return pat.patient_bundle_conflicts(_raw(spark, tables_dir))
 
 
@@ -162,10 +167,12 @@ def patient_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subject_link_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Condition entries whose subject reference differs from the bundle's patient id."""
     return cond.subject_link_mismatch(_raw(spark, tables_dir))
 
 
 def unparseable_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date field: values present and values the date rule cannot read."""
     return cond.unparseable_dates(_raw(spark, tables_dir))
 
 
@@ -178,10 +185,12 @@ def conditions_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_conditions_by_city(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
+    """The n most common condition descriptions per city of residence, ties kept."""
     return rep.top_conditions_by_city(*_models(spark, tables_dir), n=n)
 
 
 def patient_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every condition row with its patient's demographics."""
     return rep.patient_conditions(*_models(spark, tables_dir))
 
 
@@ -211,34 +220,42 @@ def _most_common(df: DataFrame, column: str) -> str:
 
 
 def preview_patients(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The first n patient rows by id, NULL id last."""
     return rep.preview_patients(pat.build_patients(_raw(spark, tables_dir)), n)
 
 
 def conditions_per_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per patient: condition rows, distinct codes and latest onset."""
     return rep.conditions_per_patient(*_models(spark, tables_dir))
 
 
 def condition_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Condition rows and distinct condition ids per status pair."""
     return rep.condition_status_counts(cond.build_conditions(_raw(spark, tables_dir)))
 
 
 def condition_code_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code: rows, distinct descriptions and the most used description."""
     return rep.condition_code_catalog(cond.build_conditions(_raw(spark, tables_dir)))
 
 
 def distinct_patients_by_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct patients and joined rows per condition description."""
     return rep.distinct_patients_by_condition(*_models(spark, tables_dir))
 
 
 def approx_distinct_patients_by_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct patients per condition description."""
     return rep.approx_distinct_patients_by_condition(*_models(spark, tables_dir))
 
 
 def patient_counts_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients, deceased patients and patients with conditions per city."""
     return rep.patient_counts_by_city(*_models(spark, tables_dir))
 
 
 def orphan_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Condition rows that reach no patient row, with the reason."""
     return rep.orphan_conditions(*_models(spark, tables_dir))
 
 
@@ -250,11 +267,13 @@ def _mask_config(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 
 
 def read_patients_as_role(spark: SparkSession, tables_dir: str, role: str | None = DEFAULT_ROLE) -> DataFrame:
+    """The patients model as a role reads it (bound columns masked)."""
     policies, bindings = _mask_config(spark, tables_dir)
     return masking.read_as_role(pat.build_patients(_raw(spark, tables_dir)), policies, bindings, role)
 
 
 def mask_audit(spark: SparkSession, tables_dir: str, role: str | None = DEFAULT_ROLE) -> DataFrame:
+    """Per bound column: masked and exposed rows as a role reads the patients model."""
     policies, bindings = _mask_config(spark, tables_dir)
     return masking.mask_audit(pat.build_patients(_raw(spark, tables_dir)), policies, bindings, role)
 
@@ -263,11 +282,13 @@ def mask_column_with_policy(
     spark: SparkSession, tables_dir: str, policy: str = "MP_ENCRYPT_PII", column: str = "patient_mrn",
     role: str | None = DEFAULT_ROLE,
 ) -> DataFrame:
+    """One patients column under one named policy, for a role."""
     policies = read_table(spark, tables_dir, "mask_policies")
     return masking.mask_column(pat.build_patients(_raw(spark, tables_dir)), policies, policy, column, role)
 
 
 def conditions_by_birth_sex_as_role(spark: SparkSession, tables_dir: str, role: str | None = DEFAULT_ROLE) -> DataFrame:
+    """Joined condition rows per birth sex and description as a role sees them."""
     policies, bindings = _mask_config(spark, tables_dir)
     raw = _raw(spark, tables_dir)
     seen = masking.read_as_role(pat.build_patients(raw), policies, bindings, role)
@@ -278,6 +299,7 @@ def conditions_by_birth_sex_as_role(spark: SparkSession, tables_dir: str, role:
 def deployment_hosts(
     spark: SparkSession, tables_dir: str, kind: str = "DEPLOYMENT_REGIONLESS", suffix: str = ".warehouse.example.test"
 ) -> DataFrame:
+    """Account part of the hosts of one endpoint type in captured endpoint lists."""
     return endpoints.deployment_hosts(read_table(spark, tables_dir, "endpoint_snapshots"), kind, suffix)
 
 
