@@ -100,8 +100,13 @@ def initialise_patients(raw: DataFrame, state_path: str, patients_path: str, buc
 
 
 def read_patients(spark: SparkSession, patients_path: str) -> DataFrame:
-    """The published patients table, in model column order."""
-    return spark.read.parquet(patients_path).select(*[c for c, _ in pat.PATIENT_COLUMNS])
+    """The published patients table, in model column order (empty when no
+    patient has been written yet)."""
+    columns = [c for c, _ in pat.PATIENT_COLUMNS]
+    try:
+        return spark.read.schema(pat.PATIENT_SCHEMA + ", bucket int").parquet(patients_path).select(*columns)
+    except AnalysisException:
+        return spark.createDataFrame([], pat.PATIENT_SCHEMA)
 
 
 def append_conditions(new_raw: DataFrame, conditions_path: str) -> DataFrame:
