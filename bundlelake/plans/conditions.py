@@ -237,3 +237,46 @@ WHERE json_type(e, '$.request.url') = 'VARCHAR'
   AND upper(json_extract_string(e, '$.request.url')) = 'CONDITION'
   AND subject_reference IS DISTINCT FROM patient_id
 """
+
+
+# DuckDB SQL stating what :func:`unparseable_dates` returns over a table
+# ``bronze_bundles``.
+UNPARSEABLE_DATES_SQL = """
+WITH ents AS (
+  SELECT
+    json_extract(doc, '$.entry[' || i || ']') AS e
+  FROM (
+    SELECT doc, unnest(range(CAST(json_array_length(doc, '$.entry') AS BIGINT))) AS i
+    FROM (SELECT CAST(json_string AS JSON) AS doc FROM bronze_bundles)
+    WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.entry') = 'ARRAY'
+  )
+), kinds AS (
+  SELECT e,
+    coalesce(json_type(e, '$.resource.resourceType') = 'VARCHAR'
+             AND upper(json_extract_string(e, '$.resource.resourceType')) = 'PATIENT', false) AS is_patient,
+    coalesce(json_type(e, '$.request.url') = 'VARCHAR'
+             AND upper(json_extract_string(e, '$.request.url')) = 'CONDITION', false) AS is_condition
+  FROM ents
+), fields AS (
+  SELECT f.field, f.ord, json_extract(k.e, '$.resource.' || f.field) AS v
+  FROM kinds AS k, (VALUES ('birthDate', 1, true), ('deceasedDateTime', 2, true), ('assertedDate', 3, false),
+                           ('onsetDateTime', 4, false), ('abatementDateTime', 5, false)) AS f(field, ord, patient_field)
+  WHERE (f.patient_field AND k.is_patient) OR (NOT f.patient_field AND k.is_condition)
+), present AS (
+  SELECT field, ord,
+    CASE WHEN json_type(v) = 'VARCHAR' THEN json_extract_string(v, '$') END AS s
+  FROM fields
+  WHERE v IS NOT NULL AND json_type(v) <> 'NULL'
+)
+SELECT f.field,
+  CAST(count(p.field) AS BIGINT) AS present,
+  CAST(count(p.field) FILTER (WHERE (
+    CASE WHEN regexp_matches(p.s, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(substr(p.s, 1, 10) AS DATE)
+         WHEN regexp_matches(p.s, '^[0-9]{4}-[0-9]{2}$') THEN TRY_CAST(p.s || '-01' AS DATE)
+         WHEN regexp_matches(p.s, '^[0-9]{4}$') THEN TRY_CAST(p.s || '-01-01' AS DATE) END) IS NULL) AS BIGINT) AS unparseable
+FROM (VALUES ('birthDate', 1), ('deceasedDateTime', 2), ('assertedDate', 3), ('onsetDateTime', 4),
+             ('abatementDateTime', 5)) AS f(field, ord)
+LEFT JOIN present AS p ON p.field = f.field
+GROUP BY f.field, f.ord
+ORDER BY f.ord
+"""

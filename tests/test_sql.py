@@ -9,7 +9,12 @@ import pytest
 
 from bundlelake import jobs
 from bundlelake.operators.entries import BUNDLE_ENTRIES_SQL, RESOURCE_TYPE_CENSUS_SQL
-from bundlelake.plans.conditions import BUILD_CONDITIONS_SQL, CONDITIONS_BY_SUBJECT_SQL, SUBJECT_LINK_MISMATCH_SQL
+from bundlelake.plans.conditions import (
+    BUILD_CONDITIONS_SQL,
+    CONDITIONS_BY_SUBJECT_SQL,
+    SUBJECT_LINK_MISMATCH_SQL,
+    UNPARSEABLE_DATES_SQL,
+)
 from bundlelake.plans.patients import (
     BUILD_PATIENTS_SQL,
     KEEP_INCOMPLETE_PATIENTS_SQL,
@@ -46,6 +51,7 @@ CASES = [
     ("build_conditions", BUILD_CONDITIONS_SQL),
     ("conditions_by_subject", CONDITIONS_BY_SUBJECT_SQL),
     ("subject_link_mismatch", SUBJECT_LINK_MISMATCH_SQL),
+    ("unparseable_dates", UNPARSEABLE_DATES_SQL),
     ("condition_status_counts", OVER_CONDITIONS + CONDITION_STATUS_COUNTS_SQL),
     ("condition_code_catalog", OVER_CONDITIONS + CONDITION_CODE_CATALOG_SQL),
     ("conditions_by_sex", OVER_MODELS + CONDITIONS_BY_SEX_SQL),
