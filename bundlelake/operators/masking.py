@@ -255,3 +255,35 @@ def role_view_name(prefix: str, role: str | None) -> str:
     """A catalog-safe view name for a role."""
     tail = "".join(ch if ch.isalnum() else "_" for ch in (role if role is not None else "null_role")).lower()
     return f"{prefix}_{tail}"
+
+
+# DuckDB SQL for the masking jobs with their default parameters (role
+# PUBLIC; policy MP_ENCRYPT_PII on patient_mrn), over views ``stg_patients``
+# (the patients model), ``stg_condition`` (the conditions model),
+# ``mask_policies`` and ``mask_bindings``; used to test the jobs.
+MASK_MRN_FOR_PUBLIC_SQL = """
+SELECT patient_id,
+  CASE WHEN list_contains((SELECT clear_roles FROM mask_policies WHERE policy_name = 'MP_ENCRYPT_PII'), upper('PUBLIC'))
+       THEN patient_mrn
+       ELSE (SELECT token FROM mask_policies WHERE policy_name = 'MP_ENCRYPT_PII') END AS masked_value
+FROM stg_patients
+"""
+
+CONDITIONS_BY_BIRTH_SEX_FOR_PUBLIC_SQL = """
+SELECT
+  CASE WHEN NOT EXISTS (SELECT 1 FROM mask_bindings
+                        WHERE model_name = 'stg_patients' AND upper(column_name) = 'PATIENT_BIRTH_SEX')
+            OR list_contains((SELECT any_value(clear_roles) FROM mask_policies WHERE policy_name IN (
+                  SELECT policy_name FROM mask_bindings
+                  WHERE model_name = 'stg_patients' AND upper(column_name) = 'PATIENT_BIRTH_SEX')), upper('PUBLIC'))
+       THEN p.patient_birth_sex
+       ELSE (SELECT any_value(token) FROM mask_policies WHERE policy_name IN (
+                  SELECT policy_name FROM mask_bindings
+                  WHERE model_name = 'stg_patients' AND upper(column_name) = 'PATIENT_BIRTH_SEX')) END
+    AS patient_birth_sex,
+  c.condition_desc,
+  CAST(count(*) AS BIGINT) AS patient_count
+FROM stg_condition AS c JOIN stg_patients AS p ON c.patient_id = p.patient_id
+GROUP BY 1, 2
+ORDER BY patient_count DESC
+"""

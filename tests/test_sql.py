@@ -9,6 +9,7 @@ import pytest
 
 from bundlelake import jobs
 from bundlelake.operators.entries import BUNDLE_ENTRIES_SQL, RESOURCE_TYPE_CENSUS_SQL
+from bundlelake.operators.masking import CONDITIONS_BY_BIRTH_SEX_FOR_PUBLIC_SQL, MASK_MRN_FOR_PUBLIC_SQL
 from bundlelake.plans.conditions import (
     BUILD_CONDITIONS_SQL,
     CONDITIONS_BY_SUBJECT_SQL,
@@ -38,9 +39,12 @@ from bundlelake.plans.reports import (
 from bundlelake.sources.endpoints import DEPLOYMENT_HOSTS_SQL
 
 OVER_CONDITIONS = f"WITH stg_condition AS ({BUILD_CONDITIONS_SQL})\n"
+OVER_BOTH = f"WITH stg_patients AS ({BUILD_PATIENTS_SQL}), stg_condition AS ({BUILD_CONDITIONS_SQL})\n"
 OVER_MODELS = f"WITH stg_condition AS ({BUILD_CONDITIONS_SQL}), patient_facts AS ({PATIENT_FACTS_SQL})\n"
 
 CASES = [
+    ("mask_column_with_policy", OVER_BOTH + MASK_MRN_FOR_PUBLIC_SQL),
+    ("conditions_by_birth_sex_as_role", OVER_BOTH + CONDITIONS_BY_BIRTH_SEX_FOR_PUBLIC_SQL),
     ("build_patients", BUILD_PATIENTS_SQL),
     ("patients_keep_incomplete", KEEP_INCOMPLETE_PATIENTS_SQL),
     ("preview_patients", PREVIEW_PATIENTS_SQL),
@@ -75,7 +79,7 @@ def _norm(row):
 def test_job_matches_sql(spark, data_root, folder_name, name, sql):
     folder = f"{data_root}/{folder_name}"
     con = duckdb.connect()
-    for table in ("bronze_bundles", "endpoint_snapshots"):
+    for table in ("bronze_bundles", "endpoint_snapshots", "mask_policies", "mask_bindings"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
     want = Counter(_norm(r) for r in con.execute(sql).fetchall())
     got = Counter(_norm(r) for r in getattr(jobs, name)(spark, folder).collect())
