@@ -244,7 +244,7 @@ SELECT
        THEN TRY_CAST(regexp_extract(file_path, '(^|/)dt=([^/]*)/', 2) AS DATE) END AS landing_date,
   ends_with(regexp_extract(file_path, '[^/]*$'), '.gz') AS compressed,
   file_size,
-  modified_at
+  timezone('UTC', modified_at) AS modified_at
 FROM landed_files
 WHERE NOT starts_with(regexp_extract(file_path, '[^/]*$'), '_')
 """

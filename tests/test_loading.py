@@ -199,8 +199,8 @@ def test_stage_listing_matches_its_sql(spark, folder):
 
     con = duckdb.connect()
     con.execute(f"CREATE VIEW landed_files AS SELECT * FROM '{folder}/landed_files.parquet'")
-    want = Counter((r[0], r[1], r[2], r[3], r[4], r[5]) for r in con.execute(landing.STAGE_LISTING_SQL).fetchall())
-    got = Counter(tuple(r)[:6] for r in jobs.stage_listing(spark, folder).collect())
+    want = Counter(tuple(r) for r in con.execute(landing.STAGE_LISTING_SQL).fetchall())
+    got = Counter(tuple(r) for r in jobs.stage_listing(spark, folder).collect())
     assert got == want
 
 
