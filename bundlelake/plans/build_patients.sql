@@ -36,7 +36,7 @@ WITH ents AS (
 ), texts AS (
   SELECT patient_id, source_file, i, r, a, idv, exv FROM vals
 ), per_entry AS (
-  SELECT patient_id, source_file, i,
+  SELECT patient_id, source_file, i, len(idv) AS n_ids,
     list_min(list_transform(list_filter(idv, lambda x: x.t = 'Medical Record Number'), lambda x:
       CASE WHEN json_type(x.v) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'BOOLEAN') THEN json_extract_string(x.v, '$')
            WHEN json_type(x.v) = 'DOUBLE' THEN regexp_replace(json_extract_string(x.v, '$'), '(\.[0-9]*[1-9])0+$|\.0+$', '\1') END)) AS id_mrn,

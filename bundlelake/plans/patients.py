@@ -82,6 +82,21 @@ BUILD_PATIENTS_SQL = (Path(__file__).parent / "build_patients.sql").read_text()
 KEEP_INCOMPLETE_PATIENTS_SQL = BUILD_PATIENTS_SQL.replace(
     "SELECT * FROM pents WHERE len(ids) > 0 AND len(exts) > 0 AND len(addrs) > 0", "SELECT * FROM pents"
 )
+# The identifier and extension pivots, from the same per-entry values.
+_PER_ENTRY_SQL = BUILD_PATIENTS_SQL[: BUILD_PATIENTS_SQL.index("), merged AS (")] + ")\n"
+PATIENT_IDENTIFIERS_SQL = _PER_ENTRY_SQL + """
+SELECT patient_id, min(id_mrn) AS patient_mrn, min(id_ssn) AS patient_ssn,
+       min(id_dl) AS patient_drivers_license_num, min(id_passport) AS patient_passport_num,
+       CAST(sum(n_ids) AS BIGINT) AS identifier_count
+FROM per_entry GROUP BY patient_id
+"""
+PATIENT_EXTENSIONS_SQL = _PER_ENTRY_SQL + """
+SELECT patient_id, min(race) AS race, min(ethnicity) AS ethnicity, min(birth_sex_code) AS birth_sex_code,
+       min(birth_city) AS birth_city, min(birth_state) AS birth_state, min(birth_country) AS birth_country,
+       min(maiden) AS mothers_maiden_name, min(daly) AS disability_adjusted_life_years,
+       min(qaly) AS quality_adjusted_life_years
+FROM per_entry GROUP BY patient_id
+"""
 # The preview (first five ids, NULL last) and the coordinates over it.
 PREVIEW_PATIENTS_SQL = f"SELECT * FROM ({BUILD_PATIENTS_SQL}) ORDER BY patient_id NULLS LAST LIMIT 5"
 PATIENT_COORDINATES_SQL = (

@@ -20,6 +20,8 @@ from bundlelake.plans.patients import (
     BUILD_PATIENTS_SQL,
     KEEP_INCOMPLETE_PATIENTS_SQL,
     PATIENT_COORDINATES_SQL,
+    PATIENT_EXTENSIONS_SQL,
+    PATIENT_IDENTIFIERS_SQL,
     PREVIEW_PATIENTS_SQL,
 )
 from bundlelake.plans.reports import (
@@ -49,6 +51,8 @@ CASES = [
     ("patients_keep_incomplete", KEEP_INCOMPLETE_PATIENTS_SQL),
     ("preview_patients", PREVIEW_PATIENTS_SQL),
     ("patient_coordinates", PATIENT_COORDINATES_SQL),
+    ("patient_identifiers", PATIENT_IDENTIFIERS_SQL),
+    ("patient_extensions", PATIENT_EXTENSIONS_SQL),
     ("bundle_entries", BUNDLE_ENTRIES_SQL),
     ("resource_type_census", RESOURCE_TYPE_CENSUS_SQL),
     ("deployment_hosts", DEPLOYMENT_HOSTS_SQL),
