@@ -287,3 +287,30 @@ FROM stg_condition AS c JOIN stg_patients AS p ON c.patient_id = p.patient_id
 GROUP BY 1, 2
 ORDER BY patient_count DESC
 """
+
+
+
+def _public_read_sql() -> str:
+    from bundlelake.plans.patients import PATIENT_COLUMNS
+
+    def column(name: str, kind: str) -> str:
+        if kind != "string":
+            return name
+        bound = (
+            "SELECT policy_name FROM mask_bindings "
+            f"WHERE model_name = 'stg_patients' AND upper(column_name) = '{name.upper()}'"
+        )
+        return (
+            f"CASE WHEN EXISTS ({bound}) AND NOT coalesce(list_contains("
+            f"(SELECT any_value(clear_roles) FROM mask_policies WHERE policy_name IN ({bound})), upper('PUBLIC')), false) "
+            f"THEN (SELECT any_value(token) FROM mask_policies WHERE policy_name IN ({bound})) ELSE {name} END AS {name}"
+        )
+
+    return "SELECT " + ",\n  ".join(column(n, k) for n, k in PATIENT_COLUMNS) + "\nFROM stg_patients"
+
+
+# DuckDB SQL for read_patients_as_role with the default role PUBLIC, over
+# views ``stg_patients``, ``mask_policies`` and ``mask_bindings``: every
+# string column bound to a policy that does not clear the role shows the
+# policy's token.
+READ_PATIENTS_AS_PUBLIC_SQL = _public_read_sql()

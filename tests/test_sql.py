@@ -9,7 +9,11 @@ import pytest
 
 from bundlelake import jobs
 from bundlelake.operators.entries import BUNDLE_ENTRIES_SQL, RESOURCE_TYPE_CENSUS_SQL
-from bundlelake.operators.masking import CONDITIONS_BY_BIRTH_SEX_FOR_PUBLIC_SQL, MASK_MRN_FOR_PUBLIC_SQL
+from bundlelake.operators.masking import (
+    CONDITIONS_BY_BIRTH_SEX_FOR_PUBLIC_SQL,
+    MASK_MRN_FOR_PUBLIC_SQL,
+    READ_PATIENTS_AS_PUBLIC_SQL,
+)
 from bundlelake.plans.conditions import (
     BUILD_CONDITIONS_SQL,
     CONDITIONS_BY_SUBJECT_SQL,
@@ -46,6 +50,7 @@ OVER_MODELS = f"WITH stg_condition AS ({BUILD_CONDITIONS_SQL}), patient_facts AS
 
 CASES = [
     ("mask_column_with_policy", OVER_BOTH + MASK_MRN_FOR_PUBLIC_SQL),
+    ("read_patients_as_role", OVER_BOTH + READ_PATIENTS_AS_PUBLIC_SQL),
     ("conditions_by_birth_sex_as_role", OVER_BOTH + CONDITIONS_BY_BIRTH_SEX_FOR_PUBLIC_SQL),
     ("build_patients", BUILD_PATIENTS_SQL),
     ("patients_keep_incomplete", KEEP_INCOMPLETE_PATIENTS_SQL),
