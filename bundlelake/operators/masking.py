@@ -314,3 +314,25 @@ def _public_read_sql() -> str:
 # string column bound to a policy that does not clear the role shows the
 # policy's token.
 READ_PATIENTS_AS_PUBLIC_SQL = _public_read_sql()
+
+
+
+def _public_audit_sql() -> str:
+    from bundlelake.plans.patients import PATIENT_COLUMNS
+
+    strings = ", ".join(n for n, k in PATIENT_COLUMNS if k == "string")
+    return f"""
+SELECT b.column_name, b.policy_name,
+  CAST(count(u.v) FILTER (WHERE u.v = p.token) AS BIGINT) AS masked_rows,
+  CAST(count(*) FILTER (WHERE u.v IS DISTINCT FROM p.token) AS BIGINT) AS exposed_rows
+FROM (SELECT DISTINCT lower(column_name) AS column_name, policy_name FROM mask_bindings
+      WHERE model_name = 'stg_patients') AS b
+JOIN mask_policies AS p ON p.policy_name = b.policy_name
+JOIN (SELECT col, v FROM ({READ_PATIENTS_AS_PUBLIC_SQL}) AS masked
+      UNPIVOT INCLUDE NULLS (v FOR col IN ({strings}))) AS u ON u.col = b.column_name
+GROUP BY b.column_name, b.policy_name
+"""
+
+
+# DuckDB SQL for mask_audit with the default role PUBLIC over the same views.
+MASK_AUDIT_FOR_PUBLIC_SQL = _public_audit_sql()

@@ -11,6 +11,7 @@ from bundlelake import jobs
 from bundlelake.operators.entries import BUNDLE_ENTRIES_SQL, RESOURCE_TYPE_CENSUS_SQL
 from bundlelake.operators.masking import (
     CONDITIONS_BY_BIRTH_SEX_FOR_PUBLIC_SQL,
+    MASK_AUDIT_FOR_PUBLIC_SQL,
     MASK_MRN_FOR_PUBLIC_SQL,
     READ_PATIENTS_AS_PUBLIC_SQL,
 )
@@ -51,6 +52,7 @@ OVER_MODELS = f"WITH stg_condition AS ({BUILD_CONDITIONS_SQL}), patient_facts AS
 CASES = [
     ("mask_column_with_policy", OVER_BOTH + MASK_MRN_FOR_PUBLIC_SQL),
     ("read_patients_as_role", OVER_BOTH + READ_PATIENTS_AS_PUBLIC_SQL),
+    ("mask_audit", OVER_BOTH + MASK_AUDIT_FOR_PUBLIC_SQL),
     ("conditions_by_birth_sex_as_role", OVER_BOTH + CONDITIONS_BY_BIRTH_SEX_FOR_PUBLIC_SQL),
     ("build_patients", BUILD_PATIENTS_SQL),
     ("patients_keep_incomplete", KEEP_INCOMPLETE_PATIENTS_SQL),
