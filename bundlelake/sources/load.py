@@ -42,11 +42,6 @@ RAW_SCHEMA_COLUMNS = ["source_file", "json_string", "loaded_at"]
 REJECTS_SCHEMA = "file_path string, reason string, rejected_at timestamp"
 
 
-def loaded_paths(raw: DataFrame) -> DataFrame:
-    """Distinct ``source_file`` values of the raw table, as ``file_path``."""
-    return raw.select(F.col("source_file").alias("file_path")).distinct()
-
-
 def classify(landed: DataFrame, raw: DataFrame | None) -> DataFrame:
     """Per landed file, without content: ``ignored``, ``already_loaded`` or
     NULL (a candidate that must be validated)."""
