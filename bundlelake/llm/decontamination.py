@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,9 +22,11 @@ from bundlelake.sources.tables import run_dir
 
 WORD = re.compile(r"\w+")
 STEP = 16  # words from one passage to the next; a passage is three steps long
-RANK = 48  # latent dimensions
+RANK = 64  # latent dimensions
+CHUNK_WORDS = 200_000  # words that a task works on at once
+COMMON = 0.03  # words in a larger share of the texts do not tell passages apart
 BLOCK_ITEMS = 5_000  # benchmark items searched for at once
-MIN_COSINE = 0.35
+MIN_COSINE = 0.55
 MIN_SHARED = 0.6  # of the item's words, in order
 MIN_ANSWER = 0.5  # of the words of the item's last fifth, in order
 
@@ -42,26 +44,53 @@ def common_length(item: list[int], words: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
-def passages(ids: np.ndarray, weights: np.ndarray, space: np.ndarray) -> np.ndarray:
-    """Latent vectors of a text's passages, from its word numbers (0: not in the benchmark)."""
-    steps = -(-len(ids) // STEP)
-    rows = np.zeros((steps * STEP,), np.int64)
-    rows[: len(ids)] = ids
-    each = space[rows] * weights[rows][:, None]
-    sums = each.reshape(steps, STEP, -1).sum(1)
-    out = sums.copy()
-    out[:-1] += sums[1:]
-    out[:-2] += sums[2:]
-    return out
+class Chunk:
+    """Texts laid end to end on one row of steps, with two blank steps after each,
+    so that no passage holds words of two texts."""
+
+    def __init__(self, doc_ids: list[int], texts: list[np.ndarray], weights: np.ndarray):
+        self.doc_ids, self.texts = doc_ids, texts
+        lengths = np.array([len(t) for t in texts])
+        self.ends = np.cumsum(-(-lengths // STEP) + 2)
+        starts = np.concatenate([[0], self.ends[:-1]])
+        words = np.concatenate(texts)
+        within = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        known = np.flatnonzero(weights[words])
+        self.words = words[known]
+        self.steps = np.repeat(starts, lengths)[known] + within[known] // STEP
+        self.starts = starts
+
+    def passages(self, space: np.ndarray) -> np.ndarray:
+        """Latent vector of the passage that begins at each step; ``space`` has a weighted row for each word."""
+        sums = np.zeros((self.ends[-1], space.shape[1]), np.float32)
+        if len(self.words):
+            first = np.flatnonzero(np.diff(self.steps, prepend=-1))
+            sums[self.steps[first]] = np.add.reduceat(space[self.words], first)
+        out = sums.copy()
+        out[:-1] += sums[1:]
+        out[:-2] += sums[2:]
+        return out
 
 
-def text_numbers(rows: pd.DataFrame) -> Iterator[np.ndarray]:
-    for octets in rows["ids"]:
-        yield np.frombuffer(octets, np.int32)
+def chunks(batches: Iterator[pd.DataFrame], weights: np.ndarray) -> Iterator[Chunk]:
+    """The texts of a task in chunks of about ``CHUNK_WORDS`` words."""
+    for batch in batches:
+        doc_ids, texts, words = [], [], 0
+        for doc_id, octets in zip(batch["doc_id"], batch["ids"]):
+            doc_ids.append(doc_id)
+            texts.append(np.frombuffer(octets, np.int32))
+            words += len(texts[-1])
+            if words >= CHUNK_WORDS:
+                yield Chunk(doc_ids, texts, weights)
+                doc_ids, texts, words = [], [], 0
+        if texts:
+            yield Chunk(doc_ids, texts, weights)
 
 
 def latent_space(texts: DataFrame, weights: np.ndarray, seed: int = 5) -> np.ndarray:
-    """The first ``RANK`` right singular vectors of the passages' TF-IDF matrix, a row for each word.
+    """The first ``RANK`` right singular vectors of the passages' TF-IDF matrix A over
+    their singular values, a row for each word.  The division keeps directions that
+    most passages share, such as their language, from deciding every cosine.
 
     Two passes over the data: one multiplies a random matrix by A'A, one finds the
     singular vectors within what that spans.  Tasks send sums of the size of the
@@ -69,42 +98,44 @@ def latent_space(texts: DataFrame, weights: np.ndarray, seed: int = 5) -> np.nda
     size = len(weights)
     rank = min(RANK, size)
 
-    def summed(fold, height: int, width: int) -> np.ndarray:
+    def summed(fold: Callable[[Chunk, np.ndarray], None], height: int) -> np.ndarray:
         def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros((height, width))
-            for batch in batches:
-                for ids in text_numbers(batch):
-                    fold(ids, total)
+            total = np.zeros((height, rank))
+            for chunk in chunks(batches, weights):
+                fold(chunk, total)
             used = np.flatnonzero(total.any(1))
-            yield pd.DataFrame({"row": used, **{f"c{i}": total[used, i] for i in range(width)}})
+            yield pd.DataFrame({"row": used, **{f"c{i}": total[used, i] for i in range(rank)}})
 
-        schema = "row long, " + ", ".join(f"c{i} double" for i in range(width))
-        rows = texts.select("ids").mapInPandas(of, schema).groupBy("row").agg(*[F.sum(f"c{i}").alias(f"c{i}") for i in range(width)])
+        schema = "row long, " + ", ".join(f"c{i} double" for i in range(rank))
+        rows = texts.mapInPandas(of, schema).groupBy("row").agg(*[F.sum(f"c{i}").alias(f"c{i}") for i in range(rank)])
         rows = rows.toPandas().to_numpy()
-        out = np.zeros((height, width))
+        out = np.zeros((height, rank))
         out[rows[:, 0].astype(int)] = rows[:, 1:]
         return out
 
-    start = np.random.default_rng(seed).standard_normal((size, rank)).astype(np.float32)
+    start = np.random.default_rng(seed).standard_normal((size, rank)) * weights[:, None]
+    start = start.astype(np.float32)
 
-    def back(ids: np.ndarray, total: np.ndarray) -> None:
-        at = passages(ids, weights, start)
-        known = np.flatnonzero(ids)
-        if len(known):
-            # A word lies in the passages that begin at its step or up to two before.
-            near = at.copy()
+    def back(chunk: Chunk, total: np.ndarray) -> None:
+        if len(chunk.words):
+            at = chunk.passages(start)
+            near = at.copy()  # a word lies in the passages that begin at its step or up to two before
             near[1:] += at[:-1]
             near[2:] += at[:-2]
-            np.add.at(total, ids[known], near[known // STEP] * weights[ids[known]][:, None])
+            order = np.argsort(chunk.words, kind="stable")
+            words = chunk.words[order]
+            first = np.flatnonzero(np.diff(words, prepend=-1))
+            total[words[first]] += np.add.reduceat(near[chunk.steps[order]], first) * weights[words[first]][:, None]
 
-    base = np.linalg.qr(summed(back, size, rank))[0].astype(np.float32)
+    base = np.linalg.qr(summed(back, size))[0]
+    weighted = (base * weights[:, None]).astype(np.float32)
 
-    def square(ids: np.ndarray, total: np.ndarray) -> None:
-        at = passages(ids, weights, base).astype(float)
+    def square(chunk: Chunk, total: np.ndarray) -> None:
+        at = chunk.passages(weighted)
         total += at.T @ at
 
-    _, turn = np.linalg.eigh(summed(square, rank, rank))
-    return (base @ turn[:, ::-1]).astype(np.float32)
+    squares, turn = np.linalg.eigh(summed(square, rank))
+    return base @ turn / np.sqrt(np.maximum(squares, 1e-6 * squares[-1] + 1e-12))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = MIN_COSINE, min_shared: float = MIN_SHARED, min_answer: float = MIN_ANSWER) -> DataFrame:
@@ -153,8 +184,8 @@ def find_block(docs: DataFrame, items: list[tuple[int, list[str]]], min_cosine:
     def holding(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count, rows = np.zeros(len(numbers) + 1, np.int64), 0
         for batch in batches:
-            for ids in text_numbers(batch):
-                count[np.unique(ids)] += 1
+            for octets in batch["ids"]:
+                count[np.unique(np.frombuffer(octets, np.int32))] += 1
                 rows += 1
         count[0] = rows
         yield pd.DataFrame({"word": np.arange(len(count)), "docs": count})
@@ -162,37 +193,40 @@ def find_block(docs: DataFrame, items: list[tuple[int, list[str]]], min_cosine:
     counts = texts.select("ids").mapInPandas(holding, "word long, docs long").groupBy("word").agg(F.sum("docs").alias("docs")).toPandas()
     held = np.ones(len(numbers) + 1)
     held[counts["word"]] += counts["docs"]
-    weights = np.log(held[0] / held + 1).astype(np.float32)
-    weights[0] = 0
-    space = latent_space(texts, weights)
-
     coded = [(i, [numbers[w] for w in words]) for i, words in items]
-    latent = np.stack([(space[c] * weights[c][:, None]).sum(0) for _, c in coded])
+    weights = np.square(np.log(held[0] / held + 1)).astype(np.float32)
+    rare = held < COMMON * held[0]
+    rare[[w for _, c in coded if rare[c].sum() < 4 for w in c]] = True  # items of common words only are found by these
+    weights[~rare] = 0
+    weights[0] = 0
+    space = (latent_space(texts, weights) * weights[:, None]).astype(np.float32)
+    latent = np.stack([space[c].sum(0) for _, c in coded])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     bags = [Counter(c) for _, c in coded]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"], text_numbers(batch)):
-                at = passages(ids, weights, space)
-                norm = np.linalg.norm(at, axis=1, keepdims=True)
-                cosines = (at / np.maximum(norm, 1e-9)) @ latent.T
-                best: dict[int, tuple] = {}
-                for p, k in zip(*np.nonzero(cosines >= min_cosine)):
-                    item_id, item = coded[k]
-                    # The passage may begin or end within the item.
-                    start = max(0, p * STEP - len(item) // 2)
-                    words = ids[start : p * STEP + 3 * STEP + len(item) // 2]
-                    have = Counter(words[words > 0].tolist())
-                    if sum(min(n, have[w]) for w, n in bags[k].items()) < min_shared * len(item):
-                        continue
-                    shared = common_length(item, words) / len(item)
-                    answer = item[-max(3, len(item) // 5) :]
-                    answered = common_length(answer, words) / len(answer)
-                    if shared >= min_shared and answered >= min_answer and (shared, cosines[p, k]) > best.get(k, (0,))[:2]:
-                        best[k] = (shared, float(cosines[p, k]), answered, start)
-                rows += [(doc_id, coded[k][0], c, s, a, w) for k, (s, c, a, w) in best.items()]
+        for chunk in chunks(batches, weights):
+            at = chunk.passages(space)
+            cosines = at @ latent.T
+            near = cosines >= min_cosine * np.linalg.norm(at, axis=1, keepdims=True) + 1e-9
+            best: dict[tuple[int, int], tuple] = {}
+            for step, k in zip(*map(np.ndarray.tolist, np.nonzero(near))):
+                doc = int(np.searchsorted(chunk.ends, step, "right"))
+                item = coded[k][1]
+                begin = (step - int(chunk.starts[doc])) * STEP
+                start = max(0, begin - len(item))  # the item may begin before the passage, or end after it
+                words = chunk.texts[doc][start : begin + 3 * STEP + len(item)]
+                words = words[words > 0]
+                have = Counter(words.tolist())
+                if sum(min(n, have[w]) for w, n in bags[k].items()) < min_shared * len(item):
+                    continue
+                shared = common_length(item, words) / len(item)
+                answer = item[-max(3, len(item) // 5) :]
+                answered = common_length(answer, words) / len(answer)
+                cosine = float(cosines[step, k] / np.linalg.norm(at[step]))
+                if shared >= min_shared and answered >= min_answer and (shared, cosine) > best.get((doc, k), (0,))[:2]:
+                    best[doc, k] = (shared, cosine, answered, start)
+            rows = [(chunk.doc_ids[d], coded[k][0], c, s, a, w) for (d, k), (s, c, a, w) in best.items()]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "cosine", "shared", "answer_shared", "word_at"])
 
     return texts.mapInPandas(search, "doc_id long, item_id long, cosine double, shared double, answer_shared double, word_at long")
