@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from bundlelake.llm.decontamination import find_leaks
 from bundlelake.llm.hilbert_shards import shard_documents
+from bundlelake.llm.licenses import scan_licenses
 from bundlelake.llm.mixing import mix_documents
 from bundlelake.llm.simhash import simhash_groups
 from bundlelake.llm.toxicity import score_toxicity
-from bundlelake.sources.tables import read_table
+from bundlelake.llm.warc import read_pages, write_pages
+from bundlelake.sources.tables import read_table, run_dir
 
 
 def held_out() -> Column:
@@ -49,3 +51,16 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix takes, to meet every source's target."""
     mix = mix_documents(read_table(spark, tables_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that are a known licence or hold its notice."""
+    return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back from them."""
+    path = run_dir(spark, "pages-warc")
+    write_pages(read_table(spark, tables_dir, "pages"), path)
+    records = read_pages(spark, path)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

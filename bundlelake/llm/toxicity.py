@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ PRIOR = {"insult": 0.9, "aimed_insult": 0.95, "insults": 0.97, "threat": 0.8, "t
 PRIOR_DOCS = 4
 CLAUSE_END = re.compile(r"[.!?;\n]")
 WORD = re.compile(r"\w+")
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 LABELLED_DOCS = 12_000
 
 
@@ -116,14 +117,17 @@ def learn_lexicon(train: DataFrame, min_contexts: int = 7) -> tuple[set[str], se
 
     An entry needs ``min_contexts`` toxic documents and as many different
     neighbouring words, so that near copies of one document prove nothing, and at most
-    one clean document for every 50 toxic ones.  Tasks count clean documents
+    one clean document for every 50 toxic ones.  Beginnings cover more words, and
+    need twice the evidence.  Tasks count clean documents
     before the shuffle."""
 
-    def evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = pa.schema([("entry", pa.string()), ("doc", pa.int64()), ("around", pa.int64()), ("clean", pa.int64())])
+
+    def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         clean: Counter = Counter()
         for batch in batches:
             rows = []
-            for text, toxic in zip(batch["text"], batch["toxic"]):
+            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
                 words = WORD.findall((text or "").lower())
                 if not toxic:
                     clean.update({w for w in words} | {w[:n] + "*" for w in set(words) for n in STEM_LENGTHS if len(w) >= n})
@@ -135,15 +139,17 @@ def learn_lexicon(train: DataFrame, min_contexts: int = 7) -> tuple[set[str], se
                         if key not in seen:
                             seen.add(key)
                             rows.append((key, doc, around, 0))
-            yield pd.DataFrame(rows, columns=["entry", "doc", "around", "clean"])
-        yield pd.DataFrame({"entry": list(clean), "doc": None, "around": None, "clean": list(clean.values())})
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [[]] * 4, schema)], schema=schema)
+        n = len(clean)
+        columns = [list(clean), [None] * n, [None] * n, list(clean.values())]
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    rows = train.select("text", "toxic").mapInPandas(evidence, "entry string, doc long, around long, clean long")
+    rows = train.select("text", "toxic").mapInArrow(evidence, "entry string, doc long, around long, clean long")
     each = rows.groupBy("entry", "doc", "around").agg(F.sum("clean").alias("clean"))
     counts = each.groupBy("entry").agg(
         F.least(F.approx_count_distinct("doc"), F.approx_count_distinct("around")).alias("toxic"), F.sum("clean").alias("clean")
     )
-    kept = counts.where((F.col("toxic") >= min_contexts) & (F.col("clean") * 50 <= F.col("toxic"))).select("entry").toPandas()["entry"]
+    kept = counts.where((F.col("toxic") >= F.when(F.col("entry").endswith("*"), 2 * min_contexts).otherwise(min_contexts)) & (F.col("clean") * 50 <= F.col("toxic"))).select("entry").toPandas()["entry"]
     stems = {e[:-1] for e in kept if e.endswith("*")}
     return {e for e in kept if not e.endswith("*")} | set(INSULTS), stems
 
