@@ -15,6 +15,7 @@ from bundlelake.llm.licenses import scan_licenses
 from bundlelake.llm.mixing import mix_documents
 from bundlelake.llm.simhash import simhash_groups
 from bundlelake.llm.toxicity import score_toxicity
+from bundlelake.llm.vectors import link_vectors
 from bundlelake.llm.warc import read_pages, write_pages
 from bundlelake.sources.tables import read_table, run_dir
 
@@ -64,3 +65,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_pages(read_table(spark, tables_dir, "pages"), path)
     records = read_pages(spark, path)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every embedding: equal labels, cosine of 0.98 or more."""
+    return link_vectors(read_table(spark, tables_dir, "embeddings"), least=0.98)
