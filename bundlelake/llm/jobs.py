@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bundlelake.llm.cross_entropy import score_documents
 from bundlelake.llm.decontamination import find_leaks
 from bundlelake.llm.hilbert_shards import shard_documents
 from bundlelake.llm.licenses import scan_licenses
@@ -70,3 +71,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every embedding: equal labels, cosine of 0.98 or more."""
     return link_vectors(read_table(spark, tables_dir, "embeddings"), least=0.98)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more every document resembles those labelled as good than the rest."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    good = labels.where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
+    return score_documents(docs.join(good, "doc_id", "left"), F.col("good"))
