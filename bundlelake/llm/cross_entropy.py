@@ -81,23 +81,37 @@ def count_pairs(docs: DataFrame, numbers: dict[str, int]) -> DataFrame:
     return rows.groupBy("pair").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
 
 
+def repeats(values: np.ndarray) -> np.ndarray:
+    """For each value, how often it occurs among them."""
+    _, place, n = np.unique(values, return_inverse=True, return_counts=True)
+    return n[place]
+
+
 class Model:
     """A bigram model with absolute discounting.
 
     What the kept pairs leave of a word's followers, rare pairs included, is shared out by
-    how often words occur at all, so each word's followers sum to one."""
+    how often words occur at all."""
 
     def __init__(self, words: np.ndarray, firsts: np.ndarray, pairs: np.ndarray, counts: np.ndarray):
         size = len(words)
-        self.single = (words + 0.5) / (words.sum() + 0.5 * size)
+        self.words, self.total, self.firsts = words, words.sum() + 0.5 * size, firsts
         first = pairs // size
-        kept = np.maximum(counts - DISCOUNT, 0) / np.maximum(firsts[first], 1)
-        self.rest = 1 - np.bincount(first, kept, size)
-        self.kept = kept.astype(np.float32)
+        self.rest = 1 - np.bincount(first, np.maximum(counts - DISCOUNT, 0) / np.maximum(firsts[first], 1), size)
+        self.counts = np.append(counts, 0).astype(np.float32)
 
-    def losses(self, ids: np.ndarray, at: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """Bits for each word after the first; ``at`` is its pair's place if ``known``."""
-        return -np.log2(np.where(known, self.kept[at], 0) + self.rest[ids[:-1]] * self.single[ids[1:]])
+    def losses(self, ids: np.ndarray, at: np.ndarray, known: np.ndarray, own: bool) -> np.ndarray:
+        """Bits for each word after the first; ``at`` is its pair's place if ``known``.
+
+        If the model has counted this very text (``own``), the text's counts are taken
+        off again: otherwise it would predict itself."""
+        first, second = ids[:-1], ids[1:]
+        pair, before, single, total = np.where(known, self.counts[at], 0), self.firsts[first], self.words[second] + 0.5, self.total
+        if own:
+            pair = pair - repeats(first * len(self.words) + second)
+            before, single, total = before - repeats(first), single - repeats(second), total - len(second)
+        kept = np.maximum(pair - DISCOUNT, 0) / np.maximum(before, 1)
+        return -np.log2(kept + np.maximum(self.rest[first], 1e-4) * single / total)
 
 
 def score_documents(docs: DataFrame, is_target: Column) -> DataFrame:
@@ -131,22 +145,20 @@ def score_documents(docs: DataFrame, is_target: Column) -> DataFrame:
     for own, name in zip(words, ("target", "background")):
         before = np.zeros(size)
         before[firsts["first"]] = firsts[name]
-        model = Model(own, before, known_pairs[:-1], held[name].to_numpy(float))
-        model.kept = np.append(model.kept, 0)
-        models.append(model)
+        models.append(Model(own, before, known_pairs[:-1], held[name].to_numpy(float)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text in batch["text"]:
+            for text, is_target in zip(batch["text"], batch["is_target"]):
                 ids = numbered(text, numbers)
                 pair = ids[:-1] * size + ids[1:]
                 at = np.searchsorted(known_pairs, pair)
                 known = known_pairs[at] == pair
-                rows.append((len(pair), *(m.losses(ids, at, known).mean() if len(pair) else None for m in models)))
+                rows.append((len(pair), *(m.losses(ids, at, known, own).mean() if len(pair) else None for m, own in zip(models, (is_target, not is_target)))))
             out = pd.DataFrame(rows, columns=["words", "target_loss", "background_loss"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
-    scores = docs.select("doc_id", "text").mapInPandas(score, "doc_id long, words long, target_loss double, background_loss double")
+    scores = docs.mapInPandas(score, "doc_id long, words long, target_loss double, background_loss double")
     return scores.withColumn("score", F.col("background_loss") - F.col("target_loss"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bundlelake.llm.cross_entropy import score_documents
 from bundlelake.llm.decontamination import find_leaks
 from bundlelake.llm.hilbert_shards import shard_documents
+from bundlelake.llm.language import identify_languages
 from bundlelake.llm.licenses import scan_licenses
 from bundlelake.llm.mixing import mix_documents
 from bundlelake.llm.simhash import simhash_groups
@@ -78,3 +79,10 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     good = labels.where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
     return score_documents(docs.join(good, "doc_id", "left"), F.col("good"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, word by word, learned from two thirds of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = identify_languages(docs, docs.where(~held_out()))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "shares")
