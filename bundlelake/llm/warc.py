@@ -12,6 +12,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -80,6 +81,37 @@ def parse_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * len(types), types)], names)
 
 
+def leave_split(group: pd.DataFrame) -> pd.DataFrame:
+    """For the candidates of one split of a file, where the chain from each leaves the split (``exit``)."""
+    group = group.sort_values("start")
+    ahead: dict[int, int] = {}
+    for start, following in zip(group["start"].tolist()[::-1], group["next"].tolist()[::-1]):
+        ahead[start] = ahead.get(following, following)
+    return group.assign(exit=group["start"].map(ahead))
+
+
+def walk_split(group: pd.DataFrame) -> pd.DataFrame:
+    """The records of one split that the chain entering it reaches."""
+    group = group.sort_values("start")
+    reached = set(group["start"][group["entry"]])
+    for start, following in zip(group["start"].tolist(), group["next"].tolist()):
+        if start in reached:
+            reached.add(following)
+    return group[group["start"].isin(reached)][["file", "start"]]
+
+
+def true_records(candidates: DataFrame) -> DataFrame:
+    """(file, start) of the candidates (file, block, start, next) that the chain from their file's start reaches.
+
+    A split's own part of the chain is followed in one task, so pointer jumping only
+    has to link splits."""
+    links = candidates.select("file", "block", "start", "next").groupBy("file", "block")
+    links = saved(links.applyInPandas(leave_split, "file string, block long, start long, next long, exit long"), "warc-links")
+    entries = reachable(links.select("file", "start", F.col("exit").alias("next"))).withColumn("entry", F.lit(True))
+    marked = links.drop("exit").join(entries, ["file", "start"], "left").withColumn("entry", F.coalesce("entry", F.lit(False)))
+    return marked.groupBy("file", "block").applyInPandas(walk_split, "file string, start long")
+
+
 def reachable(links: DataFrame) -> DataFrame:
     """(file, start) of the records that a chain of ``links`` (file, start, next) from offset 0 reaches.
 
@@ -121,7 +153,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     # The segment before the first magic has a start below 0 and is no candidate.
     candidates = placed.where("start >= 0 and content is not null")
     following = F.col("start") + len(MAGIC) + F.col("head") + F.col("content") + len(RECORD_END)
-    true = reachable(candidates.withColumn("next", following))
+    true = true_records(candidates.withColumn("next", following))
     records = saved(candidates.join(true, ["file", "start"], "left_semi"), "warc-records")
 
     split = records.where("not whole and type <> 'revisit'")
