@@ -164,7 +164,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, train_docs: int = T
     chosen = checkpointed(known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_docs))
     # At most ``train_docs`` ids, then as many texts.
     sample = known.join(F.broadcast(chosen.distinct()), "doc_id").select("doc_id", "text", "lang").toPandas().sort_values("doc_id")
-    sample = sample[[bool(TOKEN.search(t)) and any(map(str.isalpha, t)) for t in sample["text"]]]
+    sample = sample[np.array([any(map(str.isalpha, t)) for t in sample["text"]], bool)]
     tagger = Tagger(sorted(set(sample["lang"])))
     if len(tagger.languages):
         tagger.fit(sample["text"].tolist(), sample["lang"].tolist())
