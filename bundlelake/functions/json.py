@@ -47,6 +47,10 @@ _JSON_SPACE = "[ \\t\\n\\r]*"
 # number's redundant fractional zeros are dropped.
 _CANONICAL_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?\d+)(?:\.0+|(\.\d*[1-9])0+)(?=[,}\]]|$)'
 
+# The same text cut into strings, numbers written with an exponent, and the rest.
+_EXPONENT_NUMBER = r"-?\d+(?:\.\d+)?[eE][+-]?\d+"
+_JSON_PIECES = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|' + _EXPONENT_NUMBER + r'|-?\d+(?:\.\d+)?|[^"\d-]++|-'
+
 # Integer and boolean VARIANT types, whose text form is already plain.
 _PLAIN_KINDS = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'BOOLEAN')"
 
@@ -68,14 +72,16 @@ def string_sql(v: str, path: str | None = None) -> str:
     return f"(CASE WHEN schema_of_variant({n}) = 'STRING' THEN try_variant_get({n}, '$', 'string') END)"
 
 
+def plain_number_sql(double: str) -> str:
+    """A double's digits without an exponent; no finite double has more than 340 places."""
+    return f"format_number({double}, concat('0.', repeat('#', 340)))"
+
+
 def text_sql(v: str, path: str | None = None) -> str:
     n = node_sql(v, path)
     kind = f"schema_of_variant({n})"
     as_text = f"try_variant_get({n}, '$', 'string')"
-    plain_double = (
-        f"regexp_replace(cast(try_variant_get({n}, '$', 'decimal(38,12)') AS string), "
-        r"'(\\.\\d*?[1-9])0+$|\\.0+$', '$1')"
-    )
+    plain_double = plain_number_sql(f"try_variant_get({n}, '$', 'double')")
     return (
         f"(CASE WHEN {kind} = 'STRING' THEN {as_text}"
         f" WHEN {kind} IN ('DOUBLE', 'FLOAT') THEN coalesce({plain_double}, {as_text})"
@@ -186,9 +192,13 @@ def keyed_min(items: str, key_path: str, key: str, value_path: str) -> Column:
 
 def canonical_json(v: str) -> Column:
     """Canonical text of a JSON value: keys sorted, no white space, numbers
-    without redundant fractional zeros.  Two documents are the same JSON
+    without exponents and redundant fractional zeros.  Two documents are the same JSON
     value exactly when their canonical texts are equal."""
-    return F.regexp_replace(F.to_json(F.expr(v)), _CANONICAL_NUMBER, "$1$2$3")
+    text = F.to_json(F.expr(v))
+    plain = lambda x: F.when(x.rlike(f"^{_EXPONENT_NUMBER}$"), F.call_function("format_number", x.cast("double"), F.lit("0." + "#" * 340))).otherwise(x)
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(_JSON_PIECES), F.lit(0)), plain)
+    text = F.when(text.rlike(r"\d[eE][+-]?\d"), F.array_join(pieces, "")).otherwise(text)
+    return F.regexp_replace(text, _CANONICAL_NUMBER, "$1$2$3")
 
 
 def first_char(text: Column) -> Column:

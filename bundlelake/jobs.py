@@ -197,13 +197,13 @@ def patient_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def patients_with_condition(spark: SparkSession, tables_dir: str, description: str | None = None) -> DataFrame:
     """Patients with a condition; by default the most frequent description."""
     p, c = _models(spark, tables_dir)
-    return rep.patients_with_condition(p, c, description or _most_common(c, "condition_desc"))
+    return rep.patients_with_condition(p, c, _most_common(c, "condition_desc") if description is None else description)
 
 
 def conditions_of_city_patients(spark: SparkSession, tables_dir: str, city: str | None = None) -> DataFrame:
     """Conditions of one city's patients; by default the most populous city."""
     p, c = _models(spark, tables_dir)
-    return rep.conditions_of_city_patients(p, c, city or _most_common(p, "patient_city"))
+    return rep.conditions_of_city_patients(p, c, _most_common(p, "patient_city") if city is None else city)
 
 
 def _most_common(df: DataFrame, column: str) -> str:
@@ -331,11 +331,11 @@ def full_reload_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compact_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the raw table with parsed documents and switch the catalog
-    table ``raw_bundles_compact`` to it; returns its rows."""
+    table ``raw_bundles`` to it; returns its rows."""
     work = run_dir(spark, "compact")
     path = f"{work}/v-1"
     load.compact_raw(_raw(spark, tables_dir), path)
-    return refresh.swap_table(spark, "raw_bundles_compact", path).select("source_file", "json_string", "loaded_at")
+    return refresh.swap_table(spark, "raw_bundles", path).select("source_file", "json_string", "loaded_at")
 
 
 def refresh_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:

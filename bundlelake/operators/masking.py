@@ -20,6 +20,8 @@ masked outputs behind storage permissions for real protection.
 
 from __future__ import annotations
 
+import hashlib
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -252,8 +254,17 @@ def register_sql_functions(spark, policies: dict[str, Policy]) -> list[str]:
 
 
 def role_view_name(prefix: str, role: str | None) -> str:
-    """A catalog-safe view name for a role."""
-    tail = "".join(ch if ch.isalnum() else "_" for ch in (role if role is not None else "null_role")).lower()
+    """A catalog-safe view name for a role, no two roles sharing one.
+
+    Names ignore case and hold letters, digits and ``_``.  A role that is written
+    otherwise, or like the name for no role, gets a hash of its own; roles that differ in case
+    alone see the same data and share a view."""
+    if role is None:
+        return f"{prefix}_null_role"
+    own = role.upper()
+    tail = re.sub(r"[^a-z0-9_]", "_", own.lower())
+    if tail.upper() != own or tail == "null_role" or re.search(r"_[0-9a-f]{12}$", tail):
+        tail += "_" + hashlib.sha256(own.encode()).hexdigest()[:12]
     return f"{prefix}_{tail}"
 
 

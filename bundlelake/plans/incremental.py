@@ -17,13 +17,12 @@ the partitions it replaces, and a failed write leaves the old partitions.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bundlelake.plans import conditions as cond
 from bundlelake.plans import patients as pat
-from bundlelake.sources.tables import checkpointed, key_set, within
+from bundlelake.sources.tables import checkpointed, key_set, read_written, within
 
 # Buckets of an upserted table: the unit an update rewrites.  More buckets
 # mean smaller rewrites and more files.
@@ -39,10 +38,8 @@ def bucket_of(key: Column, buckets: int) -> Column:
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` if none yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema + ", bucket int")
+    written = read_written(spark, path)
+    return spark.createDataFrame([], schema + ", bucket int") if written is None else written
 
 
 def upsert_buckets(
@@ -103,10 +100,8 @@ def read_patients(spark: SparkSession, patients_path: str) -> DataFrame:
     """The published patients table, in model column order (empty when no
     patient has been written yet)."""
     columns = [c for c, _ in pat.PATIENT_COLUMNS]
-    try:
-        return spark.read.schema(pat.PATIENT_SCHEMA + ", bucket int").parquet(patients_path).select(*columns)
-    except AnalysisException:
-        return spark.createDataFrame([], pat.PATIENT_SCHEMA)
+    written = read_written(spark, patients_path, pat.PATIENT_SCHEMA + ", bucket int")
+    return spark.createDataFrame([], pat.PATIENT_SCHEMA) if written is None else written.select(*columns)
 
 
 def append_conditions(new_raw: DataFrame, conditions_path: str) -> DataFrame:
@@ -128,11 +123,7 @@ def _contributions(counts: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
+    return read_written(spark, path) is not None
 
 
 def _mark(spark: SparkSession, path: str) -> None:
@@ -165,7 +156,7 @@ def update_sex_report(
         _stage_sex_report(spark, new_raw, work, stage, buckets)
         _mark(spark, f"{stage}/_ready")
     for name, path in (("condition_counts", counts_path), ("patient_state", state_path), ("patients", patients_path)):
-        staged = inc_read(spark, f"{stage}/{name}")
+        staged = read_written(spark, f"{stage}/{name}")
         if staged is not None:
             staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
     spark.read.parquet(f"{stage}/report").coalesce(1).write.mode("overwrite").parquet(report_path)
@@ -173,13 +164,6 @@ def update_sex_report(
     return spark.read.parquet(report_path)
 
 
-def inc_read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _stage_sex_report(spark: SparkSession, new_raw: DataFrame, work: str, stage: str, buckets: int) -> None:
     state_path, patients_path = f"{work}/patient_state", f"{work}/patients"
     counts_path, report_path = f"{work}/condition_counts", f"{work}/report"
@@ -227,7 +211,7 @@ def _stage_sex_report(spark: SparkSession, new_raw: DataFrame, work: str, stage:
         within(new_counts, touched, "patient_id"),
         within(new_patients, touched, "patient_id"),
     )
-    report = inc_read(spark, report_path)
+    report = read_written(spark, report_path)
     if report is None:
         report = spark.createDataFrame([], "patient_sex string, condition_desc string, patient_count bigint")
     parts = (

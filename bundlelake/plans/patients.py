@@ -21,7 +21,7 @@ whole in one task.
 
 from __future__ import annotations
 
-from pathlib import Path
+import pkgutil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +77,7 @@ MARITAL_LABELS = {"M": "MARRIED", "S": "SINGLE"}
 
 # DuckDB SQL stating what build_patients returns (its own file beside this
 # one); used to test the job.
-BUILD_PATIENTS_SQL = (Path(__file__).parent / "build_patients.sql").read_text()
+BUILD_PATIENTS_SQL = pkgutil.get_data(__package__, "build_patients.sql").decode()
 # The same with every Patient entry contributing (keep_incomplete=True).
 KEEP_INCOMPLETE_PATIENTS_SQL = BUILD_PATIENTS_SQL.replace(
     "SELECT * FROM pents WHERE len(ids) > 0 AND len(exts) > 0 AND len(addrs) > 0", "SELECT * FROM pents"

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from bundlelake.operators import masking
@@ -21,6 +20,7 @@ from bundlelake.plans import conditions as cond
 from bundlelake.plans import patients as pat
 from bundlelake.plans import reports as rep
 from bundlelake.sources import load
+from bundlelake.sources.tables import read_written
 
 
 def swap_table(spark: SparkSession, name: str, location: str) -> DataFrame:
@@ -81,25 +81,27 @@ def refresh(
     ``work/patients`` and ``work/conditions``; ``work/current`` records the
     versions in use, published as tables ``stg_patients`` and
     ``stg_condition``.  Run again with the same ``work``, it loads only
-    files that are still new and rebuilds only if any were loaded."""
-    appended_before = read_or_none(spark, f"{work}/raw")
+    files that are still new, and rebuilds only if the models in use were built
+    from fewer rows than the raw table now holds."""
+    appended_before = read_written(spark, f"{work}/raw")
     raw_now = raw.select(*load.RAW_SCHEMA_COLUMNS)
     if appended_before is not None:
         raw_now = raw_now.unionByName(appended_before.select(*load.RAW_SCHEMA_COLUMNS))
     appended = load.load_landed_bundles(landed, raw_now, f"{work}/raw", f"{work}/rejects")
-    loaded_any = appended.limit(1).count() > 0
-    current = read_or_none(spark, f"{work}/current")
-    if loaded_any or current is None:
+    # What the raw table holds besides ``raw``: also the rows of a run that loaded and then failed.
+    held = read_written(spark, f"{work}/raw", load.RAW_SCHEMA)
+    rows = 0 if held is None else held.count()
+    current = read_written(spark, f"{work}/current")
+    row = None if current is None else current.first()
+    if row is None or row.rows != rows:
         everything = raw_now.unionByName(appended.select(*load.RAW_SCHEMA_COLUMNS))
         versions = (
             write_version(pat.build_patients(everything), f"{work}/patients"),
             write_version(cond.build_conditions(everything), f"{work}/conditions"),
         )
-        spark.createDataFrame([versions], "patients string, conditions string").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{work}/current")
+        built = spark.createDataFrame([(*versions, rows)], "patients string, conditions string, rows long")
+        built.coalesce(1).write.mode("overwrite").parquet(f"{work}/current")
     else:
-        row = current.first()
         versions = (row.patients, row.conditions)
     patients = swap_table(spark, "stg_patients", versions[0])
     conditions = swap_table(spark, "stg_condition", versions[1])
@@ -107,13 +109,6 @@ def refresh(
     return rep.conditions_by_sex(patients, conditions)
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def tag_patient_table(patients: DataFrame, mask_bindings: DataFrame, location: str) -> DataFrame:
     """Write the patients table with each binding recorded as column
     metadata and return it read back from ``location``, carrying the tags."""

@@ -22,14 +22,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bundlelake.sources.tables import checkpointed
+
 
 def _keyed(conditions: DataFrame) -> DataFrame:
     return conditions.where(F.col("patient_id").isNotNull())
 
 
 def patient_conditions(patients: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Every joined row: the condition with its patient's demographics."""
-    p = patients.select("patient_id", "patient_sex", "patient_city", "patient_birth_dt")
+    """Every joined row: the condition with its patient's demographics.
+
+    The narrow patients side is saved first: Spark splits a patient with very many
+    conditions over tasks only if both sides come straight from a shuffle."""
+    p = checkpointed(patients.select("patient_id", "patient_sex", "patient_city", "patient_birth_dt"))
     c = _keyed(conditions).select(
         "patient_id", "condition_id", "condition_cd", "condition_desc", "onset_dttm", "clinical_status"
     )
@@ -87,7 +92,7 @@ def cross_filter(
     Each direction is a semi join on the non-NULL patient id."""
     p = patients if patient_pred is None else patients.where(patient_pred)
     c = _keyed(conditions) if condition_pred is None else _keyed(conditions).where(condition_pred)
-    p_ids = p.where(F.col("patient_id").isNotNull()).select("patient_id")
+    p_ids = checkpointed(p.where(F.col("patient_id").isNotNull()).select("patient_id"))
     c_ids = c.select("patient_id")
     return (
         p.join(c_ids, "patient_id", "left_semi").select(*patients.columns),
@@ -236,9 +241,11 @@ def patient_counts_by_city(patients: DataFrame, conditions: DataFrame) -> DataFr
 def orphan_conditions(patients: DataFrame, conditions: DataFrame) -> DataFrame:
     """Condition rows that reach no patient row: no patient id in the bundle,
     or an id the patients model has no row for (its Patient entry was
-    dropped or absent).  An anti join; AQE can split a skewed left side."""
-    ids = patients.where(F.col("patient_id").isNotNull()).select("patient_id")
-    lost = conditions.join(ids, "patient_id", "left_anti")
+    dropped or absent).  Rows without an id stay out of the join, and the ids are
+    saved first, so that Spark can split a patient with very many conditions."""
+    ids = checkpointed(patients.where(F.col("patient_id").isNotNull()).select("patient_id"))
+    lost = _keyed(conditions).join(ids, "patient_id", "left_anti")
+    lost = lost.union(conditions.where(F.col("patient_id").isNull()).select(*lost.columns))
     return lost.select(
         "condition_id",
         "patient_id",

@@ -160,6 +160,10 @@ def _gunzip_udf():
 gunzip = _gunzip_udf()
 
 
+# A VARIANT holds 128 MiB at most.
+MAX_DOCUMENT_BYTES = 128 << 20
+
+
 def decode(landed: DataFrame) -> DataFrame:
     """Add the strict-JSON verdict of each file.
 
@@ -172,7 +176,8 @@ def decode(landed: DataFrame) -> DataFrame:
     wrapper, and only the whole text followed by its own digest passes.  The
     strict VARIANT parser rejects syntax errors and duplicate keys alike, so
     only for the rejected rows a strict JSON reader that tolerates duplicate
-    keys decides which of the two it was."""
+    keys decides which of the two it was.  A document that a VARIANT can not
+    hold for its size is rejected as ``too_large``."""
     if not landed.isStreaming:
         landed = spread(landed)
     name = file_name(F.col("file_path"))
@@ -196,6 +201,7 @@ def decode(landed: DataFrame) -> DataFrame:
         F.when(~F.col("_gz_ok"), F.lit("compression"))
         .when(~F.col("_utf8"), F.lit("encoding"))
         .when(F.col("_parsed"), F.lit(None).cast("string"))
+        .when(F.octet_length("text") > MAX_DOCUMENT_BYTES, F.lit("too_large"))
         .when(~syntax_ok, F.lit("syntax"))
         .otherwise(F.lit("duplicate_key")),
     )

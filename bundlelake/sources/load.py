@@ -22,7 +22,6 @@ a routine incremental load never shuffles file contents.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +34,11 @@ from bundlelake.sources.landing import (
     decode,
     is_ignored,
 )
-from bundlelake.sources.tables import checkpointed, key_set, restrict_to_keys, spread, within
+from bundlelake.sources.tables import checkpointed, key_set, read_written, restrict_to_keys, spread, within
 
 RAW_SCHEMA = "source_file string, json_string string, loaded_at timestamp"
 RAW_SCHEMA_COLUMNS = ["source_file", "json_string", "loaded_at"]
-REJECTS_SCHEMA = "file_path string, reason string, rejected_at timestamp"
+REJECTS_SCHEMA = "file_path string, reason string, modified_at timestamp, rejected_at timestamp"
 
 
 def classify(landed: DataFrame, raw: DataFrame | None) -> DataFrame:
@@ -227,11 +226,15 @@ def load_landed_bundles(
     spark = landed.sparkSession
     decided = candidates(landed, raw)
     stamp = F.current_timestamp()
-    decided = decided.select("file_path", "valid", "reason", "text").withColumn("_at", stamp)
+    decided = decided.select("file_path", "modified_at", "valid", "reason", "text").withColumn("_at", stamp)
     decided = checkpointed(decided)
-    decided.where(~F.col("valid")).select(
-        "file_path", "reason", F.col("_at").alias("rejected_at")
-    ).write.mode("append").parquet(rejects_target)
+    rejects = decided.where(~F.col("valid")).select("file_path", "reason", "modified_at", F.col("_at").alias("rejected_at"))
+    known = read_written(spark, rejects_target, REJECTS_SCHEMA)
+    if known is not None:
+        # A file is recorded again only once its sender has changed it.
+        rejects = checkpointed(rejects.join(known, ["file_path", "modified_at"], "left_anti").select(*known.columns))
+    if known is None or not rejects.isEmpty():
+        rejects.write.mode("append").parquet(rejects_target)
     rows = decided.where(F.col("valid")).select(
         F.col("file_path").alias("source_file"), F.col("text").alias("json_string"), F.col("_at").alias("loaded_at")
     )
@@ -242,10 +245,8 @@ def load_landed_bundles(
 
 
 def _paths_at(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return checkpointed(spark.read.schema(RAW_SCHEMA).parquet(path).select("source_file").distinct())
-    except AnalysisException:
-        return None
+    written = read_written(spark, path, RAW_SCHEMA)
+    return None if written is None else checkpointed(written.select("source_file").distinct())
 
 
 def full_reload(landed: DataFrame, raw_target: str, rejects_target: str) -> DataFrame:
@@ -253,10 +254,10 @@ def full_reload(landed: DataFrame, raw_target: str, rejects_target: str) -> Data
     loaded before; ``raw_target`` must be a new location, which then
     replaces the old table.  Returns a reader of the rebuilt table."""
     spark = landed.sparkSession
-    decided = candidates(landed, None).select("file_path", "valid", "reason", "text")
+    decided = candidates(landed, None).select("file_path", "modified_at", "valid", "reason", "text")
     decided = checkpointed(decided.withColumn("_at", F.current_timestamp()))
     decided.where(~F.col("valid")).select(
-        "file_path", "reason", F.col("_at").alias("rejected_at")
+        "file_path", "reason", "modified_at", F.col("_at").alias("rejected_at")
     ).write.mode("append").parquet(rejects_target)
     decided.where(F.col("valid")).select(
         F.col("file_path").alias("source_file"), F.col("text").alias("json_string"), F.col("_at").alias("loaded_at")
@@ -272,7 +273,8 @@ def compact_raw(raw: DataFrame, target: str) -> DataFrame:
     new table, never a mix.  Returns a reader of the new table."""
     out = raw.select(
         "source_file",
-        F.try_parse_json("json_string").alias("json_string")
+        # Fails on a row that is no JSON, rather than losing its text.
+        F.parse_json("json_string").alias("json_string")
         if raw.schema["json_string"].dataType.typeName() != "variant"
         else F.col("json_string"),
         "loaded_at",

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +19,27 @@ from pyspark.sql import functions as F
 # restriction is a shuffled semi join, which has no size limit.
 MAX_BROADCAST_KEYS = 200_000
 
+# Largest table, in bytes, that :func:`spread` deals out.
+SMALL_TABLE = 256 << 20
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet.
+
+    Any other fault is raised: a table that can not be read is not an empty one."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
@@ -88,22 +104,19 @@ def restrict_to_keys(big: DataFrame, keys: DataFrame, key: str, max_broadcast: i
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it has fewer splits.
+    """Deal the rows of a small table over the session's cores.
 
-    A raw table held in one unsplittable file (one Parquet row group) scans
-    as a single task, and parsing it would use one core.  When the scan has
-    fewer partitions than the default parallelism, rows are redistributed
-    round-robin; a large input already has many more splits than cores and
-    is left as it is, so no shuffle is added where the scan is parallel."""
+    A table held in one unsplittable file (one Parquet row group) scans as a
+    single task, and parsing it would use one core.  Spark's own size estimate
+    decides, so nothing runs for it, and a table of more than ``SMALL_TABLE`` bytes,
+    which has splits of its own, is never shuffled."""
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
     except Exception:
         # A remote (Spark Connect) session exposes neither; leave the scan as is.
         return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if size <= SMALL_TABLE else df
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
