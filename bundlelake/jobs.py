@@ -23,7 +23,7 @@ from bundlelake.plans import patients as pat
 from bundlelake.plans import refresh
 from bundlelake.plans import reports as rep
 from bundlelake.sources import endpoints, landing, load
-from bundlelake.sources.tables import publish_view, read_table, run_dir
+from bundlelake.sources.tables import publish_view, read_table, read_written, run_dir
 from bundlelake.streaming import streams
 
 # Roles the published masked views are made for by default.
@@ -329,6 +329,31 @@ def full_reload_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _variant_rows(rebuilt)
 
 
+def rejected_files(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Files that loads rejected, with reason and time, to ask the feeds for them again.
+
+    Pass the same ``work`` folder to keep the rejects between runs."""
+    work = work or run_dir(spark, "load")
+    landed, raw = _landed(spark, tables_dir), _raw(spark, tables_dir)
+    before = read_written(spark, f"{work}/raw", load.RAW_SCHEMA)
+    held = raw if before is None else raw.select(*load.RAW_SCHEMA_COLUMNS).union(before)
+    load.load_landed_bundles(landed, held, f"{work}/raw", f"{work}/rejects")
+    return load.rejected_files(landed, spark.read.schema(load.REJECTS_SCHEMA).parquet(f"{work}/rejects"))
+
+
+def drop_resent_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the raw table with one row per distinct document and switch
+    the catalog table ``raw_bundles`` to it; returns its rows."""
+    work = run_dir(spark, "distinct-documents")
+    load.drop_resent_documents(_raw(spark, tables_dir), f"{work}/v-1", f"{work}/loaded-paths")
+    return refresh.swap_table(spark, "raw_bundles", f"{work}/v-1").select("source_file", "json_string", "loaded_at", "copies")
+
+
+def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conditions, encounters and observations of each patient in one dated record."""
+    return rep.patient_timeline(ent.entries(_raw(spark, tables_dir)))
+
+
 def compact_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the raw table with parsed documents and switch the catalog
     table ``raw_bundles`` to it; returns its rows."""

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bundlelake.functions.json import json_date, json_double, json_string
 from bundlelake.sources.tables import checkpointed
 
 
@@ -238,6 +239,33 @@ def patient_counts_by_city(patients: DataFrame, conditions: DataFrame) -> DataFr
     )
 
 
+def patient_timeline(entries: DataFrame) -> DataFrame:
+    """Dated conditions, encounters and observations per patient, from bundle entries.
+
+    A condition is recognised by its request, the others by their resource type.
+    Each has the date, description and, for observations, value and unit that its kind
+    records; rows that agree in everything appear once, so re-sent bundles add nothing."""
+    kind_of = F.upper(json_string("entry", "$.resource.resourceType"))
+    kind = F.when(F.upper(json_string("entry", "$.request.url")) == "CONDITION", "CONDITION").when(kind_of.isin("ENCOUNTER", "OBSERVATION"), kind_of)
+    by_kind = lambda condition, encounter, observation: (
+        F.when(F.col("kind") == "CONDITION", condition).when(F.col("kind") == "ENCOUNTER", encounter).otherwise(observation)
+    )
+    rows = entries.where(F.col("patient_id").isNotNull()).withColumn("kind", kind).where(F.col("kind").isNotNull())
+    observed = lambda value: by_kind(F.lit(None), F.lit(None), value)
+    amount = F.expr("try_variant_get(entry, '$.resource.valueQuantity.value', 'variant')")
+    is_number = F.schema_of_variant(amount).rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)")
+    text = json_string("entry", "$.resource.code.text")
+    return rows.select(
+        "patient_id",
+        by_kind(*[json_date("entry", f"$.resource.{p}") for p in ("onsetDateTime", "period.start", "effectiveDateTime")]).alias("event_date"),
+        "kind",
+        json_string("entry", "$.fullUrl").alias("event_id"),
+        F.upper(by_kind(text, json_string("entry", "$.resource.type[0].text"), text)).alias("description"),
+        observed(F.when(is_number, json_double("entry", "$.resource.valueQuantity.value"))).cast("double").alias("value"),
+        observed(json_string("entry", "$.resource.valueQuantity.unit")).cast("string").alias("unit"),
+    ).distinct()
+
+
 def orphan_conditions(patients: DataFrame, conditions: DataFrame) -> DataFrame:
     """Condition rows that reach no patient row: no patient id in the bundle,
     or an id the patients model has no row for (its Patient entry was

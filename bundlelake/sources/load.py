@@ -163,11 +163,11 @@ def document_hash(doc: str) -> Column:
     return F.sha2(canonical_json(doc), 256)
 
 
-def _raw_docs(raw: DataFrame) -> DataFrame:
+def _raw_docs(raw: DataFrame, *, keep: str | None = None) -> DataFrame:
     js = raw.schema["json_string"].dataType.typeName()
     doc = F.col("json_string") if js == "variant" else F.try_parse_json("json_string")
     return spread(raw.select("source_file", "loaded_at", "json_string")).select(
-        "source_file", "loaded_at", doc.alias("doc")
+        "source_file", "loaded_at", doc.alias("doc"), *([keep] if keep else [])
     )
 
 
@@ -265,6 +265,37 @@ def full_reload(landed: DataFrame, raw_target: str, rejects_target: str) -> Data
     return spark.read.parquet(raw_target)
 
 
+def drop_resent_documents(raw: DataFrame, target: str, paths_target: str) -> DataFrame:
+    """Write the raw table with one row per distinct document to ``target``.
+
+    The least path that holds a document stays, with its earliest load there, and
+    ``copies`` counts the rows that held it.  ``paths_target`` gets every path of the
+    old table, so that later loads still skip the files whose rows went.  Both must be new
+    locations; switch readers afterwards.  Returns a reader of the new table."""
+    text = F.col("json_string") if raw.schema["json_string"].dataType.typeName() != "variant" else F.to_json("json_string")
+    docs = _raw_docs(raw.withColumn("json_string", text), keep="json_string")
+    # Text that is no JSON is a document of its own.
+    docs = docs.withColumn("h", F.coalesce(document_hash("doc"), F.sha2("json_string", 256))).drop("doc")
+    per_path = docs.groupBy("h", "source_file").agg(
+        F.min("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("_rows"), F.any_value("json_string").alias("json_string")
+    )
+    kept = per_path.groupBy("h").agg(
+        F.min(F.struct("source_file", "loaded_at")).alias("first"),
+        F.sum("_rows").cast("bigint").alias("copies"),
+        F.any_value("json_string").alias("json_string"),
+    )
+    kept = kept.select("first.source_file", F.parse_json("json_string").alias("json_string"), "first.loaded_at", "copies")
+    raw.select("source_file").distinct().write.mode("errorifexists").parquet(paths_target)
+    kept.write.mode("errorifexists").parquet(target)
+    return raw.sparkSession.read.parquet(target)
+
+
+def rejected_files(landed: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Recorded rejects with the feed to ask for each file again."""
+    feeds = landed.select("file_path", "modified_at", "feed")
+    return rejects.join(feeds, ["file_path", "modified_at"]).select("feed", "file_path", "modified_at", "reason", "rejected_at")
+
+
 def compact_raw(raw: DataFrame, target: str) -> DataFrame:
     """Rewrite the raw table as Parquet with documents stored parsed
     (VARIANT), every row kept as often as it occurs.  ``target`` must be a
