@@ -6,12 +6,15 @@ bytes), ``bronze_bundles`` (the raw table as earlier loads left it),
 ``endpoint_snapshots``, ``mask_policies`` and ``mask_bindings``.
 
 Jobs that write (loads, rebuilds, streams, incremental updates) write under
-a new folder inside the session's shared checkpoint folder and return what
-they wrote, read back.
+``work`` and return what they wrote, read back.  Pass the same lasting folder to
+every run, and a run takes up where the last one ended or stopped.  Without it
+they use a new folder inside the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -310,14 +313,18 @@ def _variant_rows(df: DataFrame) -> DataFrame:
     return df.select("source_file", F.try_parse_json("json_string").alias("json_string"))
 
 
-def load_landed_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _load_new(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
+    """Load the landed files that neither the raw table nor ``work/raw`` holds."""
+    raw = _raw(spark, tables_dir)
+    before = read_written(spark, f"{work}/raw", load.RAW_SCHEMA)
+    held = raw if before is None else raw.select(*load.RAW_SCHEMA_COLUMNS).union(before)
+    return load.load_landed_bundles(_landed(spark, tables_dir), held, f"{work}/raw", f"{work}/rejects")
+
+
+def load_landed_bundles(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Append newly landed valid files to the raw table; returns the rows
     appended (source_file, json_string as VARIANT)."""
-    work = run_dir(spark, "load")
-    appended = load.load_landed_bundles(
-        _landed(spark, tables_dir), _raw(spark, tables_dir), f"{work}/raw", f"{work}/rejects"
-    )
-    return _variant_rows(appended)
+    return _variant_rows(_load_new(spark, tables_dir, work or run_dir(spark, "load")))
 
 
 def full_reload_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,15 +337,11 @@ def full_reload_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_files(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Files that loads rejected, with reason and time, to ask the feeds for them again.
-
-    Pass the same ``work`` folder to keep the rejects between runs."""
+    """Files that loads rejected, with reason and time, to ask the feeds for them again."""
     work = work or run_dir(spark, "load")
-    landed, raw = _landed(spark, tables_dir), _raw(spark, tables_dir)
-    before = read_written(spark, f"{work}/raw", load.RAW_SCHEMA)
-    held = raw if before is None else raw.select(*load.RAW_SCHEMA_COLUMNS).union(before)
-    load.load_landed_bundles(landed, held, f"{work}/raw", f"{work}/rejects")
-    return load.rejected_files(landed, spark.read.schema(load.REJECTS_SCHEMA).parquet(f"{work}/rejects"))
+    _load_new(spark, tables_dir, work)
+    rejects = spark.read.schema(load.REJECTS_SCHEMA).parquet(f"{work}/rejects")
+    return load.rejected_files(_landed(spark, tables_dir), rejects)
 
 
 def drop_resent_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,75 +366,81 @@ def compact_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.swap_table(spark, "raw_bundles", path).select("source_file", "json_string", "loaded_at")
 
 
-def refresh_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_from_landing(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Scheduled run: load, rebuild both models, publish masked views per
     role, and return the flagship report."""
     policies, bindings = _mask_config(spark, tables_dir)
     return refresh.refresh(
-        spark, _landed(spark, tables_dir), _raw(spark, tables_dir), run_dir(spark, "refresh"),
+        spark, _landed(spark, tables_dir), _raw(spark, tables_dir), work or run_dir(spark, "refresh"),
         policies, bindings, DEFAULT_ROLES,
     )
 
 
-def incremental_patients_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    # A file stream reads a folder or a pattern, not one file.
+    path = f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+    return streams.table_stream(spark, path, max_files=STREAM_FILES_PER_BATCH)
+
+
+def _follow_loads(
+    spark: SparkSession, tables_dir: str, work: str, build: Callable[[DataFrame], DataFrame], log: str
+) -> None:
+    """Load new files, then write ``build`` of all raw rows not applied yet to ``log``.
+
+    The raw table and the loads after it are streams with their own progress, so
+    what a stopped run loaded but did not apply is applied by the next one."""
+    _load_new(spark, tables_dir, work)
+    loads = streams.table_stream(spark, f"{work}/raw")
+    for source, rows in (("raw", _table_stream(spark, tables_dir, "bronze_bundles")), ("loads", loads)):
+        streams.stream_log(rows, build, f"{log}/source={source}", f"{work}/progress/{source}")
+
+
+def incremental_patients_merge(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Upsert the patients touched by a load into the patients table built
     from the raw table before it; returns the table after the merge."""
-    work = run_dir(spark, "patients-merge")
-    raw = _raw(spark, tables_dir)
-    state, patients = f"{work}/patient_state", f"{work}/patients"
-    inc.initialise_patients(raw, state, patients)
-    new_rows = load.load_landed_bundles(_landed(spark, tables_dir), raw, f"{work}/raw", f"{work}/rejects")
-    inc.merge_patient_state(spark, state, patients, inc.patient_delta_state(new_rows))
-    return inc.read_patients(spark, patients)
+    work = work or run_dir(spark, "patients-merge")
+    _follow_loads(spark, tables_dir, work, inc.patient_changes, f"{work}/patients")
+    return inc.read_patients(spark, f"{work}/patients")
 
 
-def incremental_conditions_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_conditions_append(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Append the conditions of a load to the conditions table built from
-    the raw table before it; returns the appended rows."""
-    work = run_dir(spark, "conditions-append")
-    raw = _raw(spark, tables_dir)
-    target = f"{work}/conditions"
-    cond.build_conditions(raw).write.parquet(target)
-    new_rows = load.load_landed_bundles(_landed(spark, tables_dir), raw, f"{work}/raw", f"{work}/rejects")
-    return inc.append_conditions(new_rows, target)
-
-
-def _table_glob(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+    the raw table before it; returns the rows appended since it was built."""
+    work = work or run_dir(spark, "conditions-append")
+    _follow_loads(spark, tables_dir, work, cond.build_conditions, f"{work}/conditions")
+    return inc.read_log(spark, f"{work}/conditions/source=loads", cond.CONDITION_SCHEMA).drop("batch")
 
 
-def stream_load_landed_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_load_landed_bundles(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Load the landing area as a file stream into the raw table; returns
     every row the stream appended."""
-    work = run_dir(spark, "stream-load")
-    landed = streams.table_stream(spark, _table_glob(tables_dir, "landed_files"), max_files=STREAM_FILES_PER_BATCH)
+    work = work or run_dir(spark, "stream-load")
+    landed = _table_stream(spark, tables_dir, "landed_files")
     streams.stream_load(landed, _raw(spark, tables_dir), f"{work}/raw", f"{work}/rejects", f"{work}/checkpoint")
-    return _variant_rows(inc.read_or_empty(spark, f"{work}/raw", load.RAW_SCHEMA))
+    appended = read_written(spark, f"{work}/raw", load.RAW_SCHEMA)
+    return _variant_rows(spark.createDataFrame([], load.RAW_SCHEMA) if appended is None else appended)
 
 
-def stream_build_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_build_conditions(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Maintain the conditions table from the raw table as a stream."""
-    work = run_dir(spark, "stream-conditions")
-    raw = streams.table_stream(spark, _table_glob(tables_dir, "bronze_bundles"), max_files=STREAM_FILES_PER_BATCH)
+    work = work or run_dir(spark, "stream-conditions")
+    raw = _table_stream(spark, tables_dir, "bronze_bundles")
     streams.stream_conditions(raw, f"{work}/conditions", f"{work}/checkpoint")
     return spark.read.schema(cond.CONDITION_SCHEMA).parquet(f"{work}/conditions")
 
 
-def stream_patients_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_patients_upsert(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Maintain the patients table from the raw table as a stream."""
-    work = run_dir(spark, "stream-patients")
-    raw = streams.table_stream(spark, _table_glob(tables_dir, "bronze_bundles"), max_files=STREAM_FILES_PER_BATCH)
-    streams.stream_patients(raw, f"{work}/patient_state", f"{work}/patients", f"{work}/checkpoint")
+    work = work or run_dir(spark, "stream-patients")
+    streams.stream_patients(_table_stream(spark, tables_dir, "bronze_bundles"), f"{work}/patients", f"{work}/checkpoint")
     return inc.read_patients(spark, f"{work}/patients")
 
 
-def stream_conditions_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_conditions_by_sex(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Keep the flagship report current from the raw table as a stream."""
-    work = run_dir(spark, "stream-report")
-    raw = streams.table_stream(spark, _table_glob(tables_dir, "bronze_bundles"), max_files=STREAM_FILES_PER_BATCH)
-    streams.stream_sex_report(raw, f"{work}/state", f"{work}/checkpoint")
-    report = spark.read.parquet(f"{work}/state/report")
-    return report.orderBy(F.desc("patient_count"), "patient_sex", "condition_desc")
+    work = work or run_dir(spark, "stream-report")
+    streams.stream_sex_report(_table_stream(spark, tables_dir, "bronze_bundles"), f"{work}/state", f"{work}/checkpoint")
+    return inc.read_sex_report(spark, f"{work}/state").orderBy(F.desc("patient_count"), "patient_sex", "condition_desc")
 
 
 def publish_role_views(spark: SparkSession, tables_dir: str, roles: list[str | None] | None = None) -> DataFrame:

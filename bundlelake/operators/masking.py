@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,10 +30,6 @@ from pyspark.sql import functions as F
 
 from bundlelake.functions.json import lit_sql
 
-# Configuration tables are small and fixed; reading more rows than this
-# means the wrong table was passed, so it fails instead of collecting it.
-MAX_CONFIG_ROWS = 10_000
-
 # Metadata key that records a column's bound policy.
 POLICY_METADATA_KEY = "masking_policy"
 
@@ -55,19 +52,14 @@ class Policy:
         return F.when(self.is_clear(role), column).otherwise(F.lit(self.token))
 
 
-def _take_config(df: DataFrame, what: str) -> list:
-    rows = df.take(MAX_CONFIG_ROWS + 1)
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it is not a configuration table")
-    return rows
-
-
-def read_policies(mask_policies: DataFrame) -> dict[str, Policy]:
-    """Policies by exact name."""
-    rows = _take_config(mask_policies.select("policy_name", "clear_roles", "token", "value_type"), "mask_policies")
+def read_policies(mask_policies: DataFrame, names: Iterable[str] | None = None) -> dict[str, Policy]:
+    """Policies by exact name; only those in ``names``, if given."""
+    rows = mask_policies.select("policy_name", "clear_roles", "token", "value_type")
+    if names is not None:
+        rows = rows.where(F.col("policy_name").isin(*set(names)))
     return {
         r.policy_name: Policy(r.policy_name, tuple(r.clear_roles or ()), r.token, r.value_type or "string")
-        for r in rows
+        for r in rows.collect()
     }
 
 
@@ -76,10 +68,8 @@ def read_bindings(mask_bindings: DataFrame, model_name: str) -> dict[str, str]:
 
     Repeated binding rows are copies and collapse; two different policies
     on one column are an error."""
-    rows = _take_config(
-        mask_bindings.where(F.col("model_name") == F.lit(model_name)).select("column_name", "policy_name").distinct(),
-        "mask_bindings",
-    )
+    of_model = mask_bindings.where(F.col("model_name") == F.lit(model_name))
+    rows = of_model.select("column_name", "policy_name").distinct().collect()
     out: dict[str, str] = {}
     for r in rows:
         col = r.column_name.lower()
@@ -119,7 +109,8 @@ def read_as_role(
     model_name: str = "stg_patients",
 ) -> DataFrame:
     """The patients model as ``role`` reads it."""
-    return apply_masks(patients, read_bindings(mask_bindings, model_name), read_policies(mask_policies), role)
+    bindings = read_bindings(mask_bindings, model_name)
+    return apply_masks(patients, bindings, read_policies(mask_policies, bindings.values()), role)
 
 
 def mask_column(
@@ -127,7 +118,7 @@ def mask_column(
 ) -> DataFrame:
     """(patient_id, masked_value): one chosen column under one named policy,
     whether or not that policy is bound anywhere."""
-    policies = read_policies(mask_policies)
+    policies = read_policies(mask_policies, [policy])
     resolved = _resolve(patients, {column.lower(): policy}, policies)
     actual, pol = resolved[column.lower()]
     return patients.select("patient_id", pol.apply(F.col(actual), role).alias("masked_value"))
@@ -140,7 +131,7 @@ def mask_audit(
     """Per bound column: rows showing the policy's token and rows exposed
     (all others, NULLs included), over the whole masked table in one pass."""
     bindings = read_bindings(mask_bindings, model_name)
-    policies = read_policies(mask_policies)
+    policies = read_policies(mask_policies, bindings.values())
     resolved = _resolve(patients, bindings, policies)
     masked = apply_masks(patients, bindings, policies, role)
     aggs = []
@@ -173,7 +164,7 @@ def role_masked_cells(
     """(role, patient_rows, masked_cells) for each distinct role, in the
     given order, computed for all roles in a single pass over the table."""
     bindings = read_bindings(mask_bindings, model_name)
-    policies = read_policies(mask_policies)
+    policies = read_policies(mask_policies, bindings.values())
     resolved = _resolve(patients, bindings, policies)
     unique: list[str | None] = []
     for r in roles:

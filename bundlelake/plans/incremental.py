@@ -1,223 +1,115 @@
 """Keeping the models current as new raw rows arrive, without rebuilding.
 
-Conditions only grow: the conditions of new raw rows are appended.
-
-Patients merge: a patient row depends on every bundle of its id, but only
-through minimums (:mod:`bundlelake.plans.patients`), so a *state* row per
-id (the pre-label minimums and the chosen entry's values with its key) is
-enough to merge new bundles in, in any order and batching.
-
-Tables that are updated in place are Parquet tables partitioned by a hash
-bucket of their key.  An update computes the new rows of every bucket it
-touches and overwrites just those partitions (dynamic partition overwrite),
-so the rewrite cost follows the size of the update, not of the table.  The
-merged rows are checkpointed before the overwrite, so the write never reads
-the partitions it replaces, and a failed write leaves the old partitions.
+Every table kept here is a *log*: a Parquet table with one partition per batch of raw
+rows (``batch=<id>``).  A batch is computed from its raw rows and from the partitions
+before it, and overwrites only its own partition.  So rows of earlier batches are
+never rewritten, and a batch that stopped at any step can be run again.
+
+Readers merge a log when they read it.  Patients merge through minimums
+(:mod:`bundlelake.plans.patients`), so their log holds one state row per id and batch,
+and the batches may come in any order.  :func:`compact` merges a log that has grown
+many partitions into a new one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bundlelake.plans import conditions as cond
 from bundlelake.plans import patients as pat
-from bundlelake.sources.tables import checkpointed, key_set, read_written, within
-
-# Buckets of an upserted table: the unit an update rewrites.  More buckets
-# mean smaller rewrites and more files.
-DEFAULT_BUCKETS = 64
+from bundlelake.sources.tables import key_set, read_written, within
 
-# Report rows: condition rows per (patient_id, condition_desc).
+# Condition rows per patient and description.
 COUNT_SCHEMA = "patient_id string, condition_desc string, n bigint"
+# Changes of the report's counts.
+REPORT_SCHEMA = "patient_sex string, condition_desc string, n bigint"
+
+
+def write_batch(rows: DataFrame, log: str, batch: int) -> None:
+    """Make ``rows`` the partition of ``batch``, in place of what an earlier try left."""
+    rows.write.mode("overwrite").parquet(f"{log}/batch={batch}")
+
+
+def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
+    """All rows of a log with their ``batch``; none if nothing has been written yet."""
+    schema += ", batch bigint"
+    written = read_written(spark, log, schema)
+    return spark.createDataFrame([], schema) if written is None else written
+
+
+def compact(rows: DataFrame, merge: Callable[[DataFrame], DataFrame], target: str) -> None:
+    """Write the log ``rows`` to ``target``, a new folder, with all batches but the last merged.
+
+    The last one keeps its partition, since a stream may still have to run it again."""
+    last = rows.agg(F.max("batch")).first()[0]
+    if last is None:
+        rows.write.mode("errorifexists").parquet(target)
+        return
+    old = merge(rows.where(F.col("batch") < last)).withColumn("batch", F.lit(-1).cast("bigint"))
+    old.unionByName(rows.where(F.col("batch") == last)).write.mode("errorifexists").partitionBy("batch").parquet(target)
+
+
+# --- patients -----------------------------------------------------------------
+
+
+def patient_changes(new_raw: DataFrame) -> DataFrame:
+    """One state row per patient id of the new raw rows."""
+    return pat.patient_state(new_raw)
+
+
+def read_patients(spark: SparkSession, log: str) -> DataFrame:
+    """The patients model, merged from its log."""
+    return pat.finish(pat.merge_state(read_log(spark, log, pat.STATE_SCHEMA)))
+
+
+# --- the condition-by-sex report ------------------------------------------------
+
 
+def condition_counts(conditions: DataFrame) -> DataFrame:
+    """Condition rows per patient and description."""
+    return conditions.groupBy("patient_id", "condition_desc").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
+def merge_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("patient_id", "condition_desc").agg(F.sum("n").cast("bigint").alias("n"))
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, or an empty frame of ``schema`` if none yet."""
-    written = read_written(spark, path)
-    return spark.createDataFrame([], schema + ", bucket int") if written is None else written
 
+def _terms(counts: DataFrame, state: DataFrame) -> DataFrame:
+    patients = pat.finish(pat.merge_state(state)).select("patient_id", "patient_sex")
+    return merge_counts(counts).join(patients, "patient_id").select("patient_sex", "condition_desc", "n")
 
-def upsert_buckets(
-    spark: SparkSession, path: str, merged: DataFrame, key: str, buckets: int
-) -> None:
-    """Overwrite the buckets of ``path`` that ``merged`` covers with
-    ``merged`` (which must hold every row of those buckets)."""
-    # One task per bucket writes it, so each rewrite leaves one file per bucket.
-    out = merged.withColumn("bucket", bucket_of(F.col(key), buckets)).repartition(buckets, "bucket")
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
 
+def update_sex_report(spark: SparkSession, new_raw: DataFrame, work: str, batch: int) -> DataFrame:
+    """Fold new raw rows into the condition-by-sex report kept under ``work``; returns the report.
 
-def touched_buckets(delta: DataFrame, key: str, buckets: int) -> list[int]:
-    """Bucket numbers a delta touches; at most ``buckets`` values."""
-    rows = delta.select(bucket_of(F.col(key), buckets).alias("b")).distinct().collect()
-    return sorted(r.b for r in rows)
+    The report is a sum over patients of their condition rows per description, under
+    the patient's sex.  Only patients of the new rows can change their terms, so the
+    batch writes the difference between their new and their old ones.  A condition
+    whose patient arrives later is counted when it does."""
+    counts_log, state_log = f"{work}/condition_counts", f"{work}/patient_state"
+    write_batch(condition_counts(cond.build_conditions(new_raw)), counts_log, batch)
+    write_batch(patient_changes(new_raw), state_log, batch)
 
+    known = F.col("patient_id").isNotNull() & (F.col("batch") <= batch)
+    counts = read_log(spark, counts_log, COUNT_SCHEMA).where(known)
+    state = read_log(spark, state_log, pat.STATE_SCHEMA).where(known)
+    this, before = F.col("batch") == batch, F.col("batch") < batch
+    ids = counts.where(this).select("patient_id").union(state.where(this).select("patient_id"))
+    touched = key_set(ids, "patient_id")
+    counts, state = within(counts, touched, "patient_id"), within(state, touched, "patient_id")
+    old = _terms(counts.where(before), state.where(before)).withColumn("n", -F.col("n"))
+    write_batch(merge_report(_terms(counts, state).unionByName(old)), f"{work}/report", batch)
+    return read_sex_report(spark, work)
 
-def _in_buckets(df: DataFrame, bs: list[int]) -> DataFrame:
-    return df.where(F.col("bucket").isin(bs)).drop("bucket")
 
+def merge_report(changes: DataFrame) -> DataFrame:
+    merged = changes.groupBy("patient_sex", "condition_desc").agg(F.sum("n").cast("bigint").alias("n"))
+    return merged.where(F.col("n") != 0)
 
-def merge_patient_state(
-    spark: SparkSession, state_path: str, patients_path: str, new_state: DataFrame, buckets: int = DEFAULT_BUCKETS
-) -> list[int]:
-    """Merge per-entry (or per-id) state rows into the state table and
-    rewrite the matching buckets of the published patients table.
 
-    Returns the buckets that were rewritten."""
-    bs = touched_buckets(new_state, "patient_id", buckets)
-    if not bs:
-        return bs
-    old = _in_buckets(read_or_empty(spark, state_path, pat.STATE_SCHEMA), bs)
-    merged = checkpointed(pat.merge_state(old.unionByName(new_state.select(*old.columns))))
-    upsert_buckets(spark, state_path, merged, "patient_id", buckets)
-    upsert_buckets(spark, patients_path, pat.finish(merged), "patient_id", buckets)
-    return bs
-
-
-def patient_delta_state(new_raw: DataFrame) -> DataFrame:
-    """State rows of the Patient entries in new raw rows."""
-    return pat.entry_state(pat.patient_entries(new_raw))
-
-
-def initialise_patients(raw: DataFrame, state_path: str, patients_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write the state and patients tables of a whole raw table."""
-    state = checkpointed(pat.patient_state(raw))
-    upsert_buckets(raw.sparkSession, state_path, state, "patient_id", buckets)
-    upsert_buckets(raw.sparkSession, patients_path, pat.finish(state), "patient_id", buckets)
-
-
-def read_patients(spark: SparkSession, patients_path: str) -> DataFrame:
-    """The published patients table, in model column order (empty when no
-    patient has been written yet)."""
-    columns = [c for c, _ in pat.PATIENT_COLUMNS]
-    written = read_written(spark, patients_path, pat.PATIENT_SCHEMA + ", bucket int")
-    return spark.createDataFrame([], pat.PATIENT_SCHEMA) if written is None else written.select(*columns)
-
-
-def append_conditions(new_raw: DataFrame, conditions_path: str) -> DataFrame:
-    """Append the conditions of new raw rows; existing rows are untouched.
-    Returns the appended rows (computed once, checkpointed)."""
-    rows = checkpointed(cond.build_conditions(new_raw))
-    rows.write.mode("append").parquet(conditions_path)
-    return rows
-
-
-# --- the condition-by-sex report kept current --------------------------------
-
-
-def _contributions(counts: DataFrame, patients: DataFrame) -> DataFrame:
-    j = counts.where(F.col("patient_id").isNotNull()).join(
-        patients.select("patient_id", "patient_sex"), "patient_id", "inner"
-    )
-    return j.groupBy("patient_sex", "condition_desc").agg(F.sum("n").cast("bigint").alias("n"))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    return read_written(spark, path) is not None
-
-
-def _mark(spark: SparkSession, path: str) -> None:
-    spark.range(1).coalesce(1).write.mode("overwrite").parquet(path)
-
-
-def update_sex_report(
-    spark: SparkSession, new_raw: DataFrame, work: str, batch_id: int, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Fold new raw rows into the condition-by-sex report kept under
-    ``work`` (state tables plus the report) and return the new report.
-
-    The report is a sum over patients of (condition rows per description) x
-    (the patient's sex).  Only patients touched by the new rows can change
-    their term, so the update subtracts their old terms and adds their new
-    ones; a condition whose patient arrives later is counted when it does.
-
-    Sums are not idempotent, so a batch is applied in two phases: its new
-    table contents are first staged under ``staging/<batch_id>`` and marked
-    ready, then copied over the live buckets and marked done.  A replayed
-    batch that is done is skipped; one that is ready is re-applied from
-    the staged copy; otherwise the live tables are untouched and it is
-    computed again."""
-    state_path, patients_path = f"{work}/patient_state", f"{work}/patients"
-    counts_path, report_path = f"{work}/condition_counts", f"{work}/report"
-    stage = f"{work}/staging/{batch_id}"
-    if _exists(spark, f"{work}/done/{batch_id}"):
-        return spark.read.parquet(report_path)
-    if not _exists(spark, f"{stage}/_ready"):
-        _stage_sex_report(spark, new_raw, work, stage, buckets)
-        _mark(spark, f"{stage}/_ready")
-    for name, path in (("condition_counts", counts_path), ("patient_state", state_path), ("patients", patients_path)):
-        staged = read_written(spark, f"{stage}/{name}")
-        if staged is not None:
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-    spark.read.parquet(f"{stage}/report").coalesce(1).write.mode("overwrite").parquet(report_path)
-    _mark(spark, f"{work}/done/{batch_id}")
-    return spark.read.parquet(report_path)
-
-
-def _stage_sex_report(spark: SparkSession, new_raw: DataFrame, work: str, stage: str, buckets: int) -> None:
-    state_path, patients_path = f"{work}/patient_state", f"{work}/patients"
-    counts_path, report_path = f"{work}/condition_counts", f"{work}/report"
-
-    delta_counts = checkpointed(
-        cond.build_conditions(new_raw)
-        .groupBy("patient_id", "condition_desc")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    )
-    delta_state = checkpointed(patient_delta_state(new_raw))
-    touched = delta_counts.select("patient_id").unionByName(delta_state.select("patient_id"))
-    touched = key_set(touched.where(F.col("patient_id").isNotNull()), "patient_id")
-
-    old_counts = read_or_empty(spark, counts_path, COUNT_SCHEMA)
-    old_state = read_or_empty(spark, state_path, pat.STATE_SCHEMA)
-    old_patients = read_or_empty(spark, patients_path, pat.PATIENT_SCHEMA).drop("bucket")
-    old_terms = _contributions(
-        within(old_counts.drop("bucket"), touched, "patient_id"),
-        within(old_patients, touched, "patient_id"),
-    )
-
-    new_counts = old_counts.drop("bucket")
-    bs = touched_buckets(delta_counts, "patient_id", buckets)
-    if bs:
-        merged = (
-            _in_buckets(old_counts, bs).unionByName(delta_counts)
-            .groupBy("patient_id", "condition_desc").agg(F.sum("n").cast("bigint").alias("n"))
-        )
-        merged = checkpointed(merged.withColumn("bucket", bucket_of(F.col("patient_id"), buckets)))
-        merged.write.partitionBy("bucket").parquet(f"{stage}/condition_counts")
-        new_counts = old_counts.where(~F.col("bucket").isin(bs)).drop("bucket").unionByName(merged.drop("bucket"))
-
-    new_patients = old_patients
-    ps = touched_buckets(delta_state, "patient_id", buckets)
-    if ps:
-        merged_state = pat.merge_state(_in_buckets(old_state, ps).unionByName(delta_state.select(*[c for c in old_state.columns if c != "bucket"])))
-        merged_state = checkpointed(merged_state.withColumn("bucket", bucket_of(F.col("patient_id"), buckets)))
-        merged_state.write.partitionBy("bucket").parquet(f"{stage}/patient_state")
-        merged_patients = pat.finish(merged_state.drop("bucket")).withColumn("bucket", bucket_of(F.col("patient_id"), buckets))
-        merged_patients.write.partitionBy("bucket").parquet(f"{stage}/patients")
-        staged_patients = spark.read.parquet(f"{stage}/patients").drop("bucket")
-        new_patients = old_patients.where(~bucket_of(F.col("patient_id"), buckets).isin(ps)).unionByName(staged_patients)
-
-    new_terms = _contributions(
-        within(new_counts, touched, "patient_id"),
-        within(new_patients, touched, "patient_id"),
-    )
-    report = read_written(spark, report_path)
-    if report is None:
-        report = spark.createDataFrame([], "patient_sex string, condition_desc string, patient_count bigint")
-    parts = (
-        report.select("patient_sex", "condition_desc", F.col("patient_count").alias("n"))
-        .unionByName(new_terms)
-        .unionByName(old_terms.select("patient_sex", "condition_desc", (-F.col("n")).alias("n")))
-    )
-    updated = parts.groupBy("patient_sex", "condition_desc").agg(F.sum("n").cast("bigint").alias("patient_count"))
-    updated.where(F.col("patient_count") != 0).coalesce(1).write.parquet(f"{stage}/report")
+def read_sex_report(spark: SparkSession, work: str) -> DataFrame:
+    """The report as of the last batch."""
+    return merge_report(read_log(spark, f"{work}/report", REPORT_SCHEMA)).withColumnRenamed("n", "patient_count")

@@ -53,7 +53,7 @@ def publish_role_views(
     """One masked view of the patients table per role; returns role -> view
     name.  Unbound columns stay readable by every role."""
     bindings = masking.read_bindings(mask_bindings, "stg_patients")
-    policies = masking.read_policies(mask_policies)
+    policies = masking.read_policies(mask_policies, bindings.values())
     names = {}
     for role in roles:
         if role in names:

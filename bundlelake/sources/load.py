@@ -16,8 +16,9 @@ appends nothing.
 Scale: the landed-files frame carries file contents, by far its widest
 column.  Eligibility is decided on paths alone; contents are then taken
 only for the candidate paths, by a broadcast semi join when the candidate
-set is small (see :func:`~bundlelake.sources.tables.restrict_to_keys`), so
-a routine incremental load never shuffles file contents.
+set is small (see :func:`~bundlelake.sources.tables.within`), so a routine
+incremental load never shuffles file contents.  They are written once, to the
+raw table; rejects are told by reading again the few candidates missing there.
 """
 
 from __future__ import annotations
@@ -34,41 +35,44 @@ from bundlelake.sources.landing import (
     decode,
     is_ignored,
 )
-from bundlelake.sources.tables import checkpointed, key_set, read_written, restrict_to_keys, spread, within
+from bundlelake.sources.tables import checkpointed, key_set, read_written, spread, within
 
 RAW_SCHEMA = "source_file string, json_string string, loaded_at timestamp"
 RAW_SCHEMA_COLUMNS = ["source_file", "json_string", "loaded_at"]
 REJECTS_SCHEMA = "file_path string, reason string, modified_at timestamp, rejected_at timestamp"
 
 
+def loaded_paths(landed: DataFrame, raw: DataFrame) -> DataFrame:
+    """Distinct ``file_path`` values that are both landed and in the raw table.
+
+    With a small landed set (an incremental run, a stream batch) the raw table's
+    paths are scanned but not shuffled."""
+    landed_paths = key_set(landed, "file_path")
+    return within(raw.select(F.col("source_file").alias("file_path")), landed_paths, "file_path").distinct()
+
+
 def classify(landed: DataFrame, raw: DataFrame | None) -> DataFrame:
     """Per landed file, without content: ``ignored``, ``already_loaded`` or
     NULL (a candidate that must be validated)."""
     meta = landed.select("file_path", "feed", "file_size", "modified_at")
-    if raw is not None:
-        # Only the raw paths that are also landed matter; with a small landed
-        # set (an incremental run, a stream batch) they are picked out by a
-        # broadcast semi join, so the raw table's paths are scanned but never
-        # shuffled.
-        landed_paths = key_set(landed.select("file_path"), "file_path")
-        raw_paths = raw.select(F.col("source_file").alias("file_path"))
-        flags = within(raw_paths, landed_paths, "file_path").distinct().withColumn("_loaded", F.lit(True))
-        meta = meta.join(flags, "file_path", "left")
-    else:
+    if raw is None:
         meta = meta.withColumn("_loaded", F.lit(False))
-    pre = (
-        F.when(is_ignored(meta), F.lit(IGNORED))
-        .when(F.coalesce(F.col("_loaded"), F.lit(False)), F.lit(ALREADY_LOADED))
-    )
+    else:
+        meta = meta.join(loaded_paths(landed, raw).withColumn("_loaded", F.lit(True)), "file_path", "left")
+    pre = F.when(is_ignored(meta), F.lit(IGNORED)).when(F.col("_loaded"), F.lit(ALREADY_LOADED))
     return meta.select("file_path", "feed", "file_size", "modified_at", pre.alias("pre_status"))
 
 
+def new_paths(classified: DataFrame) -> DataFrame:
+    """The candidate paths of :func:`classify`, as a key set."""
+    return key_set(classified.where(F.col("pre_status").isNull()), "file_path")
+
+
 def candidates(landed: DataFrame, raw: DataFrame | None) -> DataFrame:
     """Decoded landed files that a load would copy or reject."""
     if raw is None:
         return decode(landed.where(~is_ignored(landed)))
-    keys = classify(landed, raw).where(F.col("pre_status").isNull()).select("file_path")
-    return decode(restrict_to_keys(landed, keys, "file_path"))
+    return decode(within(landed, new_paths(classify(landed, raw)), "file_path"))
 
 
 def load_rows(landed: DataFrame, raw: DataFrame | None) -> DataFrame:
@@ -94,8 +98,8 @@ def feed_load_health(landed: DataFrame, raw: DataFrame | None) -> DataFrame:
 
 
 def _outcomes(landed: DataFrame, raw: DataFrame | None) -> DataFrame:
-    pre = classify(landed, raw)
-    verdicts = candidates(landed, raw).select("file_path", "reason")
+    pre = checkpointed(classify(landed, raw))
+    verdicts = decode(within(landed, new_paths(pre), "file_path")).select("file_path", "reason")
     j = pre.join(verdicts, "file_path", "left")
     status = F.coalesce(
         F.col("pre_status"),
@@ -175,9 +179,10 @@ def edited_in_place_files(landed: DataFrame, raw: DataFrame) -> DataFrame:
     """Landed files at an already loaded path whose current content is
     invalid or equals no document the raw table holds for that path.
 
-    Files are decoded where they lie and reduced to a content hash, so only
-    (path, hash) pairs are joined; file contents are never shuffled."""
-    d = decode(landed.where(~is_ignored(landed))).select(
+    Loaded files are decoded where they lie and reduced to a content hash, so
+    only (path, hash) pairs are joined."""
+    loaded = key_set(loaded_paths(landed, raw), "file_path")
+    d = decode(within(landed.where(~is_ignored(landed)), loaded, "file_path")).select(
         "file_path", "modified_at", "valid", document_hash("doc").alias("h")
     )
     held = _raw_docs(raw).select(
@@ -214,6 +219,23 @@ def duplicate_bundle_files(raw: DataFrame) -> DataFrame:
 # --- jobs that write -------------------------------------------------------
 
 
+def _append_valid(files: DataFrame, raw_target: str) -> None:
+    files.where(F.col("valid")).select(
+        F.col("file_path").alias("source_file"), F.col("text").alias("json_string"), F.current_timestamp().alias("loaded_at")
+    ).write.mode("append").parquet(raw_target)
+
+
+def _record_rejects(landed: DataFrame, paths: DataFrame, rejects_target: str) -> None:
+    """Record why the files at ``paths`` were not loaded, each version of a file once."""
+    files = decode(within(landed, key_set(paths, "file_path"), "file_path")).where(~F.col("valid"))
+    rejects = files.select("file_path", "reason", "modified_at", F.current_timestamp().alias("rejected_at"))
+    known = read_written(landed.sparkSession, rejects_target, REJECTS_SCHEMA)
+    if known is not None:
+        rejects = checkpointed(rejects.join(known, ["file_path", "modified_at"], "left_anti").select(*known.columns))
+    if known is None or not rejects.isEmpty():
+        rejects.write.mode("append").parquet(rejects_target)
+
+
 def load_landed_bundles(
     landed: DataFrame, raw: DataFrame, raw_target: str, rejects_target: str
 ) -> DataFrame:
@@ -221,48 +243,31 @@ def load_landed_bundles(
 
     ``raw`` is the raw table as it stands (what was loaded before);
     ``raw_target`` is where this load appends.  Rejected files are appended
-    to ``rejects_target`` with their reason.  Returns the appended rows as a
-    reader of what was written (source_file, json_string text, loaded_at)."""
+    to ``rejects_target`` with their reason, unless another copy at the same
+    path was loaded.  Returns the appended rows as a reader of what was
+    written (source_file, json_string text, loaded_at)."""
     spark = landed.sparkSession
-    decided = candidates(landed, raw)
-    stamp = F.current_timestamp()
-    decided = decided.select("file_path", "modified_at", "valid", "reason", "text").withColumn("_at", stamp)
-    decided = checkpointed(decided)
-    rejects = decided.where(~F.col("valid")).select("file_path", "reason", "modified_at", F.col("_at").alias("rejected_at"))
-    known = read_written(spark, rejects_target, REJECTS_SCHEMA)
-    if known is not None:
-        # A file is recorded again only once its sender has changed it.
-        rejects = checkpointed(rejects.join(known, ["file_path", "modified_at"], "left_anti").select(*known.columns))
-    if known is None or not rejects.isEmpty():
-        rejects.write.mode("append").parquet(rejects_target)
-    rows = decided.where(F.col("valid")).select(
-        F.col("file_path").alias("source_file"), F.col("text").alias("json_string"), F.col("_at").alias("loaded_at")
-    )
-    before = _paths_at(spark, raw_target)
-    rows.write.mode("append").parquet(raw_target)
+    new = new_paths(classify(landed, raw))
+    before = read_written(spark, raw_target, RAW_SCHEMA)
+    if before is not None:
+        before = key_set(before, "source_file")
+    _append_valid(decode(within(landed, new, "file_path")), raw_target)
     written = spark.read.schema(RAW_SCHEMA).parquet(raw_target)
+    loaded = written.select(F.col("source_file").alias("file_path"))
+    _record_rejects(landed, new.join(loaded, "file_path", "left_anti"), rejects_target)
     return written if before is None else written.join(before, "source_file", "left_anti")
 
 
-def _paths_at(spark: SparkSession, path: str) -> DataFrame | None:
-    written = read_written(spark, path, RAW_SCHEMA)
-    return None if written is None else checkpointed(written.select("source_file").distinct())
-
-
 def full_reload(landed: DataFrame, raw_target: str, rejects_target: str) -> DataFrame:
     """Rebuild the raw table from every landed file, ignoring what was
     loaded before; ``raw_target`` must be a new location, which then
     replaces the old table.  Returns a reader of the rebuilt table."""
-    spark = landed.sparkSession
-    decided = candidates(landed, None).select("file_path", "modified_at", "valid", "reason", "text")
-    decided = checkpointed(decided.withColumn("_at", F.current_timestamp()))
-    decided.where(~F.col("valid")).select(
-        "file_path", "reason", "modified_at", F.col("_at").alias("rejected_at")
-    ).write.mode("append").parquet(rejects_target)
-    decided.where(F.col("valid")).select(
-        F.col("file_path").alias("source_file"), F.col("text").alias("json_string"), F.col("_at").alias("loaded_at")
-    ).write.mode("errorifexists").parquet(raw_target)
-    return spark.read.parquet(raw_target)
+    _append_valid(candidates(landed, None), raw_target)
+    rebuilt = landed.sparkSession.read.schema(RAW_SCHEMA).parquet(raw_target)
+    loaded = rebuilt.select(F.col("source_file").alias("file_path"))
+    missing = landed.where(~is_ignored(landed)).select("file_path").join(loaded, "file_path", "left_anti")
+    _record_rejects(landed, missing, rejects_target)
+    return rebuilt
 
 
 def drop_resent_documents(raw: DataFrame, target: str, paths_target: str) -> DataFrame:

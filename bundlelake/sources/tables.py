@@ -15,10 +15,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest key set that :func:`restrict_to_keys` broadcasts.  Beyond it the
-# restriction is a shuffled semi join, which has no size limit.
-MAX_BROADCAST_KEYS = 200_000
-
 # Largest table, in bytes, that :func:`spread` deals out.
 SMALL_TABLE = 256 << 20
 
@@ -80,27 +76,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def key_set(keys: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """The distinct ``key`` values of ``keys``, materialised and counted once,
-    marked for broadcast when there are at most ``max_broadcast`` of them.
-    Restrict any number of tables by it with :func:`within`."""
-    ks = checkpointed(keys.select(key).distinct())
-    return F.broadcast(ks) if ks.count() <= max_broadcast else ks
-
+def key_set(keys: DataFrame, key: str) -> DataFrame:
+    """The distinct ``key`` values of ``keys``, written once to the shared folder.
 
-def within(big: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``big`` whose ``key`` is in a :func:`key_set` (a semi join)."""
-    return big.join(keys, key, "left_semi")
+    Spark then knows their size in bytes, and broadcasts them or not by that.
+    Restrict any number of tables by the set with :func:`within`."""
+    path = run_dir(keys.sparkSession, "keys")
+    keys.select(key).distinct().write.parquet(path)
+    return keys.sparkSession.read.parquet(path)
 
 
-def restrict_to_keys(big: DataFrame, keys: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Rows of ``big`` whose ``key`` is in ``keys`` (a semi join).
+def within(big: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``big`` whose ``key`` is in a :func:`key_set` (a semi join).
 
-    The key set is materialised and counted first.  When it is small (an
-    incremental run over a few new files) it is broadcast, so ``big`` is
-    filtered where it lies and its wide columns (file contents) are never
-    shuffled; otherwise both sides are shuffled by key."""
-    return within(big, key_set(keys, key, max_broadcast), key)
+    With a small set, as in an incremental run over a few new files, ``big`` is
+    filtered where it lies and its wide columns (file contents) are not shuffled."""
+    return big.join(keys, key, "left_semi")
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -9,10 +9,8 @@ folder, and writes each batch idempotently:
   twice, and files that land late still count (there is no watermark:
   nothing is dropped for lateness);
 * the conditions stream is stateless and uses the exactly-once file sink;
-* the patients and report streams fold each batch into bucketed state
-  tables (see :mod:`bundlelake.plans.incremental`); their merges are
-  minimums and sums keyed by batch-independent values, and each batch is
-  committed to the checkpoint only after its writes finish.
+* the patients and report streams write each batch to its own partition of a
+  log (see :mod:`bundlelake.plans.incremental`), which a replayed batch overwrites.
 
 ``run_until_caught_up`` runs a stream with ``availableNow``: every file
 present at start is processed, in as many batches as the source limits
@@ -22,12 +20,14 @@ checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bundlelake.plans import conditions as cond
 from bundlelake.plans import incremental as inc
 from bundlelake.sources import load
-from bundlelake.sources.tables import checkpointed
+from bundlelake.sources.tables import read_written
 
 
 def table_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -55,8 +55,8 @@ def stream_load(
     spark = landed_stream.sparkSession
 
     def batch(df: DataFrame, epoch: int) -> None:
-        appended = inc.read_or_empty(spark, raw_target, load.RAW_SCHEMA).select(existing_raw.columns)
-        raw_now = existing_raw.unionByName(appended)
+        appended = read_written(spark, raw_target, load.RAW_SCHEMA)
+        raw_now = existing_raw if appended is None else existing_raw.unionByName(appended.select(existing_raw.columns))
         load.load_landed_bundles(df, raw_now, raw_target, rejects_target)
 
     run_until_caught_up(landed_stream.writeStream.foreachBatch(batch), checkpoint)
@@ -69,23 +69,28 @@ def stream_conditions(raw_stream: DataFrame, conditions_target: str, checkpoint:
     run_until_caught_up(rows.writeStream.format("parquet").option("path", conditions_target), checkpoint)
 
 
-def stream_patients(raw_stream: DataFrame, state_path: str, patients_path: str, checkpoint: str,
-                    buckets: int = inc.DEFAULT_BUCKETS) -> None:
-    """Upsert the patients table by id as bundles arrive."""
-    spark = raw_stream.sparkSession
+def stream_log(
+    raw_stream: DataFrame, build: Callable[[DataFrame], DataFrame], log: str, checkpoint: str
+) -> None:
+    """Write ``build`` of every batch of raw rows to the batch's partition of ``log``."""
 
     def batch(df: DataFrame, epoch: int) -> None:
-        delta = checkpointed(inc.patient_delta_state(df))
-        inc.merge_patient_state(spark, state_path, patients_path, delta, buckets)
+        inc.write_batch(build(df), log, epoch)
 
     run_until_caught_up(raw_stream.writeStream.foreachBatch(batch), checkpoint)
 
 
-def stream_sex_report(raw_stream: DataFrame, work: str, checkpoint: str, buckets: int = inc.DEFAULT_BUCKETS) -> None:
+def stream_patients(raw_stream: DataFrame, log: str, checkpoint: str) -> None:
+    """Upsert the patients by id as bundles arrive; read them with
+    :func:`~bundlelake.plans.incremental.read_patients`."""
+    stream_log(raw_stream, inc.patient_changes, log, checkpoint)
+
+
+def stream_sex_report(raw_stream: DataFrame, work: str, checkpoint: str) -> None:
     """Keep the condition-by-sex report current as bundles arrive."""
     spark = raw_stream.sparkSession
 
     def batch(df: DataFrame, epoch: int) -> None:
-        inc.update_sex_report(spark, df, work, epoch, buckets)
+        inc.update_sex_report(spark, df, work, epoch)
 
     run_until_caught_up(raw_stream.writeStream.foreachBatch(batch), checkpoint)

@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+from bundlelake import jobs
 from bundlelake.plans import conditions as cond
 from bundlelake.plans import incremental as inc
 from bundlelake.plans import patients as pat
@@ -55,8 +56,8 @@ def test_streams_match_batch_build_across_batches_and_restart(spark, raw, tmp_pa
 
     def run(folder):
         streams.stream_conditions(_stream(spark, folder), str(work / "conditions"), str(work / "ck_c"))
-        streams.stream_patients(_stream(spark, folder), str(work / "state"), str(work / "patients"), str(work / "ck_p"), buckets=8)
-        streams.stream_sex_report(_stream(spark, folder), str(work / "report"), str(work / "ck_r"), buckets=8)
+        streams.stream_patients(_stream(spark, folder), str(work / "patients"), str(work / "ck_p"))
+        streams.stream_sex_report(_stream(spark, folder), str(work / "report"), str(work / "ck_r"))
 
     run(str(early))
     for p in parts[3:]:
@@ -67,34 +68,70 @@ def test_streams_match_batch_build_across_batches_and_restart(spark, raw, tmp_pa
     assert _rows(spark.read.parquet(str(work / "conditions"))) == _rows(cond.build_conditions(raw))
     assert _rows(inc.read_patients(spark, str(work / "patients"))) == _rows(pat.build_patients(raw))
     want = {(r.patient_sex, r.condition_desc): r.patient_count for r in rep.conditions_by_sex(pat.build_patients(raw), cond.build_conditions(raw)).collect()}
-    got = {(r.patient_sex, r.condition_desc): r.patient_count for r in spark.read.parquet(str(work / "report" / "report")).collect()}
+    got = {(r.patient_sex, r.condition_desc): r.patient_count for r in inc.read_sex_report(spark, str(work / "report")).collect()}
     assert got == want
 
 
-def test_report_batch_replay_is_not_double_counted(spark, raw, tmp_path):
-    work = str(tmp_path / "w")
+def _halves(spark, raw):
     rows = raw.collect()
-    first = spark.createDataFrame(rows[: len(rows) // 2], raw.schema)
-    second = spark.createDataFrame(rows[len(rows) // 2:], raw.schema)
-    inc.update_sex_report(spark, first, work, 0, buckets=4)
-    inc.update_sex_report(spark, second, work, 1, buckets=4)
-    inc.update_sex_report(spark, second, work, 1, buckets=4)
-    report = rep.conditions_by_sex(pat.build_patients(raw), cond.build_conditions(raw))
-    want = {(r.patient_sex, r.condition_desc): r.patient_count for r in report.collect()}
-    got = {(r.patient_sex, r.condition_desc): r.patient_count for r in spark.read.parquet(f"{work}/report").collect()}
-    assert got == want
+    return [spark.createDataFrame(part, raw.schema) for part in (rows[: len(rows) // 2], rows[len(rows) // 2:])]
 
 
-def test_patient_merge_equals_rebuild(spark, raw, tmp_path):
-    rows = raw.collect()
-    old = spark.createDataFrame(rows[: len(rows) // 2], raw.schema)
-    new = spark.createDataFrame(rows[len(rows) // 2:], raw.schema)
-    state, patients = str(tmp_path / "state"), str(tmp_path / "patients")
-    inc.initialise_patients(old, state, patients, buckets=16)
-    before = {r.bucket: r for r in spark.read.parquet(patients).groupBy("bucket").count().collect()}
-    touched = inc.merge_patient_state(spark, state, patients, inc.patient_delta_state(new), buckets=16)
-    assert _rows(inc.read_patients(spark, patients)) == _rows(pat.build_patients(raw))
-    assert set(touched) <= set(range(16)) and before
+@pytest.mark.parametrize("steps", [0, 1, 2, 3])
+def test_report_batch_that_stopped_at_any_step_can_be_replayed(spark, raw, tmp_path, monkeypatch, steps):
+    work = str(tmp_path / "w")
+    first, second = _halves(spark, raw)
+    inc.update_sex_report(spark, first, work, 0)
+    write, done = inc.write_batch, []
+
+    def stop_after(*args):
+        if len(done) == steps:
+            raise InterruptedError
+        write(*args)
+        done.append(args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(inc, "write_batch", stop_after)
+        if steps < 3:
+            with pytest.raises(InterruptedError):
+                inc.update_sex_report(spark, second, work, 1)
+        else:
+            inc.update_sex_report(spark, second, work, 1)
+    got = _rows(inc.update_sex_report(spark, second, work, 1))
+    assert got == _rows(rep.conditions_by_sex(pat.build_patients(raw), cond.build_conditions(raw)))
+
+
+def test_patient_merge_equals_rebuild_and_leaves_written_files(spark, raw, tmp_path):
+    old, new = _halves(spark, raw)
+    log = str(tmp_path / "patients")
+    inc.write_batch(inc.patient_changes(old), log, 0)
+    files = {f: f.stat().st_mtime_ns for f in (tmp_path / "patients").rglob("*.parquet")}
+    inc.write_batch(inc.patient_changes(new), log, 1)
+    assert files and all(f.stat().st_mtime_ns == at for f, at in files.items())
+    want = _rows(pat.build_patients(raw))
+    assert _rows(inc.read_patients(spark, log)) == want
+    compacted = str(tmp_path / "compacted")
+    inc.write_batch(inc.patient_changes(new), log, 2)
+    inc.compact(inc.read_log(spark, log, pat.STATE_SCHEMA), pat.merge_state, compacted)
+    inc.write_batch(inc.patient_changes(new), compacted, 2)
+    assert _rows(inc.read_patients(spark, compacted)) == want
+    assert len(list((tmp_path / "compacted").glob("batch=*"))) == 2
+
+
+def test_merge_applies_what_a_stopped_run_loaded(spark, data_root, tmp_path, monkeypatch):
+    tables = f"{data_root}/sf0.001"
+    clean = _rows(jobs.incremental_patients_merge(spark, tables, str(tmp_path / "clean")))
+    work = str(tmp_path / "stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(streams, "stream_log", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.incremental_patients_merge(spark, tables, work)
+    assert _rows(jobs.incremental_patients_merge(spark, tables, work)) == clean
+    files = sorted((tmp_path / "stopped" / "patients").rglob("*.parquet"))
+    assert _rows(jobs.incremental_patients_merge(spark, tables, work)) == clean
+    everything = spark.read.parquet(f"{tables}/bronze_bundles.parquet").unionByName(spark.read.parquet(f"{work}/raw"))
+    assert clean == _rows(pat.build_patients(everything))
+    assert {f.parent for f in files} <= {f.parent for f in (tmp_path / "stopped" / "patients").rglob("*.parquet")}
 
 
 def test_stream_load_matches_one_load(spark, data_root, tmp_path):
