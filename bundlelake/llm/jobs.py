@@ -15,11 +15,12 @@ from bundlelake.llm.hilbert_shards import shard_documents
 from bundlelake.llm.language import identify_languages
 from bundlelake.llm.licenses import scan_licenses
 from bundlelake.llm.mixing import mix_documents
+from bundlelake.llm.saved import saved
 from bundlelake.llm.simhash import simhash_groups
 from bundlelake.llm.toxicity import score_toxicity
 from bundlelake.llm.vectors import link_vectors
 from bundlelake.llm.warc import read_pages, write_pages
-from bundlelake.sources.tables import checkpointed, read_table, run_dir
+from bundlelake.sources.tables import read_table, run_dir
 
 
 def held_out() -> Column:
@@ -74,15 +75,12 @@ def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_vectors(read_table(spark, tables_dir, "embeddings"), least=0.98)
 
 
-def quality_scores(spark: SparkSession, tables_dir: str, target_docs: int = 20_000) -> DataFrame:
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more every document resembles those labelled as good than the rest.
 
-    The target model learns from ``target_docs`` good documents at most, chosen by a hash
-    of doc_id; the background is all the others.  The bound keeps the list of
-    targets small enough to broadcast, so that no text is shuffled."""
+    The target model learns from all good documents, the background from all others."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    good = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(target_docs)
-    good = F.broadcast(checkpointed(good.withColumn("good", F.lit(True))))
+    good = saved(labels.where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True)), "good-documents")
     return score_documents(docs.join(good, "doc_id", "left"), F.col("good"))
 
 

@@ -219,6 +219,15 @@ def test_cross_entropy_prefers_the_target(spark, words):
     assert scores[900]["words"] == 0 and scores[900]["score"] is None
 
 
+def test_all_good_documents_are_the_target(spark, tmp_path, monkeypatch):
+    from bundlelake.llm import jobs
+
+    spark.range(21_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text")).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(20_500).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(jobs, "score_documents", lambda docs, is_target: docs.where(is_target))
+    assert jobs.quality_scores(spark, str(tmp_path)).count() == 20_500
+
+
 def test_empty_tables(spark):
     empty = table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
