@@ -1,117 +1,149 @@
 """Scores documents by how much better a target model predicts them than a background model.
 
-Both are bigram models with the same vocabulary, discount and smoothing, counted
-in the same passes, so that their losses differ by the text they have seen alone.
+Both are bigram models with the same smoothing, counted in the same pass, so that
+their losses differ by the text they have seen alone.  Every word and word pair of
+the corpus counts.  No task holds a whole model: documents are cut into blocks, and
+each block is sent the counts of the words and pairs that it has.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bundlelake.llm.saved import saved
 
 WORD = re.compile(r"\w+")
-WORD_SHARE = 5e-6  # a vocabulary word's least share of all words: 200,000 words at most
-PAIR_SHARE = 2e-7  # a kept word pair's least share: 5,000,000 pairs at most
-DISCOUNT = 0.75
-TASK_WORDS = 8_000_000  # words that a task counts before it sends sums on
-TASK_DISTINCT = 1_000_000  # different words likewise
-RARE, START = 0, 1  # numbers of words outside the vocabulary, and of a text's beginning
+BLOCK_WORDS = 4_000_000  # words of a block, whose distinct words and pairs a task holds at once
+CHUNK_WORDS = 250_000  # words scored at once
+CACHED_WORDS = 1_000_000  # words whose keys a task remembers
+START = 1  # key of a text's beginning
+MIXER = -7046029254386353131  # odd, so that pairs with different first words differ
+PAIR_PRIOR = 100.0  # what single-word shares weigh against the counted followers of a word
+WORD_PRIOR = 1000.0  # what a word's share in all texts weighs against a model's own count
 
 
-def numbered(text: str | None, numbers: dict[str, int]) -> np.ndarray:
-    get = numbers.get
-    return np.array([START, *(get(w, RARE) for w in WORD.findall((text or "").lower()))], np.int64)
+class Keys(dict):
+    """A 64-bit key for each word, the same in every task."""
 
+    def __missing__(self, word: str) -> int:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        key = self[word] = int.from_bytes(blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+        return key
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """(word, target, background) counts; tasks send sums."""
 
-    def sums(counts: dict[bool, Counter]) -> pa.RecordBatch:
-        words = list(counts[True].keys() | counts[False].keys())
-        each = [pa.array([counts[t][w] for w in words], pa.int64()) for t in (True, False)]
-        return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), *each], ["word", "target", "background"])
+def keyed(docs: DataFrame) -> DataFrame:
+    """(block, doc_id, is_target, keys): each text as the keys of its words, after that of its beginning."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {True: Counter(), False: Counter()}
+        key, block, words = Keys().__getitem__, TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            for text, is_target in zip(batch["text"].to_pylist(), batch["is_target"].to_pylist()):
-                counts[is_target].update(WORD.findall((text or "").lower()))
-                if len(counts[True]) + len(counts[False]) > TASK_DISTINCT:
-                    yield sums(counts)
-                    counts = {True: Counter(), False: Counter()}
-        yield sums(counts)
-
-    rows = docs.mapInArrow(of, "word string, target long, background long")
-    return rows.groupBy("word").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def count_pairs(docs: DataFrame, numbers: dict[str, int]) -> DataFrame:
-    """(pair, target, background) counts of word pairs; a pair is the first word's number times the vocabulary size plus the second's."""
-    size = len(numbers) + 2
-
-    def sums(pairs: dict[bool, list[np.ndarray]]) -> pd.DataFrame:
-        out = []
-        for is_target, name in ((True, "target"), (False, "background")):
-            pair, n = np.unique(np.concatenate([*pairs[is_target], np.empty(0, np.int64)]), return_counts=True)
-            out.append(pd.DataFrame({"pair": pair, "target": 0, "background": 0} | {name: n}))
-        return pd.concat(out)
-
-    def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs, words = {True: [], False: []}, 0
-        for batch in batches:
-            for text, is_target in zip(batch["text"], batch["is_target"]):
-                ids = numbered(text, numbers)
-                pairs[bool(is_target)].append(ids[:-1] * size + ids[1:])
-                words += len(ids)
-                if words > TASK_WORDS:
-                    yield sums(pairs)
-                    pairs, words = {True: [], False: []}, 0
-        yield sums(pairs)
-
-    rows = docs.mapInPandas(of, "pair long, target long, background long")
-    return rows.groupBy("pair").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def repeats(values: np.ndarray) -> np.ndarray:
-    """For each value, how often it occurs among them."""
-    _, place, n = np.unique(values, return_inverse=True, return_counts=True)
-    return n[place]
-
-
-class Model:
-    """A bigram model with absolute discounting.
+            blocks, out = [], []
+            for text in batch["text"].to_pylist():
+                keys = np.array([START, *map(key, WORD.findall((text or "").lower()))], np.int64)
+                if words and words + len(keys) > BLOCK_WORDS:
+                    block, words = block + 1, 0
+                words += len(keys)
+                blocks.append(block)
+                out.append(keys.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), batch["doc_id"], batch["is_target"], pa.array(out, pa.binary())], ["block", "doc_id", "is_target", "keys"])
+
+    return docs.mapInArrow(of, "block long, doc_id long, is_target boolean, keys binary")
+
+
+def pairs_of(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A key for each word with the one before it; texts begin at ``starts``, where there is no pair."""
+    pairs = keys.copy()
+    pairs[1:] += keys[:-1] * MIXER
+    return np.delete(pairs, starts)
+
+
+def tally(texts: list[bytes], is_target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different words and pairs of some texts, in order, and how often background and target have each."""
+    sides = []
+    for side in (False, True):
+        own = [t for t, s in zip(texts, is_target) if s == side]
+        keys = np.frombuffer(b"".join(own), np.int64)
+        starts = np.cumsum([0, *(len(t) // 8 for t in own)])[:-1]
+        sides.append(np.unique(np.concatenate([keys, pairs_of(keys, starts)]), return_counts=True))
+    keys = np.union1d(sides[0][0], sides[1][0])
+    counts = np.zeros((2, len(keys)), np.int64)
+    for row, (own, n) in zip(counts, sides):
+        row[np.searchsorted(keys, own)] = n
+    return keys, counts
+
+
+def block_counts(texts: DataFrame) -> DataFrame:
+    """(block, key, background, target): how often each block has each of its words and pairs."""
+
+    def rows(block: int, held: list[bytes], sides: list[bool]) -> Iterator[pa.RecordBatch]:
+        keys, counts = tally(held, np.array(sides))
+        for i in range(0, len(keys), 100_000):
+            part = slice(i, i + 100_000)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(keys[part]), block)), pa.array(keys[part]), pa.array(counts[0, part]), pa.array(counts[1, part])],
+                ["block", "key", "background", "target"],
+            )
 
-    What the kept pairs leave of a word's followers, rare pairs included, is shared out by
-    how often words occur at all."""
-
-    def __init__(self, words: np.ndarray, firsts: np.ndarray, pairs: np.ndarray, counts: np.ndarray):
-        size = len(words)
-        self.words, self.total, self.firsts = words, words.sum() + 0.5 * size, firsts
-        first = pairs // size
-        self.rest = 1 - np.bincount(first, np.maximum(counts - DISCOUNT, 0) / np.maximum(firsts[first], 1), size)
-        self.counts = np.append(counts, 0).astype(np.float32)
-
-    def losses(self, ids: np.ndarray, at: np.ndarray, known: np.ndarray, own: bool) -> np.ndarray:
-        """Bits for each word after the first; ``at`` is its pair's place if ``known``.
-
-        If the model has counted this very text (``own``), the text's counts are taken
-        off again: otherwise it would predict itself."""
-        first, second = ids[:-1], ids[1:]
-        pair, before, single, total = np.where(known, self.counts[at], 0), self.firsts[first], self.words[second] + 0.5, self.total
-        if own:
-            pair = pair - repeats(first * len(self.words) + second)
-            before, single, total = before - repeats(first), single - repeats(second), total - len(second)
-        kept = np.maximum(pair - DISCOUNT, 0) / np.maximum(before, 1)
-        return -np.log2(kept + np.maximum(self.rest[first], 1e-4) * single / total)
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, sides = None, [], []
+        for batch in batches:
+            for block, side, keys in zip(*(batch[c].to_pylist() for c in ("block", "is_target", "keys"))):
+                if block != current and held:
+                    yield from rows(current, held, sides)
+                    held, sides = [], []
+                current = block
+                held.append(keys)
+                sides.append(side)
+        if held:
+            yield from rows(current, held, sides)
+
+    return texts.select("block", "is_target", "keys").mapInArrow(of, "block long, key long, background long, target long")
+
+
+def repeats(texts: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """For each place, how often its text has it."""
+    _, at, n = np.unique(texts * size + places, return_inverse=True, return_counts=True)
+    return n[at]
+
+
+def losses(texts: list[bytes], is_target: np.ndarray, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Bits per word of each text by the background and the target model.
+
+    The model that has counted a text is used without that text's own counts:
+    otherwise it would predict itself."""
+    lengths = np.array([len(t) // 8 for t in texts])
+    starts = np.cumsum(lengths) - lengths
+    words = np.frombuffer(b"".join(texts), np.int64)
+    text = np.repeat(np.arange(len(texts)), lengths)
+    at = np.searchsorted(keys, words)
+    own = repeats(text, at, len(keys))
+    second = np.delete(np.arange(len(words)), starts)
+    text, first = text[second], second - 1
+    pair = np.searchsorted(keys, pairs_of(words, starts))
+    own_pair = repeats(text, pair, len(keys))
+
+    seen = counts[:, at[second]].sum(0) - own[second]
+    others = np.maximum(totals.sum() - (lengths - 1)[text], 1)
+    out = []
+    for side in (0, 1):
+        mine = is_target[text] == side
+        total = totals[side] - mine * (lengths - 1)[text]
+        single = (counts[side, at[second]] - mine * own[second] + WORD_PRIOR * seen / others) / (total + WORD_PRIOR)
+        single = np.where(seen > 0, single, 1 / others)  # a word of this text alone speaks for neither model
+        before = counts[side, at[first]] - mine * own[first]
+        together = counts[side, pair] - mine * own_pair
+        bits = -np.log2((together + PAIR_PRIOR * single) / (before + PAIR_PRIOR))
+        out.append(np.bincount(text, bits, len(texts)) / np.maximum(lengths - 1, 1))
+    return np.stack(out)
 
 
 def score_documents(docs: DataFrame, is_target: Column) -> DataFrame:
@@ -121,44 +153,33 @@ def score_documents(docs: DataFrame, is_target: Column) -> DataFrame:
     background.  Losses are bits per word, and ``score`` is background minus target loss:
     positive for texts that resemble the target.
 
-    Counts cover all words of all documents.  The vocabulary and the pairs that the models
-    hold are those with a least share of all words, which bounds their size for any corpus;
-    rarer ones share what is left.  Null and empty texts have 0 words and a null
-    score.  Repeated rows count and score each.  Without target documents both
-    models still give finite losses."""
+    Counts cover all words and word pairs of all documents, however rare.  They stay
+    distributed: a block of documents gets those of its own words and pairs, one row
+    each, so a common word is as many rows as there are blocks.  Null and empty texts
+    have 0 words and null losses.  Repeated rows count and score each.  Without target
+    documents both models still give finite losses."""
     docs = docs.select("doc_id", "text", F.coalesce(is_target, F.lit(False)).alias("is_target"))
-    counts = saved(count_words(docs.select("text", "is_target")), "word-counts")
-    totals = counts.agg(F.sum("target"), F.sum("background"), F.count("*")).first()
-    total = (totals[0] or 0) + (totals[1] or 0)
-    # At most 1 / WORD_SHARE words.
-    kept = counts.where(F.col("target") + F.col("background") >= WORD_SHARE * total).orderBy("word").toPandas()
-    numbers = {w: n for n, w in enumerate(kept["word"], 2)}
-    words = [np.array([t - kept[c].sum(), 0, *kept[c]], float) for t, c in ((totals[0] or 0, "target"), (totals[1] or 0, "background"))]
-    size = len(numbers) + 2
-
-    pairs = saved(count_pairs(docs.select("text", "is_target"), numbers), "pair-counts")
-    firsts = pairs.groupBy(F.expr(f"pair div {size}").alias("first")).agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toPandas()
-    # At most 1 / PAIR_SHARE pairs.
-    held = pairs.where(F.col("target") + F.col("background") >= PAIR_SHARE * total).toPandas().sort_values("pair")
-    known_pairs = np.append(held["pair"].to_numpy(np.int64), np.iinfo(np.int64).max)
-    models = []
-    for own, name in zip(words, ("target", "background")):
-        before = np.zeros(size)
-        before[firsts["first"]] = firsts[name]
-        models.append(Model(own, before, known_pairs[:-1], held[name].to_numpy(float)))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text, is_target in zip(batch["text"], batch["is_target"]):
-                ids = numbered(text, numbers)
-                pair = ids[:-1] * size + ids[1:]
-                at = np.searchsorted(known_pairs, pair)
-                known = known_pairs[at] == pair
-                rows.append((len(pair), *(m.losses(ids, at, known, own).mean() if len(pair) else None for m, own in zip(models, (is_target, not is_target)))))
-            out = pd.DataFrame(rows, columns=["words", "target_loss", "background_loss"])
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out
-
-    scores = docs.mapInPandas(score, "doc_id long, words long, target_loss double, background_loss double")
+    texts = saved(keyed(docs), "word-keys")
+    words = F.octet_length("keys") / 8 - 1
+    totals = texts.agg(F.sum(F.when(~F.col("is_target"), words)), F.sum(F.when(F.col("is_target"), words))).first()
+    totals = np.array([t or 0 for t in totals])
+
+    # Blocks know the counts of what no other block has.
+    everywhere = Window.partitionBy("key")
+    sums = [F.sum(c).over(everywhere).alias(c) for c in ("background", "target")]
+    shared = block_counts(texts).select("block", "key", *sums, F.count("*").over(everywhere).alias("blocks")).where("blocks > 1").drop("blocks")
+
+    def score(own: pa.Table, shared: pa.Table) -> pa.Table:
+        held, sides = own["keys"].to_pylist(), own["is_target"].to_numpy()
+        keys, counts = tally(held, sides)
+        at = np.searchsorted(keys, shared["key"].to_numpy())
+        counts[0, at], counts[1, at] = shared["background"].to_numpy(), shared["target"].to_numpy()
+        words = np.array([len(t) // 8 - 1 for t in held])
+        chunk = np.cumsum(words) // CHUNK_WORDS
+        cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1), len(held)]
+        bits = np.concatenate([losses(held[a:b], sides[a:b], keys, counts, totals) for a, b in zip(cuts, cuts[1:])], axis=1)
+        background, target = (pa.array(b, mask=words == 0) for b in bits)
+        return pa.table({"doc_id": own["doc_id"], "words": words, "target_loss": target, "background_loss": background})
+
+    scores = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(score, "doc_id long, words long, target_loss double, background_loss double")
     return scores.withColumn("score", F.col("background_loss") - F.col("target_loss"))

@@ -228,6 +228,27 @@ def test_all_good_documents_are_the_target(spark, tmp_path, monkeypatch):
     assert jobs.quality_scores(spark, str(tmp_path)).count() == 20_500
 
 
+def test_rare_words_count_in_a_large_corpus(spark):
+    # Invented words, each in a few texts among 1.2 million common words.
+    wanted, other = "zorg flimp quand brolt", "vusk drend plomm kwist"
+    rows = [(i, "word " * 30_000) for i in range(40)] + [(100, wanted), (102, wanted), (101, other), (103, other), (201, wanted), (203, other)]
+    scores = {r["doc_id"]: r["score"] for r in score_documents(table(spark, rows), F.col("doc_id") % 2 == 0).collect()}
+    assert scores[201] > scores[203] + 1
+
+
+def test_scores_do_not_depend_on_blocks(spark, texts, monkeypatch):
+    from bundlelake.llm import cross_entropy
+
+    def scores():
+        rows = score_documents(table(spark, texts), F.col("doc_id") % 2 == 0).collect()
+        return sorted((r["doc_id"], r["words"], round(r["score"] or 0, 6)) for r in rows)
+
+    whole = scores()
+    monkeypatch.setattr(cross_entropy, "BLOCK_WORDS", 300)
+    monkeypatch.setattr(cross_entropy, "CHUNK_WORDS", 100)
+    assert scores() == whole and len(whole) == len(texts)
+
+
 def test_empty_tables(spark):
     empty = table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
