@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,20 @@ Unless required by applicable law or agreed to in writing, software distributed
         ("CC-BY-4.0", "CC BY 4.0"), ("CC-BY-SA-4.0", "CC BY-SA 4.0"), ("CC-BY-NC-4.0", "CC BY-NC 4.0"), ("CC0-1.0", "CC0 1.0"),
     ] for text in (f"Licensed under {title}.", f"Released under {title}.", f"This work is licensed under {title}.")],
 ]
+# Title lines that files put above the short licences.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License"],
+}
+# Licences kept as files in license_texts, with the number of title lines that each begins with.
+FULL_TEXTS = {
+    "Apache-2.0": 3, "GPL-2.0-only": 2, "GPL-3.0-only": 2, "LGPL-2.1-only": 2, "LGPL-3.0-only": 2,
+    "MPL-2.0": 1, "CC0-1.0": 2, "CC-BY-SA-4.0": 1,
+}
+TERMS_END = "END OF TERMS AND CONDITIONS"  # advice on how to apply the licence follows, which many files leave out
 # Spellings that licence texts use alike.
 SPELLINGS = {"licence": "license", "sub license": "sublicense", "non infringement": "noninfringement", "non commercial": "noncommercial", "creative commons attribution": "cc by", "http ": "https ", "copyright owner": "copyright holder"}
 
@@ -39,7 +56,7 @@ SPELLINGS = {"licence": "license", "sub license": "sublicense", "non infringemen
 def canonical(line: Column) -> Column:
     """A line in lower case, without punctuation, in one spelling; empty if it only states who holds the copyright."""
     line = F.lower(line)
-    line = F.when(line.rlike(r"^\W*(copyright|©|\(c\))\s*(©|\(c\)|\d|by\b)|^\W*all rights reserved\W*$"), "").otherwise(line)
+    line = F.when(line.rlike(r"^\W*(copyright|©|\(c\))\s*(©|\(c\)|[\d\[{<]|by\b)|^\W*all rights reserved\W*$"), "").otherwise(line)
     line = F.regexp_replace(line, r"[\s\p{Punct}\p{IsPunctuation}]+", " ")
     for one, other in SPELLINGS.items():
         line = F.replace(line, F.lit(one), F.lit(other))
@@ -57,17 +74,34 @@ def digests(text: Column) -> Column:
     return F.transform(F.array(lines), of)[0]
 
 
+def usual_forms(known: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The texts as files have them: with and without title lines, list numbers, and advice after the terms."""
+    forms = []
+    for name, text in known:
+        bodies = {text, re.sub(r"(?m)^\d\. ", "", text), text.replace("and/or distribute", "and distribute")}
+        titles = ["", *TITLES.get(name, [])] if "\n" in text else [""]
+        forms += [(name, f"{title}\n{body}") for title in titles for body in bodies]
+    for name, titles in FULL_TEXTS.items():
+        text = (files("bundlelake.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")
+        terms, end, _ = text.partition(TERMS_END)
+        for body in {text, terms, terms + end}:
+            lines = [line for line in body.split("\n") if re.search(r"\w", line)]
+            forms += [(name, "\n".join(lines[n:])) for n in range(titles + 1)]
+    return forms
+
+
 def scan_licenses(docs: DataFrame, known: list[tuple[str, str]] = KNOWN) -> DataFrame:
     """Documents that are a known licence, or hold a line that is one: (doc_id, license, entire, lines).
 
-    ``entire`` says that the whole document is the licence, whatever copyright lines
-    it has; ``lines`` lists the lines (from 1) that are one by themselves.  Texts match
+    Looks for ``known`` and the licences of ``FULL_TEXTS``, in their usual forms.
+    ``entire`` says that the whole document is the licence, whatever title and copyright
+    lines it has; ``lines`` lists the lines (from 1) that are one by themselves.  Texts match
     by the digest of their canonical form, so a licence quoted within a line, or with
     words changed, is none.  Null and empty texts match nothing.  Repeated rows
     are one result.  No match gives an empty table."""
     spark = docs.sparkSession
-    table = spark.createDataFrame(known, "license string, text string")
-    # As many rows as ``known`` has.
+    table = spark.createDataFrame(usual_forms(known), "license string, text string")
+    # A few rows for each licence.
     table = F.broadcast(table.select("license", digests(F.col("text"))[0].alias("digest")).distinct())
     units = docs.select("doc_id", F.posexplode(digests(F.col("text"))).alias("line", "digest")).where("digest is not null")
     found = units.join(table, "digest").groupBy("doc_id", "license")

@@ -249,6 +249,25 @@ def test_scores_do_not_depend_on_blocks(spark, texts, monkeypatch):
     assert scores() == whole and len(whole) == len(texts)
 
 
+def test_licenses_match_usual_files(spark):
+    from importlib.resources import files
+
+    own = lambda name: (files("bundlelake.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")
+    short = {name: text for name, text in reversed(KNOWN) if len(text) > 400}
+    apache = own("Apache-2.0")
+    # The copyright holder is made up for the test.
+    rows = {
+        "MIT": ["MIT License\n\nCopyright (c) 2020 Jane Roe\n\n" + short["MIT"], "The MIT License (MIT)\n\n" + short["MIT"]],
+        "BSD-3-Clause": ["BSD 3-Clause License\n\nCopyright (c) 2020, Jane Roe\nAll rights reserved.\n\n" + short["BSD-3-Clause"]],
+        "ISC": ["ISC License\n\n" + short["ISC"]],
+        "Apache-2.0": [apache, apache.replace("[yyyy] [name of copyright owner]", "2020 Jane Roe"), apache.split("APPENDIX")[0], apache[apache.index("TERMS") :]],
+        **{name: [own(name)] for name in ("GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0")},
+    }
+    rows = [(name, text) for name, texts in rows.items() for text in texts]
+    found = scan_licenses(table(spark, [(i, text) for i, (_, text) in enumerate(rows)])).where("entire").collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
 def test_empty_tables(spark):
     empty = table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
