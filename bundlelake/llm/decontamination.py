@@ -3,6 +3,8 @@
 Passages of all documents and the benchmark items are TF-IDF vectors over the
 benchmark's words.  A randomised SVD, summed over the passages where they lie,
 gives a latent space in which passages near an item are looked up by cosine.
+Passages that share a run of words with an item are looked up as well: where many
+documents hold an item, its words weigh little, and the cosine may miss a copy.
 Candidates count as leaks if they hold most of the item's words in order (their
 longest common subsequence), and most of its ending, where the answer stands.
 """
@@ -26,6 +28,8 @@ RANK = 64  # latent dimensions
 CHUNK_WORDS = 200_000  # words that a task works on at once
 COMMON = 0.03  # words in a larger share of the texts do not tell passages apart
 BLOCK_ITEMS = 5_000  # benchmark items searched for at once
+RUN = 4  # words in a row that make a passage a candidate, whatever its cosine
+FEW = 3  # items that may share a run
 MIN_COSINE = 0.55
 MIN_SHARED = 0.6  # of the item's words, in order
 MIN_ANSWER = 0.5  # of the words of the item's last fifth, in order
@@ -44,6 +48,52 @@ def common_length(item: list[int], words: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def run_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit key for each run of ``length`` words, by its first word."""
+    count = max(0, len(words) - length + 1)
+    keys = np.zeros(count, np.int64)
+    for i in range(length):
+        keys = (keys + words[i : i + count] + 1) * -7046029254386353131
+        keys ^= keys >> 29
+    return keys
+
+
+class Runs:
+    """The runs of words by which copies of items are looked up.
+
+    Runs that only a few items have serve for all of these; an item without any is looked up by
+    those that the fewest others share.  So each item has a run, and each exact copy is found."""
+
+    def __init__(self, items: list[list[int]]):
+        self.tables = []
+        for length in sorted({min(RUN, len(c)) for c in items}):
+            own = [(k, run_keys(np.array(c), length)) for k, c in enumerate(items) if min(RUN, len(c)) == length]
+            sharing = Counter(key for _, keys in own for key in set(keys.tolist()))
+            rows = []
+            for k, keys in own:
+                most = max(FEW, min(sharing[key] for key in keys.tolist()))
+                rows += [(key, k, at) for at, key in enumerate(keys.tolist()) if sharing[key] <= most]
+            self.tables.append((length, *np.array(sorted(rows), np.int64).T))
+
+    def find(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+        """Steps at which copies of items would begin, and the items."""
+        words = np.concatenate(chunk.texts)
+        lengths = np.array([len(t) for t in chunk.texts])
+        begins = np.cumsum(lengths) - lengths
+        steps, found = [], []
+        for length, keys, items, places in self.tables:
+            here = run_keys(words, length)
+            first = np.searchsorted(keys, here)
+            at = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == here)
+            n = np.searchsorted(keys, here[at], "right") - first[at]
+            row = np.repeat(first[at] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            at = np.repeat(at, n)
+            text = np.searchsorted(begins, at, "right") - 1
+            steps.append(chunk.starts[text] + np.maximum(at - begins[text] - places[row], 0) // STEP)
+            found.append(items[row])
+        return np.concatenate(steps), np.concatenate(found)
+
+
 class Chunk:
     """Texts laid end to end on one row of steps, with two blank steps after each,
     so that no passage holds words of two texts."""
@@ -203,12 +253,14 @@ def find_block(docs: DataFrame, items: list[tuple[int, list[str]]], min_cosine:
     latent = np.stack([space[c].sum(0) for _, c in coded])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     bags = [Counter(c) for _, c in coded]
+    runs = Runs([c for _, c in coded])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in chunks(batches, weights):
             at = chunk.passages(space)
             cosines = at @ latent.T
             near = cosines >= min_cosine * np.linalg.norm(at, axis=1, keepdims=True) + 1e-9
+            near[runs.find(chunk)] = True
             best: dict[tuple[int, int], tuple] = {}
             for step, k in zip(*map(np.ndarray.tolist, np.nonzero(near))):
                 doc = int(np.searchsorted(chunk.ends, step, "right"))
@@ -223,7 +275,7 @@ def find_block(docs: DataFrame, items: list[tuple[int, list[str]]], min_cosine:
                 shared = common_length(item, words) / len(item)
                 answer = item[-max(3, len(item) // 5) :]
                 answered = common_length(answer, words) / len(answer)
-                cosine = float(cosines[step, k] / np.linalg.norm(at[step]))
+                cosine = float(cosines[step, k] / max(np.linalg.norm(at[step]), 1e-9))
                 if shared >= min_shared and answered >= min_answer and (shared, cosine) > best.get((doc, k), (0,))[:2]:
                     best[doc, k] = (shared, cosine, answered, start)
             rows = [(chunk.doc_ids[d], coded[k][0], c, s, a, w) for (d, k), (s, c, a, w) in best.items()]

@@ -268,6 +268,19 @@ def test_licenses_match_usual_files(spark):
     assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, name) for i, (name, _) in enumerate(rows)]
 
 
+def test_leaks_shared_by_many_documents_are_found(spark):
+    rng = np.random.default_rng(12)
+    rare = ["".join(rng.choice(list("klmnopqrst"), 7)) for _ in range(6000)]
+    items = [(i, " ".join(rng.choice(rare, 18))) for i in range(400)]
+    rows = []
+    for i in range(900):
+        words = rng.choice(rare, 80).tolist()
+        rows.append((i, " ".join(words[:37] + ([items[i // 3 % 10][1]] if i % 3 == 0 else []) + words[37:])))
+    rows += [(1000 + i, " ".join(rng.choice(rare, 20)) + " " + items[0][1] + " " + " ".join(rng.choice(rare, 20))) for i in range(450)]
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(table(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {(i, i // 3 % 10) for i in range(0, 900, 3)} | {(1000 + i, 0) for i in range(450)}
+
+
 def test_empty_tables(spark):
     empty = table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
