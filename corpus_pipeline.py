@@ -13,6 +13,7 @@ from bundlelake.llm.decontamination import find_leaks
 from bundlelake.llm.hilbert_shards import shard_documents
 from bundlelake.llm.jobs import held_out
 from bundlelake.llm.mixing import mix_documents
+from bundlelake.llm.saved import saved
 from bundlelake.llm.simhash import simhash_groups
 from bundlelake.llm.toxicity import score_toxicity
 from bundlelake.sources.tables import checkpointed, read_table, run_dir
@@ -25,9 +26,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
-    groups = simhash_groups(docs, words_per_shingle=3, most=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Of each group of near duplicates, the document with the smallest id.
+
+    If several rows have that id, as after a repeated write, the first in the order of
+    their columns stays."""
+    groups = simhash_groups(docs, words_per_shingle=3, most=2).groupBy("doc_id")
+    kept = saved(groups.agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("kept"), F.count("*").alias("rows")).where("kept"), "kept-documents")
+    single = docs.join(kept.where("rows = 1"), "doc_id", "left_semi")
+    repeated = docs.join(kept.where("rows > 1"), "doc_id", "left_semi")
+    return single.union(repeated.groupBy("doc_id").agg(F.min(F.struct(docs.columns)).alias("row")).select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

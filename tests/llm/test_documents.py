@@ -281,6 +281,16 @@ def test_leaks_shared_by_many_documents_are_found(spark):
     assert found == {(i, i // 3 % 10) for i in range(0, 900, 3)} | {(1000 + i, 0) for i in range(450)}
 
 
+def test_repeated_rows_leave_one_document(spark, words):
+    from corpus_pipeline import drop_near_duplicates
+
+    text, other = " ".join(words[:60]), " ".join(words[100:160])
+    docs = table(spark, [(1, text), (1, text), (2, text), (3, other), (4, None)])
+    kept = drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept if r["text"]) == [(1, text), (3, other)]
+    assert kept[0].asDict().keys() == set(docs.columns)
+
+
 def test_empty_tables(spark):
     empty = table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
