@@ -6,6 +6,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +20,22 @@ from bundlelake.llm.licenses import scan_licenses
 from bundlelake.llm.mixing import mix_documents
 from bundlelake.llm.saved import saved
 from bundlelake.llm.simhash import simhash_groups
+from bundlelake.llm.token_alignment import align_documents
 from bundlelake.llm.toxicity import score_toxicity
+from bundlelake.llm.url_rules import judge_urls
 from bundlelake.llm.vectors import link_vectors
 from bundlelake.llm.warc import read_pages, write_pages
+from bundlelake.llm.whitening import whiten
 from bundlelake.sources.tables import read_table, run_dir
 
+# Hosts and paths that a crawl leaves out, and the parts of them that it takes.
+CRAWL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
 
 def held_out() -> Column:
     """A third of the documents, chosen by doc_id, from which nothing is learned."""
@@ -89,3 +103,22 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = identify_languages(docs, docs.where(~held_out()))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "shares")
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a crawl takes every page's address, by the longest rule that fits."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), CRAWL_RULES)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer line up in every document.
+
+    Their files lie in ``tokenizers``, by default the folder that TOKENIZER_DIR names; only the driver reads them."""
+    folder = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    a, b = (folder / "byte_bpe_50k.json").read_text(), (folder / "piece_bpe_32k.model").read_bytes()
+    return align_documents(read_table(spark, tables_dir, "documents"), a, b)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on its table's first 16 principal components, scaled to unit variance."""
+    return whiten(read_table(spark, tables_dir, "embeddings"), 16)
