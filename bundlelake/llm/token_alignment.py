@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from bundlelake.llm.saved import saved
 
-BLOCK_CHARACTERS = 8 << 20  # text that a task aligns at once
+BLOCK_CHARACTERS = 2 << 20  # text that a task aligns at once
 RUN = 256  # words that are tokenised as one text
-SLICE_WORDS = 1 << 18  # words whose pairs are told apart at once
+SLICE_WORDS = 1 << 17  # words whose pairs are told apart at once
 # Where no token crosses from one side to the other: before a space between a sign that is no white space and any other.
 BREAK = re.compile(r"(?<=[\w!-~])(?= .)", re.DOTALL)
 SUMS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -110,9 +110,8 @@ class Tokenizers:
     def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]] | None]:
         """Tokens of both for each text, which has its leading space; None where they do not give back its bytes."""
         found = []
-        both = zip(texts, self.a.encode_batch_fast(texts, add_special_tokens=False), self.b.encode([t[1:] for t in texts], num_threads=1))
-        for text, a, b in both:
-            a, raw = a.ids, text.encode()
+        for text in texts:
+            a, b, raw = self.a.encode(text, add_special_tokens=False).ids, self.b.encode(text[1:]), text.encode()
             same = b"".join([self.bytes_a[i] for i in a]) == raw == b"".join([self.bytes_b[i] for i in b])
             found.append((a, b) if same else None)
         return found
@@ -237,10 +236,10 @@ def align_documents(docs: DataFrame, a: str, b: bytes) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         ids, texts, size = [], [], 0
         for batch in batches:
-            for i, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids.append(i)
-                texts.append(text)
-                size += len(text or "")
+            for i, text in zip(batch.column("doc_id"), batch.column("text")):
+                ids.append(i.as_py())
+                texts.append(text.as_py())
+                size += len(texts[-1] or "")
                 if size >= BLOCK_CHARACTERS:
                     yield from align_block(tools, ids, texts, block)
                     block, ids, texts, size = block + 1, [], [], 0
