@@ -95,7 +95,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     The target model learns from all good documents, the background from all others."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     good = saved(labels.where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True)), "good-documents")
-    return score_documents(docs.join(good, "doc_id", "left"), F.col("good"))
+    return score_documents(docs.select("doc_id", "text").join(good, "doc_id", "left"), F.col("good"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

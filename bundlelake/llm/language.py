@@ -87,9 +87,12 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     flat = np.fromiter((numbers.setdefault(w, len(numbers)) for f in found for w in f), np.int64, sizes.sum())
     text = np.repeat(np.arange(len(texts)), sizes)
     ends = np.cumsum(flat < 0)
+    distinct = list(numbers)[len(ENDS) :]
     keep = flat >= 0
+    # Signs such as fractions and circled numbers count as word characters, but are no letters.
+    keep[keep] = np.array([any(map(str.isalpha, w)) for w in distinct], bool)[flat[keep] - len(ENDS)]
     _, lengths = np.unique((text * (len(flat) + 1) + ends)[keep], return_counts=True)
-    return flat[keep] - len(ENDS), text[keep], lengths, list(numbers)[len(ENDS) :]
+    return flat[keep] - len(ENDS), text[keep], lengths, distinct
 
 
 class Tagger:

@@ -87,7 +87,9 @@ def test_simhash_descends_the_trie_by_joins(spark, monkeypatch):
     assert groups([(a & mask, b & mask) for a, b in links]) == groups([(a, b) for a in bits for b in bits if (a ^ b).bit_count() <= 2])
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("one_task", [0, 20, 1000])
+def test_components_of_chains_and_stars(spark, monkeypatch, one_task):
+    monkeypatch.setattr("bundlelake.llm.components.ONE_TASK", one_task)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = defaultdict(set)
     for node, component in components(spark.createDataFrame(links, "a long, b long")).collect():
@@ -202,10 +204,10 @@ def test_languages_of_switching_texts(spark):
     docs = [(i, speak("aeklm" if i % 2 else "ouprt", 40), "xx" if i % 2 else "yy") for i in range(120)]
     labelled = spark.createDataFrame(docs, "doc_id long, text string, lang string")
     mixed = speak("aeklm", 30)[:-1] + " " + speak("ouprt", 10)
-    found = {r["doc_id"]: r for r in identify_languages(table(spark, [(1, speak("aeklm", 9)), (2, speak("ouprt", 9)), (3, mixed), *ODD]), labelled).collect()}
+    found = {r["doc_id"]: r for r in identify_languages(table(spark, [(1, speak("aeklm", 9)), (2, speak("ouprt", 9)), (3, mixed), (4, "½ ②"), *ODD]), labelled).collect()}
     assert [found[i]["lang_pred"] for i in (1, 2, 3)] == ["xx", "yy", "xx"]
     assert found[3]["shares"]["yy"] == pytest.approx(0.25, abs=0.08)
-    assert all((found[i]["lang_pred"], found[i]["score"]) == ("und", 0) for i in (900, 901, 902))
+    assert all((found[i]["lang_pred"], found[i]["score"]) == ("und", 0) for i in (4, 900, 901, 902))
 
 
 def test_cross_entropy_prefers_the_target(spark, words):
