@@ -13,6 +13,9 @@ they use a new folder inside the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+import secrets
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +24,12 @@ from pyspark.sql import functions as F
 from bundlelake.operators import entries as ent
 from bundlelake.operators import masking
 from bundlelake.plans import conditions as cond
+from bundlelake.plans import history
 from bundlelake.plans import incremental as inc
 from bundlelake.plans import patients as pat
-from bundlelake.plans import refresh
+from bundlelake.plans import publish, refresh, studies
 from bundlelake.plans import reports as rep
-from bundlelake.sources import endpoints, landing, load
+from bundlelake.sources import endpoints, landing, load, versions
 from bundlelake.sources.tables import publish_view, read_table, read_written, run_dir
 from bundlelake.streaming import streams
 
@@ -35,6 +39,8 @@ DEFAULT_ROLES = ["SYSADMIN", "PUBLIC", "ACCOUNTADMIN"]
 DEFAULT_ROLE = "PUBLIC"
 # Files a stream takes per micro-batch.
 STREAM_FILES_PER_BATCH = 1000
+# Last day of the reporting period.
+PERIOD_END = dt.date(2026, 12, 31)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,6 +268,16 @@ def orphan_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.orphan_conditions(*_models(spark, tables_dir))
 
 
+def active_conditions_by_month(spark: SparkSession, tables_dir: str, until: dt.date = PERIOD_END) -> DataFrame:
+    """Per month and condition code: patients who have it, and those new to it."""
+    return studies.active_conditions_by_month(*_models(spark, tables_dir), until)
+
+
+def co_occurring_conditions(spark: SparkSession, tables_dir: str, least_percent: float = 1.0) -> DataFrame:
+    """Pairs of condition codes that the same patients have, against what chance would give."""
+    return studies.co_occurring_conditions(cond.build_conditions(_raw(spark, tables_dir)), least_percent)
+
+
 # --- masking ----------------------------------------------------------------
 
 
@@ -313,11 +329,20 @@ def _variant_rows(df: DataFrame) -> DataFrame:
     return df.select("source_file", F.try_parse_json("json_string").alias("json_string"))
 
 
+def raw_table(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
+    """The raw table as the runs with this ``work`` left it: what it held at first, what they loaded
+    and what they replaced."""
+    raw = _raw(spark, tables_dir).select(*load.RAW_SCHEMA_COLUMNS)
+    loaded = read_written(spark, f"{work}/raw", load.RAW_SCHEMA)
+    return versions.current([raw] if loaded is None else [raw, loaded], f"{work}/versions")
+
+
 def _load_new(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
-    """Load the landed files that neither the raw table nor ``work/raw`` holds."""
-    raw = _raw(spark, tables_dir)
-    before = read_written(spark, f"{work}/raw", load.RAW_SCHEMA)
-    held = raw if before is None else raw.select(*load.RAW_SCHEMA_COLUMNS).union(before)
+    """Load the landed files that the raw table of ``work`` does not hold and never held."""
+    held = raw_table(spark, tables_dir, work)
+    dropped = read_written(spark, f"{work}/loaded-paths", "source_file string")
+    if dropped is not None:
+        held = held.unionByName(dropped, allowMissingColumns=True)
     return load.load_landed_bundles(_landed(spark, tables_dir), held, f"{work}/raw", f"{work}/rejects")
 
 
@@ -332,8 +357,23 @@ def full_reload_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``raw_bundles``; returns its rows."""
     work = run_dir(spark, "reload")
     rebuilt = load.full_reload(_landed(spark, tables_dir), f"{work}/raw", f"{work}/rejects")
-    refresh.swap_table(spark, "raw_bundles", f"{work}/raw")
-    return _variant_rows(rebuilt)
+    refresh.swap_table(spark, "raw_bundles", f"{work}/raw", load.PARSED_SCHEMA)
+    return rebuilt.select("source_file", "json_string")
+
+
+def reload_edited_files(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Replace the raw rows of files edited after their load; returns the new documents
+    with the number of rows that each replaced."""
+    work = work or run_dir(spark, "edited")
+    return load.reload_edited_files(
+        _landed(spark, tables_dir), raw_table(spark, tables_dir, work), f"{work}/versions", f"{work}/rejects"
+    )
+
+
+def recover_compressed_files(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Load rejected files whose only fault is a compression that their name does not tell."""
+    work = work or run_dir(spark, "recovered")
+    return load.recover_compressed_files(_landed(spark, tables_dir), raw_table(spark, tables_dir, work), f"{work}/raw")
 
 
 def rejected_files(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
@@ -344,12 +384,14 @@ def rejected_files(spark: SparkSession, tables_dir: str, work: str | None = None
     return load.rejected_files(_landed(spark, tables_dir), rejects)
 
 
-def drop_resent_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite the raw table with one row per distinct document and switch
-    the catalog table ``raw_bundles`` to it; returns its rows."""
-    work = run_dir(spark, "distinct-documents")
-    load.drop_resent_documents(_raw(spark, tables_dir), f"{work}/v-1", f"{work}/loaded-paths")
-    return refresh.swap_table(spark, "raw_bundles", f"{work}/v-1").select("source_file", "json_string", "loaded_at", "copies")
+def drop_resent_documents(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Write the raw table with one row per distinct document and switch the catalog table
+    ``raw_bundles`` to it; returns its rows.  Loads with the same ``work`` still skip the dropped paths."""
+    work = work or run_dir(spark, "distinct-documents")
+    path = f"{work}/distinct/{uuid.uuid4().hex}"
+    cleaned = load.drop_resent_documents(raw_table(spark, tables_dir, work), path, f"{work}/loaded-paths")
+    refresh.swap_table(spark, "raw_bundles", path, load.PARSED_SCHEMA)
+    return cleaned
 
 
 def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,7 +405,7 @@ def compact_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = run_dir(spark, "compact")
     path = f"{work}/v-1"
     load.compact_raw(_raw(spark, tables_dir), path)
-    return refresh.swap_table(spark, "raw_bundles", path).select("source_file", "json_string", "loaded_at")
+    return refresh.swap_table(spark, "raw_bundles", path, load.PARSED_SCHEMA)
 
 
 def refresh_from_landing(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
@@ -411,6 +453,38 @@ def incremental_conditions_append(spark: SparkSession, tables_dir: str, work: st
     return inc.read_log(spark, f"{work}/conditions/source=loads", cond.CONDITION_SCHEMA).drop("batch")
 
 
+def patient_history(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Load new files, and keep each patient's name, sex, marital status and residence over
+    successive exports; returns every version with the time it held."""
+    work = work or run_dir(spark, "patient-history")
+    _load_new(spark, tables_dir, work)
+    columns = load.RAW_SCHEMA_COLUMNS
+    known = _table_stream(spark, tables_dir, "bronze_bundles").select(*columns)
+    loaded = streams.table_stream(spark, f"{work}/raw").select(*columns)
+    streams.stream_history(known.union(loaded), f"{work}/patient-history", f"{work}/progress/history")
+    return history.read_history(spark, f"{work}/patient-history")
+
+
+def publish_report_model(
+    spark: SparkSession, tables_dir: str, role: str | None = DEFAULT_ROLE, work: str | None = None
+) -> DataFrame:
+    """Publish both models as lasting tables ``stg_patients`` (masked for ``role``) and ``stg_condition``;
+    returns how they relate on patient_id."""
+    root = f"{work or run_dir(spark, 'report-model')}/models"
+    return publish.publish_models(*_models(spark, tables_dir), *_mask_config(spark, tables_dir), role, root)
+
+
+def deidentified_conditions(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = PERIOD_END, secret: str | None = None, work: str | None = None
+) -> DataFrame:
+    """Write an extract of all conditions without identities, for researchers.
+
+    With the same ``secret``, extracts can be linked to each other.  Without one, a new secret is drawn and forgotten."""
+    path = f"{work or run_dir(spark, 'deidentified')}/conditions-{uuid.uuid4().hex}"
+    studies.deidentified_conditions(*_models(spark, tables_dir), secret or secrets.token_hex(32), as_of).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def stream_load_landed_bundles(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Load the landing area as a file stream into the raw table; returns
     every row the stream appended."""

@@ -40,16 +40,18 @@ def parse_raw(raw: DataFrame) -> DataFrame:
     return raw.select("source_file", doc.alias("doc"))
 
 
-def entries(raw: DataFrame) -> DataFrame:
+def entries(raw: DataFrame, document: dict[str, str] | None = None) -> DataFrame:
     """One row per element of each document's ``entry`` array.
 
     Columns: ``source_file``, ``entry_pos`` (from 0), ``patient_id`` (the
     bundle's ``entry[0].fullUrl``, the key both models link on) and
     ``entry`` (VARIANT).  Documents that are not objects, or whose ``entry``
     is absent, null or not an array, give no rows.  Repeated raw rows give
-    repeated entries."""
+    repeated entries.  ``document`` names more columns, each the string at a path of the document."""
+    kept = document or {}
     docs = parse_raw(raw).select(
-        "source_file", json_string("doc", "$.entry[0].fullUrl").alias("patient_id"), "doc"
+        "source_file", json_string("doc", "$.entry[0].fullUrl").alias("patient_id"), "doc",
+        *[json_string("doc", path).alias(name) for name, path in kept.items()],
     )
     # The key is read once per document, before the explode, so entry rows
     # carry it instead of the whole document.
@@ -57,6 +59,7 @@ def entries(raw: DataFrame) -> DataFrame:
         "source_file",
         "patient_id",
         F.posexplode(as_array("doc", "$.entry")).alias("entry_pos", "entry"),
+        *kept,
     )
 
 

@@ -160,18 +160,22 @@ STATE_SCHEMA = (
 )
 
 
-def patient_entries(raw: DataFrame, keep_incomplete: bool = False) -> DataFrame:
+def patient_entries(
+    raw: DataFrame, keep_incomplete: bool = False, document: dict[str, str] | None = None
+) -> DataFrame:
     """Patient entries that contribute to the model, with their arrays.
 
     By default an entry contributes only when ``identifier``, ``extension``
     and ``address`` are all non-empty (an object counts as its member
     values): crossing with an empty array yields no rows in the literal
-    model.  ``keep_incomplete`` lets every Patient entry contribute."""
-    ents = of_resource_type(entries(raw), PATIENT).select(
+    model.  ``keep_incomplete`` lets every Patient entry contribute.
+    ``document`` adds columns of the document, as in :func:`~bundlelake.operators.entries.entries`."""
+    ents = of_resource_type(entries(raw, document), PATIENT).select(
         "patient_id",
         "source_file",
         F.col("entry_pos").cast("int").alias("entry_pos"),
         node("entry", "$.resource").alias("resource"),
+        *(document or {}),
     )
     ents = ents.select(
         "*",
@@ -196,11 +200,11 @@ def _coordinate(address: str, name: str) -> Column:
     return F.expr(f"coalesce({', '.join(picks)})")
 
 
-def entry_state(pents: DataFrame) -> DataFrame:
+def entry_state(pents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per contributing entry: its keyed minimums and its pickable values.
 
     The result has the state schema (:data:`STATE_SCHEMA`), so it can be
-    unioned with already aggregated state and merged again."""
+    unioned with already aggregated state and merged again, and the columns ``keep``."""
     address = "get(addresses, 0)"
     r = "resource"
     mins = [
@@ -230,7 +234,7 @@ def entry_state(pents: DataFrame) -> DataFrame:
         _coordinate(address, "longitude").alias("longitude"),
     ]
     key = F.struct(F.col("source_file"), F.col("entry_pos")).alias("pick_key")
-    return pents.select("patient_id", *mins, key, *picks)
+    return pents.select("patient_id", *mins, key, *picks, *keep)
 
 
 def merge_state(state: DataFrame) -> DataFrame:
@@ -245,8 +249,8 @@ def merge_state(state: DataFrame) -> DataFrame:
     return state.groupBy("patient_id").agg(*aggs)
 
 
-def finish(state: DataFrame) -> DataFrame:
-    """Merged state to the 33 model columns: labels and upper-casing are
+def finish(state: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Merged state to the 33 model columns, and the columns ``keep``: labels and upper-casing are
     applied after the minimums, as the model defines them."""
     up = F.upper
     birth_code = F.col("ext_birth_sex_code")
@@ -286,6 +290,7 @@ def finish(state: DataFrame) -> DataFrame:
         F.col("ext_disability_adjusted_life_years").alias("patient_disability_adjusted_life_years"),
         F.col("ext_quality_adjusted_life_years").alias("patient_quality_adjusted_life_years"),
         F.lit(1).cast("int").alias("patient_cnt"),
+        *keep,
     )
 
 

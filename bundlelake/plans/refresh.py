@@ -23,19 +23,26 @@ from bundlelake.sources import load
 from bundlelake.sources.tables import read_written
 
 
-def swap_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+def swap_table(spark: SparkSession, name: str, location: str, schema: str | None = None) -> DataFrame:
     """Point catalog table ``name`` at the Parquet files at ``location``.
 
+    ``schema`` names the table's columns, if the files hold others besides.
     The switch is one catalog operation, so concurrent readers of ``name``
-    get the old files or the new ones.  A temporary view of the same name
+    get the old files or the new ones.  Only a table whose columns change is defined anew,
+    and is missing for a moment.  A temporary view of the same name
     (an unmaterialised publication) is replaced by the table."""
     if any(t.name == name and t.isTemporary for t in spark.catalog.listTables()):
         spark.catalog.dropTempView(name)
+    files = spark.read.schema(schema).parquet(location) if schema else spark.read.parquet(location)
+    columns = [(f.name, f.dataType) for f in files.schema]
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+        if [(f.name, f.dataType) for f in spark.table(name).schema] == columns:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.sql(f"REFRESH TABLE {name}")
+            return spark.table(name)
+        # The files of a table with a location of its own stay.
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=location, source="parquet", schema=files.schema)
     return spark.table(name)
 
 

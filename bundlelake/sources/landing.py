@@ -184,7 +184,11 @@ def decode(landed: DataFrame) -> DataFrame:
     gz = name.endswith(".gz")
     unzipped = gunzip(F.when(gz, F.col("content")))
     raw_bytes = F.when(gz, unzipped).otherwise(F.col("content"))
-    df = landed.withColumn("_bytes", raw_bytes).withColumn("_gz_ok", ~gz | F.col("_bytes").isNotNull())
+    return check_text(landed.withColumn("_bytes", raw_bytes).withColumn("_gz_ok", ~gz | F.col("_bytes").isNotNull()))
+
+
+def check_text(df: DataFrame) -> DataFrame:
+    """The verdict columns of :func:`decode` for files whose expanded content is in ``_bytes``, if ``_gz_ok``."""
     text0 = F.col("_bytes").cast("string")
     df = df.withColumn("_utf8", F.coalesce(F.is_valid_utf8(text0), F.lit(False)))
     text = F.when(text0.startswith(_BOM), F.substring(text0, 2, 1 << 30)).otherwise(text0)

@@ -35,9 +35,13 @@ from bundlelake.sources.landing import (
     decode,
     is_ignored,
 )
+from bundlelake.sources import versions
+from bundlelake.sources.recovery import recover
 from bundlelake.sources.tables import checkpointed, key_set, read_written, spread, within
 
 RAW_SCHEMA = "source_file string, json_string string, loaded_at timestamp"
+# The published raw table, with documents stored parsed.
+PARSED_SCHEMA = "source_file string, json_string variant, loaded_at timestamp"
 RAW_SCHEMA_COLUMNS = ["source_file", "json_string", "loaded_at"]
 REJECTS_SCHEMA = "file_path string, reason string, modified_at timestamp, rejected_at timestamp"
 
@@ -219,13 +223,14 @@ def duplicate_bundle_files(raw: DataFrame) -> DataFrame:
 # --- jobs that write -------------------------------------------------------
 
 
-def _append_valid(files: DataFrame, raw_target: str) -> None:
-    files.where(F.col("valid")).select(
-        F.col("file_path").alias("source_file"), F.col("text").alias("json_string"), F.current_timestamp().alias("loaded_at")
-    ).write.mode("append").parquet(raw_target)
+def raw_rows(files: DataFrame, document: str = "text") -> DataFrame:
+    """Raw-table rows of decoded files, with the valid ones' ``text`` or parsed ``doc``."""
+    return files.where(F.col("valid")).select(
+        F.col("file_path").alias("source_file"), F.col(document).alias("json_string"), F.current_timestamp().alias("loaded_at")
+    )
 
 
-def _record_rejects(landed: DataFrame, paths: DataFrame, rejects_target: str) -> None:
+def record_rejects(landed: DataFrame, paths: DataFrame, rejects_target: str) -> None:
     """Record why the files at ``paths`` were not loaded, each version of a file once."""
     files = decode(within(landed, key_set(paths, "file_path"), "file_path")).where(~F.col("valid"))
     rejects = files.select("file_path", "reason", "modified_at", F.current_timestamp().alias("rejected_at"))
@@ -251,22 +256,22 @@ def load_landed_bundles(
     before = read_written(spark, raw_target, RAW_SCHEMA)
     if before is not None:
         before = key_set(before, "source_file")
-    _append_valid(decode(within(landed, new, "file_path")), raw_target)
+    raw_rows(decode(within(landed, new, "file_path"))).write.mode("append").parquet(raw_target)
     written = spark.read.schema(RAW_SCHEMA).parquet(raw_target)
     loaded = written.select(F.col("source_file").alias("file_path"))
-    _record_rejects(landed, new.join(loaded, "file_path", "left_anti"), rejects_target)
+    record_rejects(landed, new.join(loaded, "file_path", "left_anti"), rejects_target)
     return written if before is None else written.join(before, "source_file", "left_anti")
 
 
 def full_reload(landed: DataFrame, raw_target: str, rejects_target: str) -> DataFrame:
     """Rebuild the raw table from every landed file, ignoring what was
     loaded before; ``raw_target`` must be a new location, which then
-    replaces the old table.  Returns a reader of the rebuilt table."""
-    _append_valid(candidates(landed, None), raw_target)
-    rebuilt = landed.sparkSession.read.schema(RAW_SCHEMA).parquet(raw_target)
+    replaces the old table.  Documents are stored parsed.  Returns a reader of the rebuilt table."""
+    raw_rows(candidates(landed, None), "doc").write.mode("errorifexists").parquet(raw_target)
+    rebuilt = landed.sparkSession.read.schema(PARSED_SCHEMA).parquet(raw_target)
     loaded = rebuilt.select(F.col("source_file").alias("file_path"))
     missing = landed.where(~is_ignored(landed)).select("file_path").join(loaded, "file_path", "left_anti")
-    _record_rejects(landed, missing, rejects_target)
+    record_rejects(landed, missing, rejects_target)
     return rebuilt
 
 
@@ -275,8 +280,8 @@ def drop_resent_documents(raw: DataFrame, target: str, paths_target: str) -> Dat
 
     The least path that holds a document stays, with its earliest load there, and
     ``copies`` counts the rows that held it.  ``paths_target`` gets every path of the
-    old table, so that later loads still skip the files whose rows went.  Both must be new
-    locations; switch readers afterwards.  Returns a reader of the new table."""
+    old table, so that later loads still skip the files whose rows went.  ``target`` must be a new
+    location; switch readers afterwards.  Returns a reader of the new table."""
     text = F.col("json_string") if raw.schema["json_string"].dataType.typeName() != "variant" else F.to_json("json_string")
     docs = _raw_docs(raw.withColumn("json_string", text), keep="json_string")
     # Text that is no JSON is a document of its own.
@@ -290,7 +295,7 @@ def drop_resent_documents(raw: DataFrame, target: str, paths_target: str) -> Dat
         F.any_value("json_string").alias("json_string"),
     )
     kept = kept.select("first.source_file", F.parse_json("json_string").alias("json_string"), "first.loaded_at", "copies")
-    raw.select("source_file").distinct().write.mode("errorifexists").parquet(paths_target)
+    raw.select("source_file").distinct().write.mode("append").parquet(paths_target)
     kept.write.mode("errorifexists").parquet(target)
     return raw.sparkSession.read.parquet(target)
 
@@ -317,3 +322,36 @@ def compact_raw(raw: DataFrame, target: str) -> DataFrame:
     )
     out.write.mode("errorifexists").parquet(target)
     return raw.sparkSession.read.parquet(target)
+
+
+def reload_edited_files(landed: DataFrame, raw: DataFrame, versions_root: str, rejects_target: str) -> DataFrame:
+    """Replace the raw rows of files that were edited after their load by their present content.
+
+    ``raw`` is the raw table in its last version (see :mod:`~bundlelake.sources.versions`).  Only its data files
+    that hold such rows are written anew.  Edited files that are not valid keep their rows and are
+    recorded at ``rejects_target``.  Returns (source_file, json_string VARIANT, replaced_rows), one row per
+    replaced file: none when run again."""
+    edited = checkpointed(edited_in_place_files(landed, raw))
+    record_rejects(landed, edited.where(~F.col("valid")).select("file_path"), rejects_target)
+    paths = key_set(edited.where("valid"), "file_path")
+    files = key_set(paths.withColumnRenamed("file_path", "source_file"), "source_file")
+    counts = within(raw.select("source_file"), files, "source_file").groupBy("source_file").agg(F.count("*").alias("replaced_rows"))
+    fresh = checkpointed(raw_rows(decode(within(landed, paths, "file_path"))))
+    result = checkpointed(fresh.join(counts, "source_file").select("source_file", F.parse_json("json_string").alias("json_string"), "replaced_rows"))
+    if not fresh.isEmpty():
+        if raw.schema["json_string"].dataType.typeName() == "variant":
+            fresh = fresh.withColumn("json_string", F.parse_json("json_string"))
+        versions.replace_rows(raw, versions_root, "source_file", files, fresh)
+    return result
+
+
+def recover_compressed_files(landed: DataFrame, raw: DataFrame, raw_target: str) -> DataFrame:
+    """Append to the raw table the rejected files that are valid once expanded as their leading bytes tell.
+
+    ``raw`` is the raw table as it stands, rows at ``raw_target`` included, so a repeated run recovers nothing.
+    Returns (source_file, compression, json_string VARIANT) of the recovered files."""
+    rejected = key_set(load_report(landed, raw).where(F.col("status") == REJECTED), "file_path")
+    found = checkpointed(recover(within(landed, rejected, "file_path")).select("file_path", "valid", "text", "compression"))
+    if not found.isEmpty():
+        raw_rows(found).write.mode("append").parquet(raw_target)
+    return found.select(F.col("file_path").alias("source_file"), "compression", F.parse_json("text").alias("json_string"))
