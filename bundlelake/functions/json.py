@@ -49,6 +49,8 @@ _CANONICAL_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?\d+)(?:\.0+|(\.\d*[1-9])0
 
 # The same text cut into strings, numbers written with an exponent, and the rest.
 _EXPONENT_NUMBER = r"-?\d+(?:\.\d+)?[eE][+-]?\d+"
+# Where such a number stands as a value; other digits around an "e", as in ids, are part of strings.
+_EXPONENT_VALUE = r'(?:^|":|[\[,])' + _EXPONENT_NUMBER + r"(?:[,}\]]|$)"
 _JSON_PIECES = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|' + _EXPONENT_NUMBER + r'|-?\d+(?:\.\d+)?|[^"\d-]++|-'
 
 # Integer and boolean VARIANT types, whose text form is already plain.
@@ -197,7 +199,7 @@ def canonical_json(v: str) -> Column:
     text = F.to_json(F.expr(v))
     plain = lambda x: F.when(x.rlike(f"^{_EXPONENT_NUMBER}$"), F.call_function("format_number", x.cast("double"), F.lit("0." + "#" * 340))).otherwise(x)
     pieces = F.transform(F.regexp_extract_all(text, F.lit(_JSON_PIECES), F.lit(0)), plain)
-    text = F.when(text.rlike(r"\d[eE][+-]?\d"), F.array_join(pieces, "")).otherwise(text)
+    text = F.when(text.rlike(_EXPONENT_VALUE), F.array_join(pieces, "")).otherwise(text)
     return F.regexp_replace(text, _CANONICAL_NUMBER, "$1$2$3")
 
 

@@ -27,10 +27,10 @@ from bundlelake.plans import conditions as cond
 from bundlelake.plans import history
 from bundlelake.plans import incremental as inc
 from bundlelake.plans import patients as pat
-from bundlelake.plans import publish, refresh, studies
+from bundlelake.plans import linkage, outages, publish, refresh, resources, studies
 from bundlelake.plans import reports as rep
 from bundlelake.sources import endpoints, landing, load, versions
-from bundlelake.sources.tables import publish_view, read_table, read_written, run_dir
+from bundlelake.sources.tables import is_small, publish_view, read_table, read_written, run_dir
 from bundlelake.streaming import streams
 
 # Roles the published masked views are made for by default.
@@ -52,7 +52,10 @@ def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _models(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both models.  A large raw table is parsed once for the two; a small one sooner twice than written."""
     raw = _raw(spark, tables_dir)
+    if not is_small(raw):
+        raw = ent.model_entries(raw)
     return pat.build_patients(raw), cond.build_conditions(raw)
 
 
@@ -278,6 +281,11 @@ def co_occurring_conditions(spark: SparkSession, tables_dir: str, least_percent:
     return studies.co_occurring_conditions(cond.build_conditions(_raw(spark, tables_dir)), least_percent)
 
 
+def linked_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person behind each patient id, despite misspellings, moves and new surnames."""
+    return linkage.linked_patients(pat.build_patients(_raw(spark, tables_dir)))
+
+
 # --- masking ----------------------------------------------------------------
 
 
@@ -453,16 +461,31 @@ def incremental_conditions_append(spark: SparkSession, tables_dir: str, work: st
     return inc.read_log(spark, f"{work}/conditions/source=loads", cond.CONDITION_SCHEMA).drop("batch")
 
 
+def _raw_stream(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
+    """Load new files; the raw table and all loads of ``work`` as one stream."""
+    _load_new(spark, tables_dir, work)
+    known, loaded = _table_stream(spark, tables_dir, "bronze_bundles"), streams.table_stream(spark, f"{work}/raw")
+    return known.select(*load.RAW_SCHEMA_COLUMNS).union(loaded.select(*load.RAW_SCHEMA_COLUMNS))
+
+
 def patient_history(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Load new files, and keep each patient's name, sex, marital status and residence over
     successive exports; returns every version with the time it held."""
     work = work or run_dir(spark, "patient-history")
-    _load_new(spark, tables_dir, work)
-    columns = load.RAW_SCHEMA_COLUMNS
-    known = _table_stream(spark, tables_dir, "bronze_bundles").select(*columns)
-    loaded = streams.table_stream(spark, f"{work}/raw").select(*columns)
-    streams.stream_history(known.union(loaded), f"{work}/patient-history", f"{work}/progress/history")
-    return history.read_history(spark, f"{work}/patient-history")
+    log = f"{work}/patient-history"
+    update = lambda rows, batch: history.update_history(spark, rows, log, batch)
+    streams.stream_batches(_raw_stream(spark, tables_dir, work), update, f"{work}/progress/history")
+    return history.read_history(spark, log)
+
+
+def latest_resources(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Load new files, and keep the latest version of every resource, in one table per
+    resource type (``resource_patient`` and so on); returns all of them."""
+    work = work or run_dir(spark, "latest-resources")
+    log = f"{work}/resources"
+    update = lambda rows, batch: resources.update_resources(rows, log, batch)
+    streams.stream_batches(_raw_stream(spark, tables_dir, work), update, f"{work}/progress/resources")
+    return resources.publish_resources(spark, log)
 
 
 def publish_report_model(
@@ -517,6 +540,14 @@ def stream_conditions_by_sex(spark: SparkSession, tables_dir: str, work: str | N
     return inc.read_sex_report(spark, f"{work}/state").orderBy(F.desc("patient_count"), "patient_sex", "condition_desc")
 
 
+def feed_outages(spark: SparkSession, tables_dir: str, hours: float = 24, work: str | None = None) -> DataFrame:
+    """Follow the landing area as a stream; returns when each feed fell silent for more than ``hours``, and which still are."""
+    work = f"{work or run_dir(spark, 'feed-outages')}/outages-of-{hours:g}-hours"
+    landed = _table_stream(spark, tables_dir, "landed_files").select("feed", "modified_at")
+    streams.stream_log(landed, lambda rows: outages.slots(rows, hours), f"{work}/slots", f"{work}/checkpoint")
+    return outages.read_outages(spark, f"{work}/slots", hours)
+
+
 def publish_role_views(spark: SparkSession, tables_dir: str, roles: list[str | None] | None = None) -> DataFrame:
     """Publish one masked patients view per role over a written patients
     table; returns rows published and cells masked per role."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bundlelake.functions.json import as_array, json_string, json_text
-from bundlelake.sources.tables import spread
+from bundlelake.sources.tables import run_dir, spread
 
 # Case-insensitive selectors used by the models.
 PATIENT = "PATIENT"
@@ -47,7 +47,11 @@ def entries(raw: DataFrame, document: dict[str, str] | None = None) -> DataFrame
     bundle's ``entry[0].fullUrl``, the key both models link on) and
     ``entry`` (VARIANT).  Documents that are not objects, or whose ``entry``
     is absent, null or not an array, give no rows.  Repeated raw rows give
-    repeated entries.  ``document`` names more columns, each the string at a path of the document."""
+    repeated entries.  ``document`` names more columns, each the string at a path of the document.
+
+    A table that holds entries already, as :func:`model_entries` saves them, is returned as it is."""
+    if "entry" in raw.columns:
+        return raw
     kept = document or {}
     docs = parse_raw(raw).select(
         "source_file", json_string("doc", "$.entry[0].fullUrl").alias("patient_id"), "doc",
@@ -63,6 +67,17 @@ def entries(raw: DataFrame, document: dict[str, str] | None = None) -> DataFrame
     )
 
 
+def model_entries(raw: DataFrame) -> DataFrame:
+    """The entries that the models read, saved without the rest of their documents.
+
+    Both models can then be built from one pass over the raw table."""
+    resource, request = json_string("entry", "$.resource.resourceType"), json_string("entry", "$.request.url")
+    wanted = (F.upper(resource) == PATIENT) | (F.upper(request) == CONDITION)
+    path = run_dir(raw.sparkSession, "model-entries")
+    entries(raw).where(wanted).write.parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
 def bundle_entries(raw: DataFrame) -> DataFrame:
     """The entry listing with the fields that route an entry to a model."""
     return entries(raw).select(

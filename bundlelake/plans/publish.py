@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bundlelake.operators import masking
-from bundlelake.plans.refresh import swap_table
-from bundlelake.sources.tables import checkpointed, read_written
+from bundlelake.plans.refresh import swap_table, use_version, version_in_use
+from bundlelake.sources.tables import checkpointed
 
 TABLES = ["stg_patients", "stg_condition"]
 
@@ -35,10 +35,7 @@ def publish_models(
     masking.read_as_role(patients, mask_policies, mask_bindings, role).write.parquet(f"{version}/{TABLES[0]}")
     conditions.write.parquet(f"{version}/{TABLES[1]}")
     summary = checkpointed(relationship(patients, spark.read.parquet(f"{version}/{TABLES[1]}")))
-    turns = read_written(spark, f"{root}/published", "folder string, turn bigint")
-    turn = 0 if turns is None else 1 + turns.agg(F.max("turn")).first()[0]
-    named = spark.createDataFrame([(version,)], "folder string")
-    named.coalesce(1).write.mode("errorifexists").parquet(f"{root}/published/turn={turn}")
+    use_version(spark, root, version)
     open_models(spark, root)
     return summary
 
@@ -48,9 +45,9 @@ def open_models(spark: SparkSession, root: str) -> None:
 
     A catalog that outlives the session (a Hive metastore) keeps them; with Spark's own one, call
     this at the start of each session."""
-    last = spark.read.schema("folder string, turn bigint").parquet(f"{root}/published").orderBy(F.desc("turn")).first()
+    version = version_in_use(spark, root)
     for name in TABLES:
-        swap_table(spark, name, f"{last.folder}/{name}")
+        swap_table(spark, name, f"{version}/{name}")
 
 
 def relationship(patients: DataFrame, conditions: DataFrame) -> DataFrame:

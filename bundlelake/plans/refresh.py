@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bundlelake.operators import masking
 from bundlelake.plans import conditions as cond
@@ -53,6 +54,22 @@ def write_version(df: DataFrame, root: str) -> str:
     return path
 
 
+def use_version(spark: SparkSession, root: str, folder: str) -> None:
+    """Name ``folder`` as the version of what is published under ``root``.
+
+    Each turn is a small file of its own, so readers find the old version or the new one."""
+    turns = read_written(spark, f"{root}/published", "folder string, turn bigint")
+    last = None if turns is None else turns.agg(F.max("turn")).first()[0]
+    named = spark.createDataFrame([(folder,)], "folder string").coalesce(1)
+    named.write.mode("errorifexists").parquet(f"{root}/published/turn={0 if last is None else last + 1}")
+
+
+def version_in_use(spark: SparkSession, root: str) -> str:
+    """The folder that was last given to :func:`use_version`."""
+    turns = spark.read.schema("folder string, turn bigint").parquet(f"{root}/published")
+    return turns.orderBy(F.desc("turn")).first().folder
+
+
 def publish_role_views(
     patients: DataFrame, mask_policies: DataFrame, mask_bindings: DataFrame, roles: list[str | None],
     prefix: str = "stg_patients_as",

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest table, in bytes, that :func:`spread` deals out.
+# Largest table, in bytes, that :func:`spread` deals out and that reports read twice.
 SMALL_TABLE = 256 << 20
 
 
@@ -94,20 +94,22 @@ def within(big: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return big.join(keys, key, "left_semi")
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether Spark estimates ``df`` at ``SMALL_TABLE`` bytes at most; nothing runs for it."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString()) <= SMALL_TABLE
+    except AttributeError:
+        # A remote (Spark Connect) session has no estimate at hand.
+        return False
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal the rows of a small table over the session's cores.
 
     A table held in one unsplittable file (one Parquet row group) scans as a
-    single task, and parsing it would use one core.  Spark's own size estimate
-    decides, so nothing runs for it, and a table of more than ``SMALL_TABLE`` bytes,
+    single task, and parsing it would use one core.  A larger table,
     which has splits of its own, is never shuffled."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        # A remote (Spark Connect) session exposes neither; leave the scan as is.
-        return df
-    return df.repartition(cores) if size <= SMALL_TABLE else df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -25,7 +25,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from bundlelake.plans import conditions as cond
-from bundlelake.plans import history
 from bundlelake.plans import incremental as inc
 from bundlelake.sources import load
 from bundlelake.sources.tables import read_written
@@ -97,11 +96,6 @@ def stream_sex_report(raw_stream: DataFrame, work: str, checkpoint: str) -> None
     run_until_caught_up(raw_stream.writeStream.foreachBatch(batch), checkpoint)
 
 
-def stream_history(raw_stream: DataFrame, work: str, checkpoint: str) -> None:
-    """Keep the patients' history current as bundles arrive, in any order."""
-    spark = raw_stream.sparkSession
-
-    def batch(df: DataFrame, epoch: int) -> None:
-        history.update_history(spark, df, work, epoch)
-
-    run_until_caught_up(raw_stream.writeStream.foreachBatch(batch), checkpoint)
+def stream_batches(raw_stream: DataFrame, update: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Call ``update`` with every batch of raw rows and its number; a batch may come again after a stop."""
+    run_until_caught_up(raw_stream.writeStream.foreachBatch(update), checkpoint)

@@ -194,3 +194,13 @@ def test_hll_estimate_is_within_bounds(spark, folder, raw):
     got = {r.condition_desc: r.patients_est for r in est.collect()}
     assert set(got) == set(exact)
     assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_models_from_saved_entries_are_the_same(spark, data_root, monkeypatch):
+    """A large raw table is parsed once for both models."""
+    folder = f"{data_root}/odd"
+    want = [_rows(m) for m in jobs._models(spark, folder)]
+    monkeypatch.setattr("bundlelake.sources.tables.SMALL_TABLE", 0)
+    models = jobs._models(spark, folder)
+    assert [_rows(m) for m in models] == want
+    assert all("bronze_bundles" not in f for m in models for f in m.inputFiles())
