@@ -112,14 +112,15 @@ class Grammar:
         return found
 
 
-def learn_lexicon(train: DataFrame, min_contexts: int = 7) -> tuple[set[str], set[str]]:
-    """Words and word beginnings that stand in toxic documents only.
+def learn_lexicon(train: DataFrame, chance: float = 1e-4, clean_share: float = 0.05) -> tuple[set[str], set[str]]:
+    """Words and word beginnings that stand in toxic documents, and hardly in others.
 
-    An entry needs ``min_contexts`` toxic documents and as many different
-    neighbouring words, so that near copies of one document prove nothing, and at most
-    one clean document for every 50 toxic ones.  Beginnings cover more words, and
-    need twice the evidence.  Tasks count clean documents
-    before the shuffle."""
+    An entry counts the toxic documents that have it, or its different
+    neighbouring words if these are fewer, so that near copies of one document prove nothing.  It is kept
+    if a word without meaning would be found so often in toxic documents with a likelihood of ``chance`` at most, by the
+    likelihood ratio to their share of all, and if no more than ``clean_share`` of its documents are clean.
+    Beginnings cover more words, and need twice the evidence.
+    Tasks count clean documents before the shuffle."""
 
     schema = pa.schema([("entry", pa.string()), ("doc", pa.int64()), ("around", pa.int64()), ("clean", pa.int64())])
 
@@ -149,7 +150,12 @@ def learn_lexicon(train: DataFrame, min_contexts: int = 7) -> tuple[set[str], se
     counts = each.groupBy("entry").agg(
         F.least(F.approx_count_distinct("doc"), F.approx_count_distinct("around")).alias("toxic"), F.sum("clean").alias("clean")
     )
-    kept = counts.where((F.col("toxic") >= F.when(F.col("entry").endswith("*"), 2 * min_contexts).otherwise(min_contexts)) & (F.col("clean") * 50 <= F.col("toxic"))).select("entry").toPandas()["entry"]
+    base = train.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    both = F.col("toxic") + F.col("clean")
+    part = lambda n, share: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (both * max(share, 1e-9)))).otherwise(0.0)
+    needed = F.when(F.col("entry").endswith("*"), 2.0).otherwise(1.0) * -np.log(chance)
+    telling = part("toxic", base) + part("clean", 1 - base) >= needed
+    kept = counts.where(telling & (F.col("clean") <= both * clean_share)).select("entry").toPandas()["entry"]
     stems = {e[:-1] for e in kept if e.endswith("*")}
     return {e for e in kept if not e.endswith("*")} | set(INSULTS), stems
 
