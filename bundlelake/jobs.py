@@ -21,15 +21,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bundlelake.functions.json import json_string
 from bundlelake.operators import entries as ent
 from bundlelake.operators import masking
 from bundlelake.plans import conditions as cond
 from bundlelake.plans import history
 from bundlelake.plans import incremental as inc
 from bundlelake.plans import patients as pat
-from bundlelake.plans import linkage, outages, publish, refresh, resources, studies
+from bundlelake.plans import fields, hotspots, linkage, outages, publish, refresh, resources, studies
 from bundlelake.plans import reports as rep
-from bundlelake.sources import endpoints, landing, load, versions
+from bundlelake.sources import endpoints, erasure, landing, load, versions
 from bundlelake.sources.tables import is_small, publish_view, read_table, read_written, run_dir
 from bundlelake.streaming import streams
 
@@ -286,6 +287,16 @@ def linked_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linkage.linked_patients(pat.build_patients(_raw(spark, tables_dir)))
 
 
+def condition_hotspots(spark: SparkSession, tables_dir: str, km: float = 25.0) -> DataFrame:
+    """Around each patient with a condition: how common it is within ``km`` compared with everywhere."""
+    return hotspots.condition_hotspots(*_models(spark, tables_dir), km)
+
+
+def feed_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON fields and their types that each feed sends, per resource type."""
+    return fields.feed_field_profile(_raw(spark, tables_dir))
+
+
 # --- masking ----------------------------------------------------------------
 
 
@@ -337,12 +348,17 @@ def _variant_rows(df: DataFrame) -> DataFrame:
     return df.select("source_file", F.try_parse_json("json_string").alias("json_string"))
 
 
+def _raw_parts(spark: SparkSession, tables_dir: str, work: str) -> list[DataFrame]:
+    """What the raw table held at first, and what the runs with this ``work`` loaded."""
+    raw = _raw(spark, tables_dir).select(*load.RAW_SCHEMA_COLUMNS)
+    loaded = read_written(spark, f"{work}/raw", load.RAW_SCHEMA)
+    return [raw] if loaded is None else [raw, loaded]
+
+
 def raw_table(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
     """The raw table as the runs with this ``work`` left it: what it held at first, what they loaded
     and what they replaced."""
-    raw = _raw(spark, tables_dir).select(*load.RAW_SCHEMA_COLUMNS)
-    loaded = read_written(spark, f"{work}/raw", load.RAW_SCHEMA)
-    return versions.current([raw] if loaded is None else [raw, loaded], f"{work}/versions")
+    return versions.current(_raw_parts(spark, tables_dir, work), f"{work}/versions")
 
 
 def _load_new(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
@@ -402,6 +418,28 @@ def drop_resent_documents(spark: SparkSession, tables_dir: str, work: str | None
     return cleaned
 
 
+def erase_patient(
+    spark: SparkSession, tables_dir: str, patient_id: str | None = None, role: str | None = DEFAULT_ROLE, work: str | None = None
+) -> DataFrame:
+    """Erase a patient, by default the one with most bundles, from the raw table of ``work`` and publish both
+    models without them; returns the raw table.
+
+    Readers of the raw table no longer see the patient, but this library deletes no files that it did not make
+    in the same run.  ``work/files-to-delete`` lists the old data files that still hold the patient: the deletion
+    is complete when these and the older versions under ``work/models`` are deleted."""
+    work = work or run_dir(spark, "erased")
+    raw = raw_table(spark, tables_dir, work)
+    if patient_id is None:
+        firsts = ent.parse_raw(_raw(spark, tables_dir)).select(json_string("doc", "$.entry[0].fullUrl").alias("patient_id"))
+        patient_id = _most_common(firsts, "patient_id")
+    erasure.erase_patient(raw, patient_id, f"{work}/versions", f"{work}/loaded-paths")
+    old = versions.left_out(_raw_parts(spark, tables_dir, work), f"{work}/versions").withColumn("file", F.input_file_name())
+    erasure.holding(old, patient_id).select("file").distinct().write.mode("overwrite").parquet(f"{work}/files-to-delete")
+    left = raw_table(spark, tables_dir, work)
+    publish.publish_models(pat.build_patients(left), cond.build_conditions(left), *_mask_config(spark, tables_dir), role, f"{work}/models")
+    return left.withColumn("json_string", F.try_parse_json("json_string"))
+
+
 def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conditions, encounters and observations of each patient in one dated record."""
     return rep.patient_timeline(ent.entries(_raw(spark, tables_dir)))

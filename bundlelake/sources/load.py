@@ -171,7 +171,8 @@ def document_hash(doc: str) -> Column:
     return F.sha2(canonical_json(doc), 256)
 
 
-def _raw_docs(raw: DataFrame, *, keep: str | None = None) -> DataFrame:
+def raw_docs(raw: DataFrame, *, keep: str | None = None) -> DataFrame:
+    """(source_file, loaded_at, doc) with ``doc`` the parsed document, and the column ``keep``."""
     js = raw.schema["json_string"].dataType.typeName()
     doc = F.col("json_string") if js == "variant" else F.try_parse_json("json_string")
     return spread(raw.select("source_file", "loaded_at", "json_string")).select(
@@ -189,7 +190,7 @@ def edited_in_place_files(landed: DataFrame, raw: DataFrame) -> DataFrame:
     d = decode(within(landed.where(~is_ignored(landed)), loaded, "file_path")).select(
         "file_path", "modified_at", "valid", document_hash("doc").alias("h")
     )
-    held = _raw_docs(raw).select(
+    held = raw_docs(raw).select(
         F.col("source_file").alias("file_path"), "loaded_at", document_hash("doc").alias("h")
     )
     last = held.groupBy("file_path").agg(F.max("loaded_at").alias("last_loaded_at"))
@@ -205,7 +206,7 @@ def duplicate_bundle_files(raw: DataFrame) -> DataFrame:
     Grouped by content hash in two levels, (hash, path) then hash: the first
     level combines repeated rows map-side and spreads a much-copied document
     over many tasks; the second sees one row per path."""
-    docs = _raw_docs(raw).select(
+    docs = raw_docs(raw).select(
         "source_file", document_hash("doc").alias("h"), json_string("doc", "$.id").alias("bundle_id")
     )
     per_path = docs.groupBy("h", "source_file").agg(
@@ -283,7 +284,7 @@ def drop_resent_documents(raw: DataFrame, target: str, paths_target: str) -> Dat
     old table, so that later loads still skip the files whose rows went.  ``target`` must be a new
     location; switch readers afterwards.  Returns a reader of the new table."""
     text = F.col("json_string") if raw.schema["json_string"].dataType.typeName() != "variant" else F.to_json("json_string")
-    docs = _raw_docs(raw.withColumn("json_string", text), keep="json_string")
+    docs = raw_docs(raw.withColumn("json_string", text), keep="json_string")
     # Text that is no JSON is a document of its own.
     docs = docs.withColumn("h", F.coalesce(document_hash("doc"), F.sha2("json_string", 256))).drop("doc")
     per_path = docs.groupBy("h", "source_file").agg(

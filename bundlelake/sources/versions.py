@@ -44,6 +44,14 @@ def current(base: list[DataFrame], root: str) -> DataFrame:
     return read_files(spark, files, base[0].schema)
 
 
+def left_out(base: list[DataFrame], root: str) -> DataFrame:
+    """The rows of all data files that lie where the table's files lie but are not in its last version."""
+    spark = base[0].sparkSession
+    written = read_written(spark, f"{root}/data/*", base[0].schema)
+    files = {f for table in [*base, *([] if written is None else [written])] for f in table.inputFiles()}
+    return read_files(spark, sorted(files - set(current(base, root).inputFiles())), base[0].schema)
+
+
 def replace_rows(table: DataFrame, root: str, key: str, changed: DataFrame, rows: DataFrame) -> None:
     """Make a version of ``table`` (from :func:`current`) in which ``rows`` stand in place of
     all rows whose ``key`` is in ``changed``, a key set."""
