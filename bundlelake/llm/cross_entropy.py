@@ -2,8 +2,9 @@
 
 Both are bigram models with the same smoothing, counted in the same pass, so that
 their losses differ by the text they have seen alone.  Every word and word pair of
-the corpus counts.  No task holds a whole model: documents are cut into blocks, and
-each block is sent the counts of the words and pairs that it has.
+the corpus counts.  No task holds a whole model: documents are cut into blocks.  Each
+block sends its own counts to the ranges of keys they belong to, packed into one row for each, and gets back
+the sums of all blocks in the same order.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bundlelake.llm.saved import saved
@@ -23,6 +24,7 @@ from bundlelake.llm.saved import saved
 WORD = re.compile(r"\w+")
 BLOCK_WORDS = 4_000_000  # words of a block, whose distinct words and pairs a task holds at once
 CHUNK_WORDS = 250_000  # words scored at once
+RANGE_KEYS = 4_000_000  # about as many counts meet in a task
 CACHED_WORDS = 1_000_000  # words whose keys a task remembers
 START = 1  # key of a text's beginning
 MIXER = -7046029254386353131  # odd, so that pairs with different first words differ
@@ -40,23 +42,69 @@ class Keys(dict):
         return key
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """(block, doc_id, is_target, keys): each text as the keys of its words, after that of its beginning."""
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit integers, compressed with their bytes of the same rank side by side: small ones take little room."""
+    return pa.compress(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, n * 8, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.int64).ravel()
+
+
+BLOCK_SCHEMA = """block long, doc_ids array<long>, sides array<boolean>, lengths array<long>,
+    known long, vocabulary binary, places binary"""
+
+
+def blocks_of(docs: DataFrame) -> DataFrame:
+    """One row per block of documents.
+
+    A text is the keys of its words, after that of its beginning, each stored as a place in the block's vocabulary."""
+
+    def row(block: int, ids: list, sides: list[bool], texts: list[np.ndarray]) -> dict:
+        vocabulary, places, n = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+        order = np.argsort(-n, kind="stable")  # frequent words get small places
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        return dict(
+            block=block, doc_ids=ids, sides=sides, lengths=[len(t) for t in texts],
+            known=len(order), vocabulary=packed(vocabulary[order]), places=packed(rank[places]),
+        )
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, block, words = Keys().__getitem__, TaskContext.get().partitionId() << 32, 0
+        key, block, held, words = Keys().__getitem__, TaskContext.get().partitionId() << 32, ([], [], []), 0
+        schema = pa.schema([
+            ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sides", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int64())),
+            ("known", pa.int64()), ("vocabulary", pa.binary()), ("places", pa.binary()),
+        ])
         for batch in batches:
-            blocks, out = [], []
-            for text in batch["text"].to_pylist():
-                keys = np.array([START, *map(key, WORD.findall((text or "").lower()))], np.int64)
+            for doc_id, side, text in zip(*(batch[c] for c in ("doc_id", "is_target", "text"))):
+                keys = np.array([START, *map(key, WORD.findall((text.as_py() or "").lower()))], np.int64)
                 if words and words + len(keys) > BLOCK_WORDS:
-                    block, words = block + 1, 0
+                    yield pa.RecordBatch.from_pylist([row(block, *held)], schema)
+                    block, held, words = block + 1, ([], [], []), 0
                 words += len(keys)
-                blocks.append(block)
-                out.append(keys.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), batch["doc_id"], batch["is_target"], pa.array(out, pa.binary())], ["block", "doc_id", "is_target", "keys"])
+                for column, value in zip(held, (doc_id.as_py(), side.as_py(), keys)):
+                    column.append(value)
+        if words:
+            yield pa.RecordBatch.from_pylist([row(block, *held)], schema)
 
-    return docs.mapInArrow(of, "block long, doc_id long, is_target boolean, keys binary")
+    return docs.mapInArrow(of, BLOCK_SCHEMA)
+
+
+def labelled(blocks: DataFrame, labels: DataFrame, is_target: Column) -> DataFrame:
+    """The blocks with their ``sides`` from a table of labels.  Only ids are joined with it, not texts."""
+    ids = blocks.select("block", F.posexplode("doc_ids").alias("at", "doc_id"))
+    found = ids.join(labels.select("doc_id", is_target.alias("side")), "doc_id", "left")
+    side = F.struct("at", F.coalesce("side", F.lit(False)).alias("side"))
+    sides = saved(found.groupBy("block").agg(F.sort_array(F.collect_list(side)).getField("side").alias("sides")), "block-sides")
+    return blocks.drop("sides").join(sides, "block")
+
+
+def opened(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of a block's texts, the length of each text, and whether it is a target."""
+    lengths = np.array(block["lengths"])
+    return unpacked(block["vocabulary"], block["known"])[unpacked(block["places"], lengths.sum())], lengths, np.array(block["sides"])
 
 
 def pairs_of(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -66,47 +114,49 @@ def pairs_of(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.delete(pairs, starts)
 
 
-def tally(texts: list[bytes], is_target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def tally(words: np.ndarray, lengths: np.ndarray, is_target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different words and pairs of some texts, in order, and how often background and target have each."""
-    sides = []
-    for side in (False, True):
-        own = [t for t, s in zip(texts, is_target) if s == side]
-        keys = np.frombuffer(b"".join(own), np.int64)
-        starts = np.cumsum([0, *(len(t) // 8 for t in own)])[:-1]
-        sides.append(np.unique(np.concatenate([keys, pairs_of(keys, starts)]), return_counts=True))
-    keys = np.union1d(sides[0][0], sides[1][0])
+    starts = np.cumsum(lengths) - lengths
+    pairs, sides = pairs_of(words, starts), np.repeat(is_target, lengths)
+    second = np.delete(sides, starts)
+    found = [np.unique(np.concatenate([words[sides == side], pairs[second == side]]), return_counts=True) for side in (False, True)]
+    keys = np.union1d(found[0][0], found[1][0])
     counts = np.zeros((2, len(keys)), np.int64)
-    for row, (own, n) in zip(counts, sides):
+    for row, (own, n) in zip(counts, found):
         row[np.searchsorted(keys, own)] = n
     return keys, counts
 
 
-def block_counts(texts: DataFrame) -> DataFrame:
-    """(block, key, background, target): how often each block has each of its words and pairs."""
-
-    def rows(block: int, held: list[bytes], sides: list[bool]) -> Iterator[pa.RecordBatch]:
-        keys, counts = tally(held, np.array(sides))
-        for i in range(0, len(keys), 100_000):
-            part = slice(i, i + 100_000)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(keys[part]), block)), pa.array(keys[part]), pa.array(counts[0, part]), pa.array(counts[1, part])],
-                ["block", "key", "background", "target"],
-            )
+def block_counts(blocks: DataFrame, ranges: int) -> DataFrame:
+    """(range, block, n, keys, counts): how often each block has its words and pairs, packed by range of keys."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held, sides = None, [], []
         for batch in batches:
-            for block, side, keys in zip(*(batch[c].to_pylist() for c in ("block", "is_target", "keys"))):
-                if block != current and held:
-                    yield from rows(current, held, sides)
-                    held, sides = [], []
-                current = block
-                held.append(keys)
-                sides.append(side)
-        if held:
-            yield from rows(current, held, sides)
-
-    return texts.select("block", "is_target", "keys").mapInArrow(of, "block long, key long, background long, target long")
+            for i in range(len(batch)):
+                block = batch.slice(i, 1).to_pylist()[0]
+                keys, counts = tally(*opened(block))
+                place = ((keys >> 32) + 2**31) * ranges >> 32
+                cuts = [0, *(np.flatnonzero(np.diff(place)) + 1), len(keys)]
+                for j in range(0, len(cuts) - 1, 1000):
+                    parts = list(zip(cuts[j : j + 1000], cuts[j + 1 : j + 1001]))
+                    yield pa.RecordBatch.from_pydict({
+                        "range": [int(place[a]) for a, _ in parts], "block": [block["block"]] * len(parts), "n": [int(b - a) for a, b in parts],
+                        "keys": [packed(np.diff(keys[a:b], prepend=0)) for a, b in parts], "counts": [packed(counts[:, a:b].ravel()) for a, b in parts],
+                    })
+
+    needed = blocks.select("block", "sides", "lengths", "known", "vocabulary", "places")
+    return needed.mapInArrow(of, "range long, block long, n long, keys binary, counts binary")
+
+
+def summed(parts: pa.Table) -> pa.Table:
+    """The counts of one range of keys, for each block those of its own keys, summed over all blocks."""
+    sizes = parts["n"].to_pylist()
+    keys = np.concatenate([np.cumsum(unpacked(k, n)) for k, n in zip(parts["keys"].to_pylist(), sizes)])
+    counts = np.concatenate([unpacked(c, 2 * n).reshape(2, n) for c, n in zip(parts["counts"].to_pylist(), sizes)], axis=1)
+    _, at = np.unique(keys, return_inverse=True)
+    sums = np.stack([np.bincount(at, side)[at] for side in counts]).astype(np.int64)
+    cuts = np.cumsum(sizes)[:-1]
+    return parts.select(["range", "block", "n"]).append_column("counts", pa.array([packed(c.ravel()) for c in np.split(sums, cuts, axis=1)], pa.binary()))
 
 
 def repeats(texts: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
@@ -115,15 +165,13 @@ def repeats(texts: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
     return n[at]
 
 
-def losses(texts: list[bytes], is_target: np.ndarray, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+def losses(words: np.ndarray, lengths: np.ndarray, is_target: np.ndarray, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Bits per word of each text by the background and the target model.
 
     The model that has counted a text is used without that text's own counts:
     otherwise it would predict itself."""
-    lengths = np.array([len(t) // 8 for t in texts])
     starts = np.cumsum(lengths) - lengths
-    words = np.frombuffer(b"".join(texts), np.int64)
-    text = np.repeat(np.arange(len(texts)), lengths)
+    text = np.repeat(np.arange(len(lengths)), lengths)
     at = np.searchsorted(keys, words)
     own = repeats(text, at, len(keys))
     second = np.delete(np.arange(len(words)), starts)
@@ -142,44 +190,43 @@ def losses(texts: list[bytes], is_target: np.ndarray, keys: np.ndarray, counts:
         before = counts[side, at[first]] - mine * own[first]
         together = counts[side, pair] - mine * own_pair
         bits = -np.log2((together + PAIR_PRIOR * single) / (before + PAIR_PRIOR))
-        out.append(np.bincount(text, bits, len(texts)) / np.maximum(lengths - 1, 1))
+        out.append(np.bincount(text, bits, len(lengths)) / np.maximum(lengths - 1, 1))
     return np.stack(out)
 
 
-def score_documents(docs: DataFrame, is_target: Column) -> DataFrame:
+def score_documents(docs: DataFrame, is_target: Column, labels: DataFrame | None = None) -> DataFrame:
     """(doc_id, words, target_loss, background_loss, score) for every document.
 
     ``is_target`` marks the documents whose like is wanted; all others are the
-    background.  Losses are bits per word, and ``score`` is background minus target loss:
+    background.  It is a condition on ``docs``, or on ``labels`` if given, which has one row for a doc_id.
+    Losses are bits per word, and ``score`` is background minus target loss:
     positive for texts that resemble the target.
 
     Counts cover all words and word pairs of all documents, however rare.  They stay
-    distributed: a block of documents gets those of its own words and pairs, one row
-    each, so a common word is as many rows as there are blocks.  Null and empty texts
+    distributed: a range of keys meets in one task, where a common word is one count for
+    each block.  Null and empty texts
     have 0 words and null losses.  Repeated rows count and score each.  Without target
     documents both models still give finite losses."""
-    docs = docs.select("doc_id", "text", F.coalesce(is_target, F.lit(False)).alias("is_target"))
-    texts = saved(keyed(docs), "word-keys")
-    words = F.octet_length("keys") / 8 - 1
-    totals = texts.agg(F.sum(F.when(~F.col("is_target"), words)), F.sum(F.when(F.col("is_target"), words))).first()
-    totals = np.array([t or 0 for t in totals])
-
-    # Blocks know the counts of what no other block has.
-    everywhere = Window.partitionBy("key")
-    sums = [F.sum(c).over(everywhere).alias(c) for c in ("background", "target")]
-    shared = block_counts(texts).select("block", "key", *sums, F.count("*").over(everywhere).alias("blocks")).where("blocks > 1").drop("blocks")
-
-    def score(own: pa.Table, shared: pa.Table) -> pa.Table:
-        held, sides = own["keys"].to_pylist(), own["is_target"].to_numpy()
-        keys, counts = tally(held, sides)
-        at = np.searchsorted(keys, shared["key"].to_numpy())
-        counts[0, at], counts[1, at] = shared["background"].to_numpy(), shared["target"].to_numpy()
-        words = np.array([len(t) // 8 - 1 for t in held])
-        chunk = np.cumsum(words) // CHUNK_WORDS
-        cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1), len(held)]
-        bits = np.concatenate([losses(held[a:b], sides[a:b], keys, counts, totals) for a, b in zip(cuts, cuts[1:])], axis=1)
-        background, target = (pa.array(b, mask=words == 0) for b in bits)
-        return pa.table({"doc_id": own["doc_id"], "words": words, "target_loss": target, "background_loss": background})
-
-    scores = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(score, "doc_id long, words long, target_loss double, background_loss double")
+    known = F.coalesce(is_target, F.lit(False)) if labels is None else F.lit(False)
+    docs = docs.select("doc_id", "text", known.alias("is_target"))
+    blocks = saved(blocks_of(docs), "word-blocks")
+    if labels is not None:
+        blocks = labelled(blocks, labels, is_target)
+    texts = blocks.select(F.explode(F.arrays_zip("sides", "lengths")).alias("text")).select("text.sides", (F.col("text.lengths") - 1).alias("words"))
+    totals = np.array([n or 0 for n in texts.agg(F.sum(F.when(~F.col("sides"), F.col("words"))), F.sum(F.when(F.col("sides"), F.col("words")))).first()])
+    counts = block_counts(blocks, 1 + 2 * int(totals.sum()) // RANGE_KEYS)
+    sums = counts.groupBy("range").applyInArrow(summed, "range long, block long, n long, counts binary")
+
+    def score(own: pa.Table, sums: pa.Table) -> pa.Table:
+        words, lengths, is_target = opened(own.to_pylist()[0])
+        keys, _ = tally(words, lengths, is_target)
+        parts = sums.sort_by("range")
+        counts = np.concatenate([unpacked(c, 2 * n).reshape(2, n) for c, n in zip(parts["counts"].to_pylist(), parts["n"].to_pylist())], axis=1)
+        ends = np.cumsum(lengths)
+        cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK_WORDS)) + 1), len(lengths)]
+        bits = [losses(words[ends[a] - lengths[a] : ends[b - 1]], lengths[a:b], is_target[a:b], keys, counts, totals) for a, b in zip(cuts, cuts[1:])]
+        background, target = (pa.array(b, mask=lengths == 1) for b in np.concatenate(bits, axis=1))
+        return pa.table({"doc_id": own["doc_ids"].combine_chunks().flatten(), "words": lengths - 1, "target_loss": target, "background_loss": background})
+
+    scores = blocks.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(score, "doc_id long, words long, target_loss double, background_loss double")
     return scores.withColumn("score", F.col("background_loss") - F.col("target_loss"))

@@ -18,7 +18,6 @@ from bundlelake.llm.hilbert_shards import shard_documents
 from bundlelake.llm.language import identify_languages
 from bundlelake.llm.licenses import scan_licenses
 from bundlelake.llm.mixing import mix_documents
-from bundlelake.llm.saved import saved
 from bundlelake.llm.simhash import simhash_groups
 from bundlelake.llm.token_alignment import align_documents
 from bundlelake.llm.toxicity import score_toxicity
@@ -94,8 +93,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The target model learns from all good documents, the background from all others."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    good = saved(labels.where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True)), "good-documents")
-    return score_documents(docs.select("doc_id", "text").join(good, "doc_id", "left"), F.col("good"))
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    return score_documents(docs, F.lit(True), good)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Text operators on small tables made up for the tests."""
 
+import math
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -221,12 +222,43 @@ def test_cross_entropy_prefers_the_target(spark, words):
     assert scores[900]["words"] == 0 and scores[900]["score"] is None
 
 
+def bigram_losses(rows, is_target):
+    """Bits per word by background and target, from plain counts without the text's own."""
+    texts = [(i, ["<start>", *re.findall(r"\w+", (t or "").lower())]) for i, t in rows]
+    single, pairs, total = (Counter(), Counter()), (Counter(), Counter()), [0, 0]
+    for i, words in texts:
+        single[is_target(i)].update(words)
+        pairs[is_target(i)].update(zip(words, words[1:]))
+        total[is_target(i)] += len(words) - 1
+    for i, words in texts:
+        own, own_pairs, bits = Counter(words), Counter(zip(words, words[1:])), [0, 0]
+        others = max(sum(total) - len(words) + 1, 1)
+        for a, b in zip(words, words[1:]):
+            seen = single[0][b] + single[1][b] - own[b]
+            for side in (0, 1):
+                mine = is_target(i) == side
+                share = (single[side][b] - mine * own[b] + 1000 * seen / others) / (total[side] - mine * (len(words) - 1) + 1000) if seen else 1 / others
+                bits[side] -= math.log2((pairs[side][a, b] - mine * own_pairs[a, b] + 100 * share) / (single[side][a] - mine * own[a] + 100))
+        yield i, [b / (len(words) - 1) for b in bits] if len(words) > 1 else [None, None]
+
+
+def test_cross_entropy_equals_plain_counts(spark, words):
+    rng = np.random.default_rng(8)
+    rows = [(i, " ".join(rng.choice(words[: 20 + 5 * i], rng.integers(1, 90)))) for i in range(60)] + [(77, "Once ONCE once"), *ODD]
+    found = {r["doc_id"]: [r["background_loss"], r["target_loss"]] for r in score_documents(table(spark, rows), F.col("doc_id") % 3 == 0).collect()}
+    assert found == {i: pytest.approx(bits) for i, bits in bigram_losses(rows, lambda i: i % 3 == 0)}
+    # The same labels from a table of their own, with one that no document has.
+    labels = spark.range(0, 2000, 3).withColumnRenamed("id", "doc_id")
+    again = score_documents(table(spark, rows), F.lit(True), labels).collect()
+    assert {r["doc_id"]: [r["background_loss"], r["target_loss"]] for r in again} == {i: pytest.approx(bits) for i, bits in found.items()}
+
+
 def test_all_good_documents_are_the_target(spark, tmp_path, monkeypatch):
     from bundlelake.llm import jobs
 
     spark.range(21_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text")).write.parquet(f"{tmp_path}/documents.parquet")
     spark.range(20_500).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
-    monkeypatch.setattr(jobs, "score_documents", lambda docs, is_target: docs.where(is_target))
+    monkeypatch.setattr(jobs, "score_documents", lambda docs, is_target, labels: docs.join(labels, "doc_id").where(is_target))
     assert jobs.quality_scores(spark, str(tmp_path)).count() == 20_500
 
 
@@ -248,6 +280,7 @@ def test_scores_do_not_depend_on_blocks(spark, texts, monkeypatch):
     whole = scores()
     monkeypatch.setattr(cross_entropy, "BLOCK_WORDS", 300)
     monkeypatch.setattr(cross_entropy, "CHUNK_WORDS", 100)
+    monkeypatch.setattr(cross_entropy, "RANGE_KEYS", 50)
     assert scores() == whole and len(whole) == len(texts)
 
 
