@@ -11,35 +11,50 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bundlelake.llm.saved import saved
 
-WORD = re.compile(r"\w+")
+WORD_OR_END = re.compile(r"\w+|\n")
 BLOCK_WORDS = 4_000_000  # words of a block, whose distinct words and pairs a task holds at once
 CHUNK_WORDS = 250_000  # words scored at once
 RANGE_KEYS = 4_000_000  # about as many counts meet in a task
-CACHED_WORDS = 1_000_000  # words whose keys a task remembers
+READ_BYTES = 32_000_000  # text split into words at once
 START = 1  # key of a text's beginning
 MIXER = -7046029254386353131  # odd, so that pairs with different first words differ
 PAIR_PRIOR = 100.0  # what single-word shares weigh against the counted followers of a word
 WORD_PRIOR = 1000.0  # what a word's share in all texts weighs against a model's own count
 
 
-class Keys(dict):
-    """A 64-bit key for each word, the same in every task."""
+def cuts_of(lengths: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """First and last end of runs of rows that are about ``most`` long together."""
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(lengths) // most)) + 1), len(lengths)]
+    return list(zip(cuts, cuts[1:]))
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        key = self[word] = int.from_bytes(blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-        return key
+
+def word_keys(texts: pa.Array) -> list[np.ndarray]:
+    """START and a 64-bit key for each word of every text, the same in every task.
+
+    Python sees each different string between spaces once, however often it occurs."""
+    strings = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    coded = strings.flatten().dictionary_encode()
+    lines = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), "\n")[0].as_py()
+    found = np.array(WORD_OR_END.findall(lines.lower()), object)
+    ends = found == "\n"
+    keys = pd.util.hash_array(found[~ends], categorize=False).view(np.int64)
+    n = np.bincount(np.cumsum(ends)[~ends], minlength=len(coded.dictionary))  # words of each string
+    first, at = np.cumsum(n) - n, coded.indices.to_numpy()
+    before = np.append(0, np.cumsum(n[at]))
+    words = keys[np.arange(before[-1]) + np.repeat(first[at] - before[:-1], n[at])]
+    starts = before[strings.offsets.to_numpy()[:-1]]
+    return np.split(np.insert(words, starts, START), (starts + np.arange(len(starts)))[1:])
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -62,8 +77,9 @@ def blocks_of(docs: DataFrame) -> DataFrame:
     A text is the keys of its words, after that of its beginning, each stored as a place in the block's vocabulary."""
 
     def row(block: int, ids: list, sides: list[bool], texts: list[np.ndarray]) -> dict:
-        vocabulary, places, n = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
-        order = np.argsort(-n, kind="stable")  # frequent words get small places
+        coded = pa.array(np.concatenate(texts)).dictionary_encode()
+        vocabulary, places = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        order = np.argsort(-np.bincount(places), kind="stable")  # frequent words get small places
         rank = np.empty_like(order)
         rank[order] = np.arange(len(order))
         return dict(
@@ -72,20 +88,21 @@ def blocks_of(docs: DataFrame) -> DataFrame:
         )
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, block, held, words = Keys().__getitem__, TaskContext.get().partitionId() << 32, ([], [], []), 0
+        block, held, words = TaskContext.get().partitionId() << 32, ([], [], []), 0
         schema = pa.schema([
             ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sides", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int64())),
             ("known", pa.int64()), ("vocabulary", pa.binary()), ("places", pa.binary()),
         ])
         for batch in batches:
-            for doc_id, side, text in zip(*(batch[c] for c in ("doc_id", "is_target", "text"))):
-                keys = np.array([START, *map(key, WORD.findall((text.as_py() or "").lower()))], np.int64)
-                if words and words + len(keys) > BLOCK_WORDS:
-                    yield pa.RecordBatch.from_pylist([row(block, *held)], schema)
-                    block, held, words = block + 1, ([], [], []), 0
-                words += len(keys)
-                for column, value in zip(held, (doc_id.as_py(), side.as_py(), keys)):
-                    column.append(value)
+            for a, b in cuts_of(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), READ_BYTES):
+                part = batch.slice(a, b - a)
+                for doc_id, side, keys in zip(part["doc_id"].to_pylist(), part["is_target"].to_pylist(), word_keys(part["text"])):
+                    if words and words + len(keys) > BLOCK_WORDS:
+                        yield pa.RecordBatch.from_pylist([row(block, *held)], schema)
+                        block, held, words = block + 1, ([], [], []), 0
+                    words += len(keys)
+                    for column, value in zip(held, (doc_id, side, keys)):
+                        column.append(value)
         if words:
             yield pa.RecordBatch.from_pylist([row(block, *held)], schema)
 
@@ -101,30 +118,45 @@ def labelled(blocks: DataFrame, labels: DataFrame, is_target: Column) -> DataFra
     return blocks.drop("sides").join(sides, "block")
 
 
-def opened(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys of a block's texts, the length of each text, and whether it is a target."""
-    lengths = np.array(block["lengths"])
-    return unpacked(block["vocabulary"], block["known"])[unpacked(block["places"], lengths.sum())], lengths, np.array(block["sides"])
-
-
-def pairs_of(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A key for each word with the one before it; texts begin at ``starts``, where there is no pair."""
-    pairs = keys.copy()
-    pairs[1:] += keys[:-1] * MIXER
-    return np.delete(pairs, starts)
-
-
-def tally(words: np.ndarray, lengths: np.ndarray, is_target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different words and pairs of some texts, in order, and how often background and target have each."""
-    starts = np.cumsum(lengths) - lengths
-    pairs, sides = pairs_of(words, starts), np.repeat(is_target, lengths)
-    second = np.delete(sides, starts)
-    found = [np.unique(np.concatenate([words[sides == side], pairs[second == side]]), return_counts=True) for side in (False, True)]
-    keys = np.union1d(found[0][0], found[1][0])
-    counts = np.zeros((2, len(keys)), np.int64)
-    for row, (own, n) in zip(counts, found):
-        row[np.searchsorted(keys, own)] = n
-    return keys, counts
+def numbered(codes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different codes, which are below ``most``, in order, and which of them stands at each place."""
+    bits = len(codes).bit_length()
+    if int(most) << bits >= 2**63:
+        return np.unique(codes, return_inverse=True)
+    both = codes << bits  # one number holds a code and its place: these sort fastest
+    both |= np.arange(len(codes))
+    both.sort()
+    order = both & ((1 << bits) - 1)
+    both >>= bits
+    new = np.diff(both, prepend=-1) > 0
+    at = np.empty_like(order)
+    at[order] = np.cumsum(new) - 1
+    return both[new], at
+
+
+def opened(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's texts as numbers of words and pairs.
+
+    Returns the keys of its different words, then of its different pairs; the number of
+    each word among them; that of each word with the one before it, 0 where a text begins;
+    and the length of each text."""
+    lengths, known = np.array(block["lengths"]), block["known"]
+    vocabulary, words = unpacked(block["vocabulary"], known), unpacked(block["places"], lengths.sum())
+    second = np.delete(np.arange(len(words)), np.cumsum(lengths) - lengths)
+    different, at = numbered(words[second - 1] * known + words[second], known**2)
+    pairs = np.zeros_like(words)
+    pairs[second] = known + at
+    before, after = np.divmod(different, known)
+    return np.concatenate([vocabulary, vocabulary[before] * MIXER + vocabulary[after]]), words, pairs, lengths
+
+
+def tally(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a block's words and pairs, in order, and how often background and target have each."""
+    keys, words, pairs, lengths = opened(block)
+    sides = np.repeat(np.array(block["sides"]), lengths)
+    counts = [np.bincount(np.concatenate([words[sides == side], pairs[(sides == side) & (pairs > 0)]]), minlength=len(keys)) for side in (False, True)]
+    order = np.argsort(keys)
+    return keys[order], np.stack(counts)[:, order]
 
 
 def block_counts(blocks: DataFrame, ranges: int) -> DataFrame:
@@ -134,7 +166,7 @@ def block_counts(blocks: DataFrame, ranges: int) -> DataFrame:
         for batch in batches:
             for i in range(len(batch)):
                 block = batch.slice(i, 1).to_pylist()[0]
-                keys, counts = tally(*opened(block))
+                keys, counts = tally(block)
                 place = ((keys >> 32) + 2**31) * ranges >> 32
                 cuts = [0, *(np.flatnonzero(np.diff(place)) + 1), len(keys)]
                 for j in range(0, len(cuts) - 1, 1000):
@@ -159,35 +191,33 @@ def summed(parts: pa.Table) -> pa.Table:
     return parts.select(["range", "block", "n"]).append_column("counts", pa.array([packed(c.ravel()) for c in np.split(sums, cuts, axis=1)], pa.binary()))
 
 
-def repeats(texts: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
-    """For each place, how often its text has it."""
-    _, at, n = np.unique(texts * size + places, return_inverse=True, return_counts=True)
-    return n[at]
+def repeats(texts: np.ndarray, numbers: np.ndarray, size: int) -> np.ndarray:
+    """For each number, all of which are below ``size``, how often its text has it."""
+    _, at = numbered(texts * size + numbers, (int(texts[-1]) + 1) * size if len(texts) else 1)
+    return np.bincount(at)[at]
 
 
-def losses(words: np.ndarray, lengths: np.ndarray, is_target: np.ndarray, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+def losses(words: np.ndarray, pairs: np.ndarray, lengths: np.ndarray, is_target: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Bits per word of each text by the background and the target model.
 
     The model that has counted a text is used without that text's own counts:
     otherwise it would predict itself."""
     starts = np.cumsum(lengths) - lengths
     text = np.repeat(np.arange(len(lengths)), lengths)
-    at = np.searchsorted(keys, words)
-    own = repeats(text, at, len(keys))
+    own = repeats(text, words, counts.shape[1])
     second = np.delete(np.arange(len(words)), starts)
-    text, first = text[second], second - 1
-    pair = np.searchsorted(keys, pairs_of(words, starts))
-    own_pair = repeats(text, pair, len(keys))
+    text, first, pair = text[second], second - 1, pairs[second]
+    own_pair = repeats(text, pair, counts.shape[1])
 
-    seen = counts[:, at[second]].sum(0) - own[second]
+    seen = counts[:, words[second]].sum(0) - own[second]
     others = np.maximum(totals.sum() - (lengths - 1)[text], 1)
     out = []
     for side in (0, 1):
         mine = is_target[text] == side
         total = totals[side] - mine * (lengths - 1)[text]
-        single = (counts[side, at[second]] - mine * own[second] + WORD_PRIOR * seen / others) / (total + WORD_PRIOR)
+        single = (counts[side, words[second]] - mine * own[second] + WORD_PRIOR * seen / others) / (total + WORD_PRIOR)
         single = np.where(seen > 0, single, 1 / others)  # a word of this text alone speaks for neither model
-        before = counts[side, at[first]] - mine * own[first]
+        before = counts[side, words[first]] - mine * own[first]
         together = counts[side, pair] - mine * own_pair
         bits = -np.log2((together + PAIR_PRIOR * single) / (before + PAIR_PRIOR))
         out.append(np.bincount(text, bits, len(lengths)) / np.maximum(lengths - 1, 1))
@@ -218,13 +248,16 @@ def score_documents(docs: DataFrame, is_target: Column, labels: DataFrame | None
     sums = counts.groupBy("range").applyInArrow(summed, "range long, block long, n long, counts binary")
 
     def score(own: pa.Table, sums: pa.Table) -> pa.Table:
-        words, lengths, is_target = opened(own.to_pylist()[0])
-        keys, _ = tally(words, lengths, is_target)
-        parts = sums.sort_by("range")
-        counts = np.concatenate([unpacked(c, 2 * n).reshape(2, n) for c, n in zip(parts["counts"].to_pylist(), parts["n"].to_pylist())], axis=1)
+        block = own.to_pylist()[0]
+        keys, words, pairs, lengths = opened(block)
+        parts, is_target = sums.sort_by("range"), np.array(block["sides"])
+        counts = np.empty((2, len(keys)), np.int64)
+        counts[:, np.argsort(keys)] = np.concatenate([unpacked(c, 2 * n).reshape(2, n) for c, n in zip(parts["counts"].to_pylist(), parts["n"].to_pylist())], axis=1)
         ends = np.cumsum(lengths)
-        cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK_WORDS)) + 1), len(lengths)]
-        bits = [losses(words[ends[a] - lengths[a] : ends[b - 1]], lengths[a:b], is_target[a:b], keys, counts, totals) for a, b in zip(cuts, cuts[1:])]
+        bits = []
+        for a, b in cuts_of(lengths, CHUNK_WORDS):
+            chunk = slice(ends[a] - lengths[a], ends[b - 1])
+            bits.append(losses(words[chunk], pairs[chunk], lengths[a:b], is_target[a:b], counts, totals))
         background, target = (pa.array(b, mask=lengths == 1) for b in np.concatenate(bits, axis=1))
         return pa.table({"doc_id": own["doc_ids"].combine_chunks().flatten(), "words": lengths - 1, "target_loss": target, "background_loss": background})
 

@@ -2,10 +2,12 @@
 
 import math
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -281,9 +283,46 @@ def test_scores_do_not_depend_on_blocks(spark, texts, monkeypatch):
     monkeypatch.setattr(cross_entropy, "BLOCK_WORDS", 300)
     monkeypatch.setattr(cross_entropy, "CHUNK_WORDS", 100)
     monkeypatch.setattr(cross_entropy, "RANGE_KEYS", 50)
+    monkeypatch.setattr(cross_entropy, "READ_BYTES", 2_000)
     assert scores() == whole and len(whole) == len(texts)
 
 
+def test_word_keys_stand_for_the_words_of_a_text():
+    from bundlelake.llm.cross_entropy import START, word_keys
+
+    texts = ["Don't  stop\u00a0now,\x85NOW\x1cthen \n-- \u0130x\u3000\u039f\u0394\u039f\u03a3 \u039f\u0394\u039f\u03a3-a\x00b _1 \u00bd", None, "", " \t", "now", "--", "\u65e5\u672c now then"]
+    found = word_keys(pa.array([None, *texts]).slice(1))
+    plain = [["<start>", *re.findall(r"\w+", (t or "").lower())] for t in texts]
+    assert [len(keys) for keys in found] == [len(words) for words in plain]
+    both = {(word, key) for words, keys in zip(plain, found) for word, key in zip(words, keys.tolist())}
+    assert len(both) == len({word for word, _ in both}) == len({key for _, key in both}) and ("<start>", START) in both
+
+
+def test_repeated_words_are_not_looked_at_one_by_one(words):
+    from bundlelake.llm.cross_entropy import word_keys
+
+    rng = np.random.default_rng(13)
+    texts = [" ".join(rng.choice(words, 2000)) for _ in range(300)]
+
+    def cpu_seconds(work):
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    column = pa.array(texts)
+    assert min(cpu_seconds(lambda: word_keys(column)) for _ in range(3)) < min(cpu_seconds(lambda: [re.findall(r"\w+", t) for t in texts]) for _ in range(3))
+
+
+def test_codes_are_numbered_in_order():
+    from bundlelake.llm.cross_entropy import numbered
+
+    codes = np.random.default_rng(14).integers(0, 500, 3000)
+    for most in (500, 2**62):  # the larger leaves no room for places beside the codes
+        different, at = numbered(codes, most)
+        assert (different == np.unique(codes)).all() and (different[at] == codes).all()
+    assert [len(x) for x in numbered(codes[:0], 1)] == [0, 0]
+
+
 def test_licenses_match_usual_files(spark):
     from importlib.resources import files
 
